@@ -43,7 +43,8 @@ def with_range_block(df: DataFrame, order_col: str, name: str = "__block", num_r
     """Add ``name``: the range of ``order_col`` the row belongs to; equal values share a range."""
     n = _range_count(df, num_ranges)
     probs = [i / n for i in range(1, n)]
-    bounds = sorted(set(v for v in df.approxQuantile(order_col, probs, 1.0 / (4 * n)) if v is not None))
+    found = df.approxQuantile(order_col, probs, 1.0 / (4 * n)) if probs else []
+    bounds = sorted(set(v for v in found if v is not None))
     bounds = [int(b) if float(b).is_integer() else b for b in bounds]
     return df.withColumn(name, _bucket(F.col(order_col), bounds))
 

@@ -139,16 +139,23 @@ def advance(feed: DataFrame, topics: Sequence[Topic], pos: dict[str, int | None]
 
 
 def approx_keys(feed: DataFrame, topics: Sequence[Topic], key: str = schemas.DEFAULT_KEY, rsd: float = 0.01) -> DataFrame:
-    """Per topic, an estimate of its distinct non-null keys (HyperLogLog++, one pass, no shuffle of rows)."""
+    """Per topic, an estimate of its distinct non-null keys (HyperLogLog++, relative standard error ``rsd``).
+
+    Each document is tagged with the topics it matches and the sketch is
+    grouped by topic: map tasks build partial sketches, so only one sketch
+    per topic and task crosses the shuffle, whatever the data size.  (One
+    aggregate column per topic would instead make a single very wide
+    aggregation buffer, which Spark cannot code-generate.)  Topics that
+    match nothing get 0.
+    """
     cols = feed.columns
-    aggs = [
-        F.approx_count_distinct(F.when(t.predicate(cols), F.col(key)), rsd).alias(f"k_{i}")
-        for i, t in enumerate(topics)
-    ]
-    return _unpivot(
-        feed.agg(*aggs),
-        topics,
-        lambda i, t: F.struct(F.lit(t.topic_id).alias("topic_id"), F.col(f"k_{i}").cast("double").alias("approx_keys")),
+    hits = F.array(*[F.when(t.predicate(cols), F.lit(t.topic_id)) for t in topics])
+    tagged = feed.select(F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("topic_id"), key)
+    sketched = tagged.groupBy("topic_id").agg(F.approx_count_distinct(key, rsd).alias("approx_keys"))
+    # One row per configured topic: bounded by MAX_TOPICS.
+    configured = feed.sparkSession.createDataFrame([(t.topic_id,) for t in topics], "topic_id string")
+    return configured.join(F.broadcast(sketched), "topic_id", "left").select(
+        "topic_id", F.coalesce(F.col("approx_keys"), F.lit(0)).cast("double").alias("approx_keys")
     )
 
 
