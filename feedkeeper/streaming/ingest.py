@@ -217,3 +217,46 @@ def console(
         "checkpointLocation", checkpoint
     )
     return trigger.apply(writer).start()
+
+
+class _JdbcBatchWriter:
+    """foreachBatch body with the tracker in a SQL database; rejects stay on files."""
+
+    def __init__(self, rejects: str, fields: Sequence[str], key: str, jdbc: dict):
+        self.rejects, self.fields, self.key, self.jdbc = rejects, list(fields), key, jdbc
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        from feedkeeper.sources.jdbc import upsert_jdbc
+
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(tracker.missing_key_rows(batch, self.fields, self.key), self.rejects, batch_label(epoch))
+            upsert_jdbc(tracker.tracker_rows(batch, self.fields, self.key), **self.jdbc)
+        finally:
+            batch.unpersist()
+
+
+def ingest_topic_jdbc(
+    spark: SparkSession,
+    source: str,
+    rejects: str,
+    checkpoint: str,
+    q: str | None,
+    fields: Sequence[str],
+    url: str,
+    table: str,
+    driver: str,
+    properties: dict | None = None,
+    key: str = schemas.DEFAULT_KEY,
+    trigger: Trigger = AVAILABLE_NOW,
+    file_glob: str | None = None,
+) -> StreamingQuery:
+    """Follow topic ``q`` into a tracker table in a SQL database (see ``sources.jdbc``)."""
+    require_key(fields, key)
+    create_table(spark, rejects, schemas.REJECTS)
+    jdbc = {"url": url, "table": table, "driver": driver, "properties": properties}
+    stream = select_topic(read_feed(spark, source, schemas.DOCS, file_glob), q)
+    writer = stream.writeStream.foreachBatch(_JdbcBatchWriter(rejects, fields, key, jdbc)).option(
+        "checkpointLocation", checkpoint
+    )
+    return trigger.apply(writer).start()

@@ -277,3 +277,14 @@ def test_lookup_and_range_replay_never_return_superseded_rows(spark):
     got = tracker.range_replay(log, "2024-03-10T00:00:00", "2024-03-12T00:00:00").collect()
     assert [(r["ID"], r["version"]) for r in got] == [("2024-03-11T00:00:00Z", 2)]
     assert [r["ID"] for r in tracker.bad_keys(log).collect()] == ["junk"]
+
+
+def test_jdbc_merge_statement_refuses_odd_names():
+    from feedkeeper.sources import jdbc
+
+    sql = jdbc.merge_statement("TRACKER", "TRACKER_STAGE_1")
+    assert sql.startswith("MERGE INTO TRACKER t USING TRACKER_STAGE_1 s ON t.ID = s.ID")
+    assert "s.VERSION > t.VERSION" in sql
+    for bad in ("t; DROP TABLE x", "a-b", "x' OR '1'='1", ""):
+        with pytest.raises(ValueError):
+            jdbc.check_identifier(bad)
