@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedkeeper.functions.timestamps import normalize_instant, parse_iso_z_fraction, text_form, whole_seconds_between
 from feedkeeper.operators.latest import latest_per_key
-from feedkeeper.operators.ranking import max_before
+from feedkeeper.operators.ranking import materialize, max_before
 
 
 def current_view(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def late_arrivals(feed: DataFrame, lateness_seconds: int = 3600, key: str = "tim
         .where(F.col("event_time").isNotNull())
         .distinct()
     )
-    marked = max_before(timed, "version", "event_time", "__mark")
+    marked = max_before(materialize(timed), "version", "event_time", "__mark")
     late = marked.where(F.col("event_time") < F.col("__mark") - F.make_dt_interval(secs=F.lit(lateness_seconds)))
     return late.select(
         "id", "version", "event_time", whole_seconds_between(F.col("event_time"), F.col("__mark")).alias("behind_seconds")
@@ -116,6 +116,6 @@ def late_arrivals(feed: DataFrame, lateness_seconds: int = 3600, key: str = "tim
 
 def normalized(feed: DataFrame, key: str = "timeStamp") -> DataFrame:
     """One row per distinct (id, version) with the UTC instant its key text denotes."""
-    return feed.select("id", "version", key).dropDuplicates(["id", "version"]).select(
+    return feed.select("id", "version", key).distinct().select(
         "id", "version", normalize_instant(F.col(key)).alias("event_time")
     )

@@ -39,6 +39,20 @@ def _bucket(value: Column, bounds: Sequence) -> Column:
     return search(0, len(bounds))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back, cutting its lineage.
+
+    The range operators read their input twice (quantiles, then the work);
+    an input that ends in a shuffle is cheaper to write once than to
+    recompute.  A reliable checkpoint, unlike a cache, survives losing the
+    executors that computed it.
+    """
+    from feedkeeper.workspace import state_root
+
+    state_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def with_range_block(df: DataFrame, order_col: str, name: str = "__block", num_ranges: int | None = None) -> DataFrame:
     """Add ``name``: the range of ``order_col`` the row belongs to; equal values share a range."""
     n = _range_count(df, num_ranges)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedkeeper.functions.fields import parse_field_list
 from feedkeeper.functions.query import MATCH_ALL, topic_predicate
 from feedkeeper.operators.latest import distinct_versions
-from feedkeeper.operators.ranking import global_row_number
+from feedkeeper.operators.ranking import global_row_number, materialize
 from feedkeeper.sources import schemas
 
 # Topic settings are configuration; more rows than this is a misuse.
@@ -191,8 +191,8 @@ def pages(feed: DataFrame, q: str | None, size: int = 500) -> DataFrame:
     """
     if size < 1:
         raise ValueError("page size must be at least 1")
-    docs = distinct_versions(feed.where(topic_predicate(q, feed.columns)).select("id", "version"))
-    ranked = global_row_number(docs, ["version", "id"], name="__pos")
+    docs = feed.where(topic_predicate(q, feed.columns)).select("id", "version").distinct()
+    ranked = global_row_number(materialize(docs), ["version", "id"], name="__pos")
     return ranked.select("id", "version", (F.floor((F.col("__pos") - 1) / size) + 1).cast("int").alias("page"))
 
 

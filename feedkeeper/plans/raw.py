@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from feedkeeper.operators import documents
+from feedkeeper.sources import schemas
+from feedkeeper.sources.batches import read_batches, write_batch
 from feedkeeper.sources.tables import read_table
+from feedkeeper.workspace import new_run_dir
 
 # DuckDB classification of raw documents, shared by the reference statements below.
 CLASSIFIED_SQL = """
@@ -29,9 +33,19 @@ FROM ({CLASSIFIED_SQL})"""
 
 
 def reject_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw documents that cannot be keyed, each distinct row once, with the reason."""
-    classified = documents.classify(read_table(spark, data_dir, "raw_docs"))
-    return documents.rejects(classified).dropDuplicates(["id", "version"])
+    """Set aside the raw documents that cannot be keyed, each distinct row once, with the reason.
+
+    Rejects go to their own table; the accepted documents carry on as
+    tracker rows into a table of their own.  Returns the rejects table.
+    """
+    run = new_run_dir(spark, "reject_records")
+    classified = documents.classify(read_table(spark, data_dir, "raw_docs")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_batch(documents.rejects(classified).dropDuplicates(["id", "version"]), f"{run}/rejects", "all")
+        write_batch(documents.accepted_tracker_rows(classified), f"{run}/accepted", "all")
+    finally:
+        classified.unpersist()
+    return read_batches(spark, f"{run}/rejects", schemas.REJECTS)
 
 
 REJECT_RECORDS_SQL = f"SELECT DISTINCT id, version, payload, reason FROM ({CLASSIFIED_SQL}) WHERE reason IS NOT NULL"

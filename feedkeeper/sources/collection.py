@@ -36,12 +36,17 @@ def read_collection(
 
 
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:
-    """Print the schema and the first ``n`` rows; return those rows as a DataFrame.
+    """Print the schema and the first ``n`` rows; return exactly the rows shown.
 
     With ``order_by`` the rows are the ``n`` smallest (a top-k, planned as
-    ``TakeOrderedAndProject``); without, any ``n`` rows.
+    ``TakeOrderedAndProject``); without, any ``n`` rows.  The chosen rows are
+    checkpointed once, so the rows printed and the rows returned are the same.
     """
+    from feedkeeper.workspace import state_root
+
     rows = df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
+    state_root(df.sparkSession)
+    rows = rows.checkpoint(eager=True)
     df.printSchema()
     rows.show(n)
     return rows

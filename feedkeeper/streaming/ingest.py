@@ -78,7 +78,7 @@ class _RawBatchWriter:
         classified = documents.classify(batch, self.key).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             label = batch_label(epoch)
-            write_batch(documents.rejects(classified), self.sink.rejects, label)
+            write_batch(documents.rejects(classified).dropDuplicates(["id", "version"]), self.sink.rejects, label)
             tracker.append(documents.accepted_tracker_rows(classified), self.sink.tracker, label)
         finally:
             classified.unpersist()
