@@ -89,16 +89,20 @@ def max_before(df: DataFrame, order_col: str, value_col: str, name: str, num_ran
     """Add ``name`` = the greatest ``value_col`` over rows whose ``order_col`` is strictly smaller.
 
     Rows with a null ``value_col`` do not contribute; rows tied on
-    ``order_col`` do not see each other, as equal values share a range.
+    ``order_col`` do not see each other.  The running maximum is computed
+    over the distinct ``order_col`` values (a partial aggregate first), so a
+    value shared by a third of all rows is one row there; the marks are then
+    joined back on ``order_col``, where adaptive execution splits a skewed key.
     """
-    blocks = with_range_block(df, order_col, num_ranges=num_ranges)
-    block_max = blocks.groupBy("__block").agg(F.max(value_col).alias("__bmax"))
+    per_value = materialize(df.groupBy(order_col).agg(F.max(value_col).alias("__vmax")))
+    blocks = with_range_block(per_value, order_col, num_ranges=num_ranges)
+    block_max = blocks.groupBy("__block").agg(F.max("__vmax").alias("__bmax"))
     earlier = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     carried = block_max.select("__block", F.max("__bmax").over(earlier).alias("__carry"))
-    inside = Window.partitionBy("__block").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
-    return (
-        blocks.withColumn("__inside", F.max(value_col).over(inside))
+    inside = Window.partitionBy("__block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    marks = (
+        blocks.withColumn("__inside", F.max("__vmax").over(inside))
         .join(F.broadcast(carried), "__block")
-        .withColumn(name, F.greatest(F.col("__carry"), F.col("__inside")))
-        .drop("__block", "__carry", "__inside")
+        .select(order_col, F.greatest(F.col("__carry"), F.col("__inside")).alias(name))
     )
+    return df.join(marks, order_col, "left")
