@@ -138,7 +138,7 @@ def changes(tracker: DataFrame, rows: DataFrame) -> DataFrame:
 def stale(tracker: DataFrame, docs: DataFrame, key: str = schemas.DEFAULT_KEY) -> DataFrame:
     """Distinct documents whose key already holds an equal or newer version in the tracker."""
     held = tracker.groupBy(F.col("ID").alias("__key")).agg(F.max("version").alias("tracker_version"))
-    cand = docs.where(F.col(key).isNotNull()).select("id", "version", key).dropDuplicates(["id", "version"])
+    cand = docs.where(F.col(key).isNotNull()).select("id", "version", key).distinct()
     joined = cand.join(held, cand[key] == held["__key"], "inner")
     return joined.where(F.col("tracker_version") >= F.col("version")).select(
         "id", "version", key, "tracker_version"

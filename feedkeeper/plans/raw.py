@@ -41,7 +41,7 @@ def reject_records(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "reject_records")
     classified = documents.classify(read_table(spark, data_dir, "raw_docs")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_batch(documents.rejects(classified).dropDuplicates(["id", "version"]), f"{run}/rejects", "all")
+        write_batch(documents.rejects(classified).distinct(), f"{run}/rejects", "all")
         write_batch(documents.accepted_tracker_rows(classified), f"{run}/accepted", "all")
     finally:
         classified.unpersist()
@@ -53,7 +53,7 @@ REJECT_RECORDS_SQL = f"SELECT DISTINCT id, version, payload, reason FROM ({CLASS
 
 def raw_payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid raw documents flattened into typed columns of a declared schema."""
-    raw = read_table(spark, data_dir, "raw_docs").dropDuplicates(["id", "version"])
+    raw = read_table(spark, data_dir, "raw_docs").distinct()
     return documents.flatten(raw)
 
 

@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedkeeper.functions.fields import parse_field_list, require_key
-from feedkeeper.functions.query import topic_predicate
 from feedkeeper.operators import topics
-from feedkeeper.operators.tracker import resolve
 from feedkeeper.plans.raw import CLASSIFIED_SQL
 from feedkeeper.plans.sql import DOC_PAYLOAD, duck_match
 from feedkeeper.sources import schemas

@@ -78,7 +78,7 @@ class _RawBatchWriter:
         classified = documents.classify(batch, self.key).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             label = batch_label(epoch)
-            write_batch(documents.rejects(classified).dropDuplicates(["id", "version"]), self.sink.rejects, label)
+            write_batch(documents.rejects(classified).distinct(), self.sink.rejects, label)
             tracker.append(documents.accepted_tracker_rows(classified), self.sink.tracker, label)
         finally:
             classified.unpersist()
@@ -193,9 +193,9 @@ class _ConsoleBatchWriter:
         )
         try:
             print(f"-- run {epoch}: delivered documents")
-            delivered.select("payload").show(self.show_rows, truncate=False)
+            delivered.select("payload").show(self.show_rows, truncate=120)
             print(f"-- run {epoch}: as a table")
-            delivered.select(F.from_json("payload", schemas.DOCS).alias("doc")).select("doc.*").show(self.show_rows)
+            delivered.select(F.from_json("payload", schemas.DOCS).alias("doc")).select("doc.*").show(self.show_rows, truncate=60)
             write_batch(delivered, self.sink, batch_label(epoch))
         finally:
             delivered.unpersist()

@@ -8,6 +8,7 @@ from feedkeeper.operators import tracker
 from feedkeeper.plans import collection, raw, replay, timestamps, topics
 from feedkeeper.plans import tracker as tracker_jobs
 from feedkeeper.sources.tables import read_table
+from feedkeeper.streaming.topic import select_topic
 
 
 def plan(df):
@@ -29,8 +30,9 @@ def test_lookup_is_a_pushed_equality(spark, sf):
 
 
 def test_topic_prefix_reaches_the_scan(spark, sf):
-    text = plan(collection.topic_page_all(spark, sf))
+    text = plan(select_topic(read_table(spark, sf, "doc_feed"), "file:gateway/*", ["id"]))
     assert "StringStartsWith(file,gateway/)" in text
+    assert "ReadSchema: struct<id:string,version:bigint,file:string>" in text
 
 
 def test_field_list_prunes_columns(spark, sf):
