@@ -31,7 +31,8 @@ def _epoch() -> Column:
 
 
 def _int(text: Column, pos: int, length: int) -> Column:
-    return F.substring(text, pos, length).cast("int")
+    # try_cast: the shape is checked by the caller, but a cast must never raise on junk text.
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def _wall_clock(text: Column) -> Column:
@@ -42,7 +43,7 @@ def _wall_clock(text: Column) -> Column:
     """
     sec = _int(text, 18, 2)
     frac = F.regexp_extract(text, r"^.{19}\.([0-9]{1,6})", 1)
-    micros = F.when(frac == "", F.lit(0)).otherwise(F.rpad(frac, 6, "0").cast("int"))
+    micros = F.when(frac == "", F.lit(0)).otherwise(F.rpad(frac, 6, "0").try_cast("int"))
     seconds = ((sec * 1000000 + micros).cast("decimal(16,0)") / 1000000).cast("decimal(8,6)")
     ts = F.try_make_timestamp_ntz(
         _int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2), _int(text, 12, 2), _int(text, 15, 2), seconds
@@ -61,8 +62,8 @@ def parse_iso_z_fraction(text: Column) -> Column:
 
 
 def _offset_minutes(zone: Column) -> Column:
-    hours = F.substring(zone, 2, 2).cast("int")
-    minutes = F.substring(zone, 5, 2).cast("int")
+    hours = F.substring(zone, 2, 2).try_cast("int")
+    minutes = F.substring(zone, 5, 2).try_cast("int")
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     return F.when((hours <= 23) & (minutes <= 59), sign * (hours * 60 + minutes))
 
@@ -92,7 +93,7 @@ def normalize_instant(text: Column) -> Column:
     return (
         F.when(t.rlike(_ISO_ANY), iso_utc)
         .when(t.rlike(SPACE_NO_ZONE), iso)
-        .when(t.rlike(EPOCH_MILLIS), from_epoch_millis(t.cast("bigint")))
+        .when(t.rlike(EPOCH_MILLIS), from_epoch_millis(t.try_cast("bigint")))
     )
 
 
