@@ -1,12 +1,12 @@
 """Order-dependent operators over a whole dataset without a single-partition window.
 
 A window without ``partitionBy`` moves every row into one task.  These
-operators instead cut the order column into ranges of about equal size
-(boundaries from ``approxQuantile``: one pass, a few hundred numbers on the
+operators instead cut the order key into ranges of about equal size
+(boundaries from a small sample of the key, a few thousand values on the
 driver), work inside each range with a partitioned window, and carry one
 figure per range (a count or a maximum) across ranges on a frame with one
-row per range, joined back by broadcast.  The block of a row is a pure
-function of its value, so every branch of the plan agrees on it no matter
+row per range, joined back by broadcast.  The range of a row is a pure
+function of its key, so every branch of the plan agrees on it no matter
 how Spark partitions or coalesces the shuffles.
 """
 
@@ -27,40 +27,67 @@ def _range_count(df: DataFrame, num_ranges: int | None) -> int:
     return RANGES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _bucket(value: Column, bounds: Sequence) -> Column:
-    """Index of the range ``value`` falls in: the number of bounds at or below it (a binary search)."""
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back, cutting its lineage.
+
+    The range operators read their input more than once (a count and a
+    sample, then the work); an input that ends in a shuffle is cheaper to
+    write once than to recompute.  A reliable checkpoint, unlike a cache,
+    survives losing the executors that computed it.
+    """
+    from feedkeeper.workspace import state_root
+
+    state_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+# Sample points per range when choosing range boundaries.
+SAMPLES_PER_RANGE = 64
+
+
+def _before(cols: Sequence[str], bound: Sequence) -> Column:
+    """True when the row's ``cols`` compare lexicographically below ``bound``."""
+    cond = None
+    for i in reversed(range(len(cols))):
+        c, b = F.col(cols[i]), F.lit(bound[i])
+        here = c < b if cond is None else (c < b) | ((c == b) & cond)
+        cond = here
+    return cond
+
+
+def _bucket(cols: Sequence[str], bounds: Sequence[Sequence]) -> Column:
+    """Index of the range a row falls in: the number of bounds at or below it (a binary search)."""
 
     def search(lo: int, hi: int) -> Column:
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi) // 2
-        return F.when(value < F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+        return F.when(_before(cols, bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
 
     return search(0, len(bounds))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back, cutting its lineage.
+def with_range_block(
+    df: DataFrame, order_cols: str | Sequence[str], name: str = "__block", num_ranges: int | None = None
+) -> DataFrame:
+    """Add ``name``: which of about ``num_ranges`` equal ranges of ``order_cols`` the row falls in.
 
-    The range operators read their input twice (quantiles, then the work);
-    an input that ends in a shuffle is cheaper to write once than to
-    recompute.  A reliable checkpoint, unlike a cache, survives losing the
-    executors that computed it.
+    Boundaries are picked from a sample of the key columns, as Spark's range
+    partitioner does, and compared on all order columns: a value of the
+    first column shared by a third of the rows is still cut into many ranges
+    by the next column.  Equal keys always share a range.  The sample only
+    places boundaries; every row is kept.
     """
-    from feedkeeper.workspace import state_root
-
-    state_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def with_range_block(df: DataFrame, order_col: str, name: str = "__block", num_ranges: int | None = None) -> DataFrame:
-    """Add ``name``: the range of ``order_col`` the row belongs to; equal values share a range."""
+    cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     n = _range_count(df, num_ranges)
-    probs = [i / n for i in range(1, n)]
-    found = df.approxQuantile(order_col, probs, 1.0 / (4 * n)) if probs else []
-    bounds = sorted(set(v for v in found if v is not None))
-    bounds = [int(b) if float(b).is_integer() else b for b in bounds]
-    return df.withColumn(name, _bucket(F.col(order_col), bounds))
+    total = df.count()
+    if n <= 1 or total == 0:
+        return df.withColumn(name, F.lit(0))
+    fraction = min(1.0, SAMPLES_PER_RANGE * n / total)
+    sample = sorted(tuple(r) for r in df.select(*cols).sample(fraction=fraction, seed=17).collect())
+    picked = [sample[(i * len(sample)) // n] for i in range(1, n)] if sample else []
+    bounds = sorted(set(b for b in picked if all(v is not None for v in b)))
+    return df.withColumn(name, _bucket(cols, bounds))
 
 
 def global_row_number(
@@ -68,11 +95,11 @@ def global_row_number(
 ) -> DataFrame:
     """Add ``name`` = 1-based position of each row in the total order ``order_by`` (ascending).
 
-    ``order_by`` must be unique per row; its first column must be numeric.
-    The rank is the row number inside the row's range plus the number of
-    rows in all earlier ranges.
+    ``order_by`` must be unique per row and its columns non-null.  The rank
+    is the row number inside the row's range plus the number of rows in all
+    earlier ranges.
     """
-    blocks = with_range_block(df, order_by[0], num_ranges=num_ranges)
+    blocks = with_range_block(df, order_by, num_ranges=num_ranges)
     counts = blocks.groupBy("__block").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__block", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))

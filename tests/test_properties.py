@@ -79,3 +79,16 @@ def test_fanout_agrees_with_each_topic_alone(spark, files):
     assert got["all"] == {r[0] for r in rows}
     assert got["e"] == {r[0] for r in rows if r[2] and r[2].endswith("/error.log")}
     assert got["g"] == {r[0] for r in rows if r[2] and r[2].startswith("gateway/")}
+
+
+def test_a_hot_leading_value_is_split_across_ranges(spark):
+    """Two thirds of the rows share one version; ranges still cut them apart by id, and ranks stay exact."""
+    from feedkeeper.operators.ranking import with_range_block
+
+    keys = [(5, f"id{i:04d}") for i in range(400)] + [(v, "x") for v in range(200)]
+    df = spark.createDataFrame(keys, "version bigint, id string")
+    blocks = with_range_block(df, ["version", "id"], num_ranges=8)
+    hot_blocks = blocks.where("version = 5").select("__block").distinct().count()
+    assert hot_blocks >= 4
+    got = {(r["version"], r["id"]): r["n"] for r in global_row_number(df, ["version", "id"], "n", num_ranges=8).collect()}
+    assert got == {k: n + 1 for n, k in enumerate(sorted(set(keys)))}
