@@ -205,3 +205,19 @@ def per_document_schema(raw: DataFrame, text: str = "payload") -> DataFrame:
         F.schema_of_variant("__obj").alias("doc_schema"),
         F.to_json("__obj").alias("fields"),
     )
+
+
+def reject_rate(raw: DataFrame, key: str = schemas.DEFAULT_KEY, text: str = "payload") -> DataFrame:
+    """Per source service, how many distinct schemaless documents arrive and how many are rejected.
+
+    The service is the first path segment of the document's ``file`` member
+    (null when the text is not a JSON object or ``file`` is not a string).
+    """
+    parsed = raw.select("id", "version", text).distinct().select(parse_object(F.col(text)).alias("__obj"))
+    obj = F.col("__obj")
+    service = F.substring_index(string_member(obj, "file"), "/", 1)
+    counted = parsed.groupBy(service.alias("service")).agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count_if(key_reason(obj, key).isNotNull()).alias("rejected"),
+    )
+    return counted.withColumn("reject_share", F.col("rejected") / F.col("documents"))

@@ -76,3 +76,19 @@ def payload_fields(status: DataFrame) -> DataFrame:
         string_member(obj, "dest").alias("dest"),
         integer_member(obj, "attempts").alias("attempts"),
     )
+
+
+def backlog_by_service(status: DataFrame) -> DataFrame:
+    """Per service (the first path segment of the file id): entries and how many wait on each step.
+
+    One partial-aggregated grouping over the whole table; a service holding
+    most entries reaches the shuffle as one row per task.
+    """
+    service = F.substring_index(F.col("ID"), "/", 1)
+    idx, per = unfinished(F.col("indexing")), unfinished(F.col("persistence"))
+    return status.groupBy(service.alias("service")).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_if(F.coalesce(idx, F.lit(False))).alias("pending_indexing"),
+        F.count_if(F.coalesce(per, F.lit(False))).alias("pending_persistence"),
+        F.count_if(F.coalesce(idx | per, F.lit(False))).alias("pending_any"),
+    )

@@ -84,3 +84,19 @@ def per_document_table(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
     tables = documents.per_document_schema(read_table(spark, data_dir, "raw_docs"))
     tables.show(n, truncate=False)
     return tables
+
+
+def reject_rate_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source service, distinct schemaless documents, how many are rejected, and the share."""
+    return documents.reject_rate(read_table(spark, data_dir, "raw_docs"))
+
+
+REJECT_RATE_BY_SERVICE_SQL = f"""
+SELECT service, count(*) AS documents, count_if(reason IS NOT NULL) AS rejected,
+       count_if(reason IS NOT NULL) / count(*) AS reject_share
+FROM (SELECT CASE WHEN reason <> 'malformed_json' OR reason IS NULL THEN
+               CASE WHEN json_type(payload, '$.file') = 'VARCHAR' THEN split_part(payload->>'$.file', '/', 1) END END AS service,
+             reason
+      FROM (SELECT DISTINCT * FROM ({CLASSIFIED_SQL})))
+GROUP BY service
+"""

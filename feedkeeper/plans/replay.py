@@ -87,3 +87,17 @@ def format_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FORMAT_TIMESTAMP_SQL = "SELECT ID, strftime(Created_DATE, '%Y-%m-%d %H:%M:%S') AS formatted FROM replay_status"
+
+
+def replay_backlog_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service, status entries and how many still wait for indexing, persistence or either."""
+    return replay.backlog_by_service(_status(spark, data_dir))
+
+
+REPLAY_BACKLOG_BY_SERVICE_SQL = """
+SELECT split_part(ID, '/', 1) AS service, count(*) AS entries,
+  count_if(coalesce(indexing IN ('0', ''), false)) AS pending_indexing,
+  count_if(coalesce(persistence IN ('0', ''), false)) AS pending_persistence,
+  count_if(coalesce(indexing IN ('0', ''), false) OR coalesce(persistence IN ('0', ''), false)) AS pending_any
+FROM replay_status GROUP BY 1
+"""

@@ -66,6 +66,8 @@ CASES = {
     "ingest_raw_topic": (streams.ingest_raw_topic, streams.INGEST_RAW_TOPIC_SQL),
     "reject_summary": (streams.reject_summary, streams.REJECT_SUMMARY_SQL),
     "collection_mirror": (streams.collection_mirror, streams.COLLECTION_MIRROR_SQL),
+    "replay_backlog_by_service": (replay.replay_backlog_by_service, replay.REPLAY_BACKLOG_BY_SERVICE_SQL),
+    "reject_rate_by_service": (raw.reject_rate_by_service, raw.REJECT_RATE_BY_SERVICE_SQL),
 }
 
 FOLDERS = ("sf0.01", "odd")
