@@ -98,58 +98,33 @@ def flatten(raw: DataFrame, members: Sequence[tuple[str, str]] = RAW_MEMBERS, te
 
 # --- schema inference -----------------------------------------------------------------
 
-_TOKEN = re.compile(r"\s*(OBJECT<|ARRAY<|>|,|[A-Z]+(?:\(\d+,\s*\d+\))?|[^:<>,]+:)")
+_QUOTED = re.compile(r"(`(?:[^`]|``)*`)")
 
 
 def variant_schema_to_spark(text: str) -> T.DataType:
     """Translate ``schema_of_variant`` output into a Spark type.
 
-    Objects become structs (field names kept exactly), numbers keep their
-    kind (integers ``bigint``, fractions ``double``), and conflicting or
-    null-only values become ``string``, as Spark's JSON reader infers them.
+    The output is DDL except that objects are spelled ``OBJECT<...>``; after
+    renaming those (outside back-quoted field names) Spark's own DDL parser
+    reads it.  Then numbers with a fraction become ``double`` and null-only or
+    conflicting (``VARIANT``) members become ``string``, as Spark's JSON
+    reader infers them.
     """
-    pos = 0
-
-    def take() -> str:
-        nonlocal pos
-        m = _TOKEN.match(text, pos)
-        if not m:
-            raise ValueError(f"cannot read type at {text[pos:pos + 30]!r}")
-        pos = m.end()
-        return m.group(1)
-
-    def peek() -> str:
-        m = _TOKEN.match(text, pos)
-        return m.group(1) if m else ""
-
-    def parse() -> T.DataType:
-        tok = take()
-        if tok == "OBJECT<":
-            fields = []
-            while peek() != ">":
-                name = take()[:-1].strip()
-                fields.append(T.StructField(name, parse()))
-                if peek() == ",":
-                    take()
-            take()
-            return T.StructType(fields)
-        if tok == "ARRAY<":
-            element = parse()
-            take()
-            return T.ArrayType(element)
-        return _scalar(tok)
-
-    return parse()
-
-
-def _scalar(tok: str) -> T.DataType:
-    if tok == "BIGINT":
-        return T.LongType()
-    if tok.startswith("DECIMAL") or tok in ("DOUBLE", "FLOAT"):
+    parts = _QUOTED.split(text)
+    ddl = "".join(p if p.startswith("`") else re.sub(r"\bOBJECT<", "STRUCT<", p) for p in parts)
+    return _json_reader_types(T.DataType.fromDDL(ddl))
+
+
+def _json_reader_types(t: T.DataType) -> T.DataType:
+    if isinstance(t, T.StructType):
+        return T.StructType([T.StructField(f.name, _json_reader_types(f.dataType)) for f in t.fields])
+    if isinstance(t, T.ArrayType):
+        return T.ArrayType(_json_reader_types(t.elementType))
+    if isinstance(t, (T.DecimalType, T.FloatType)):
         return T.DoubleType()
-    if tok == "BOOLEAN":
-        return T.BooleanType()
-    return T.StringType()
+    if isinstance(t, (T.NullType, T.VariantType)):
+        return T.StringType()
+    return t
 
 
 def infer_schema(df: DataFrame, text: str) -> T.StructType:

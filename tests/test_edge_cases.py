@@ -288,3 +288,24 @@ def test_jdbc_merge_statement_refuses_odd_names():
     for bad in ("t; DROP TABLE x", "a-b", "x' OR '1'='1", ""):
         with pytest.raises(ValueError):
             jdbc.check_identifier(bad)
+
+
+def test_variant_schema_translation(spark):
+    from pyspark.sql import types as T
+
+    got = documents.variant_schema_to_spark(
+        "OBJECT<`a OBJECT<`: STRING, line: BIGINT, meta: OBJECT<ratio: DECIMAL(4,4)>, tags: ARRAY<STRING>, ts: VARIANT, z: VOID>"
+    )
+    assert got == T.StructType([
+        T.StructField("a OBJECT<", T.StringType()), T.StructField("line", T.LongType()),
+        T.StructField("meta", T.StructType([T.StructField("ratio", T.DoubleType())])),
+        T.StructField("tags", T.ArrayType(T.StringType())), T.StructField("ts", T.StringType()),
+        T.StructField("z", T.StringType())])
+
+
+def test_inferred_schema_reads_every_member(spark):
+    raw = spark.createDataFrame(
+        [("a", 1, '{"f": "x", "n": 1, "m": {"k": 1.5}}'), ("b", 2, '{"f": 2, "t": ["u"]}'), ("c", 3, "{bad")], schemas.RAW_DOCS)
+    out = {r["id"]: r for r in documents.json_to_table(raw, "payload", keep=("id",)).collect()}
+    assert out["a"]["f"] == "x" and out["b"]["f"] == "2" and out["a"]["m"]["k"] == 1.5
+    assert out["b"]["t"] == ["u"] and out["c"]["f"] is None
