@@ -18,12 +18,18 @@ from feedkeeper.sources.batches import batch_label, read_batches, write_batch
 from feedkeeper.streaming.topic import AVAILABLE_NOW, Trigger, read_feed, select_topic
 
 
+def save_time(spark: SparkSession):
+    """Now, as a UTC wall-clock ``timestamp_ntz`` (saves are compared across sessions and zones)."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), F.localtimestamp())
+
+
 def save_positions(positions: DataFrame, table: str, label: str) -> None:
     """Append ``(topic_id, checkpoint_version)`` rows to the saves table, stamped with the save time."""
     stamped = positions.select(
         "topic_id",
         F.col("checkpoint_version").cast("bigint").alias("checkpoint_version"),
-        F.localtimestamp().cast("timestamp_ntz").alias("saved_at"),
+        save_time(positions.sparkSession).alias("saved_at"),
     )
     write_batch(stamped, table, label)
 

@@ -309,3 +309,14 @@ def test_inferred_schema_reads_every_member(spark):
     out = {r["id"]: r for r in documents.json_to_table(raw, "payload", keep=("id",)).collect()}
     assert out["a"]["f"] == "x" and out["b"]["f"] == "2" and out["a"]["m"]["k"] == 1.5
     assert out["b"]["t"] == ["u"] and out["c"]["f"] is None
+
+
+def test_positions_are_saved_in_utc(spark, scratch):
+    import datetime as _dt
+
+    from feedkeeper.streaming.positions import read_positions, save_positions
+
+    save_positions(spark.createDataFrame([("t", 5)], "topic_id string, checkpoint_version bigint"), f"{scratch}/s", "x")
+    (row,) = read_positions(spark, f"{scratch}/s").collect()
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    assert abs((now - row["saved_at"]).total_seconds()) < 120 and row["checkpoint_version"] == 5
