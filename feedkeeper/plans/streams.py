@@ -20,7 +20,15 @@ from feedkeeper.sources import schemas
 from feedkeeper.sources.batches import read_batches
 from feedkeeper.sources.tables import feed_file_glob, read_table
 from feedkeeper.streaming import ingest, positions
-from feedkeeper.streaming.topic import Trigger, checkpoint_location, deliver, finish, read_sink, subscribe
+from feedkeeper.streaming.topic import (
+    Trigger,
+    checkpoint_location,
+    deliver,
+    finish,
+    read_sink,
+    run_topic,
+    subscribe,
+)
 from feedkeeper.workspace import new_run_dir
 
 FEED = "doc_feed"
@@ -51,10 +59,8 @@ TOPIC_SUBSCRIBE_SQL = """SELECT id, file, "timeStamp", version FROM doc_feed WHE
 def topic_checkpoint(spark: SparkSession, data_dir: str, topic_id: str = "errors", q: str = ERRORS, restarts: int = 1) -> DataFrame:
     """Follow a topic with its own saved position; restarting (here ``restarts`` times) delivers nothing twice."""
     run = new_run_dir(spark, "topic_checkpoint")
-    checkpoint = checkpoint_location(f"{run}/checkpoints", topic_id)
     for _ in range(1 + restarts):
-        stream = _feed_stream(spark, data_dir, where=q, fields=("id",))
-        finish(deliver(stream, f"{run}/sink", checkpoint))
+        run_topic(spark, data_dir, f"{run}/sink", f"{run}/checkpoints", topic_id, q, ("id",), feed_file_glob(FEED))
     return read_sink(spark, f"{run}/sink", _schema_of(("id", "version")))
 
 

@@ -45,13 +45,20 @@ def read_feed(
     schema: T.StructType = schemas.DOCS,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The feed at folder ``source`` as a stream with a declared schema."""
+    """The feed at folder ``source`` as a stream with a declared schema.
+
+    Intake per run is bounded by files or by bytes (whole files either way:
+    a file source cannot stop inside a file).
+    """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return reader.parquet(source)
 
 
@@ -126,6 +133,25 @@ def finish(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def run_topic(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint_root: str,
+    topic_id: str,
+    q: str | None,
+    fields: Sequence[str] | None = None,
+    file_glob: str | None = None,
+) -> StreamingQuery:
+    """One run of a topic: deliver what arrived since its saved position, then stop.
+
+    The topic's position lives in its own checkpoint folder under
+    ``checkpoint_root``, so calling this again later resumes after it.
+    """
+    stream = subscribe(spark, source, where=q, fields=fields, file_glob=file_glob)
+    return finish(deliver(stream, sink, checkpoint_location(checkpoint_root, topic_id), name=None))
+
+
 def read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
     """What a Parquet stream sink holds (committed files only); empty if nothing was written."""
     from pyspark.errors import AnalysisException
