@@ -1,20 +1,19 @@
 """Order-dependent operators over a whole dataset without a single-partition window.
 
 A window without ``partitionBy`` moves every row into one task.  These
-operators instead cut the order key into ranges of about equal size
-(boundaries from a small sample of the key, a few thousand values on the
-driver), work inside each range with a partitioned window, and carry one
-figure per range (a count or a maximum) across ranges on a frame with one
-row per range, joined back by broadcast.  The range of a row is a pure
-function of its key, so every branch of the plan agrees on it no matter
-how Spark partitions or coalesces the shuffles.
+operators instead cut the order key into ranges of about equal size with
+Spark's range partitioner, work inside each range with a partitioned
+window, and carry one figure per range (a count or a maximum) across ranges
+on a frame with one row per range, joined back by broadcast.  The range of
+each row is written out with it once, so every branch of the plan agrees on
+it no matter how Spark partitions or coalesces later shuffles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Ranges per shuffle partition; more ranges smooth out uneven ones.
@@ -28,12 +27,12 @@ def _range_count(df: DataFrame, num_ranges: int | None) -> int:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back, cutting its lineage.
+    """Checkpoint ``df`` to the shared checkpoint folder and read it back, cutting its lineage.
 
-    The range operators read their input more than once (a count and a
-    sample, then the work); an input that ends in a shuffle is cheaper to
-    write once than to recompute.  A reliable checkpoint, unlike a cache,
-    survives losing the executors that computed it.
+    The range operators read their input more than once (the range
+    partitioner's sample, then the work); an input that ends in a shuffle is
+    cheaper to write once than to recompute, and a reliable checkpoint,
+    unlike a cache, survives losing the executors that computed it.
     """
     from feedkeeper.workspace import state_root
 
@@ -41,53 +40,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Sample points per range when choosing range boundaries.
-SAMPLES_PER_RANGE = 64
-
-
-def _before(cols: Sequence[str], bound: Sequence) -> Column:
-    """True when the row's ``cols`` compare lexicographically below ``bound``."""
-    cond = None
-    for i in reversed(range(len(cols))):
-        c, b = F.col(cols[i]), F.lit(bound[i])
-        here = c < b if cond is None else (c < b) | ((c == b) & cond)
-        cond = here
-    return cond
-
-
-def _bucket(cols: Sequence[str], bounds: Sequence[Sequence]) -> Column:
-    """Index of the range a row falls in: the number of bounds at or below it (a binary search)."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_before(cols, bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(bounds))
-
-
 def with_range_block(
     df: DataFrame, order_cols: str | Sequence[str], name: str = "__block", num_ranges: int | None = None
 ) -> DataFrame:
-    """Add ``name``: which of about ``num_ranges`` equal ranges of ``order_cols`` the row falls in.
-
-    Boundaries are picked from a sample of the key columns, as Spark's range
-    partitioner does, and compared on all order columns: a value of the
-    first column shared by a third of the rows is still cut into many ranges
-    by the next column.  Equal keys always share a range.  The sample only
-    places boundaries; every row is kept.
+    """Add ``name``: which of about ``num_ranges`` ordered ranges of ``order_cols`` the row falls in.
+
+    Spark's range partitioner picks the boundaries from a sample of the whole
+    key (all order columns), so a leading value shared by a third of the rows
+    is still cut into many ranges by the next column; equal keys always
+    share a range.  The range index is taken from the partition and then
+    written out with the rows (``materialize``), so it is fixed data: every
+    later branch of the plan sees the same ranges, however Spark coalesces.
     """
     cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     n = _range_count(df, num_ranges)
-    total = df.count()
-    if n <= 1 or total == 0:
-        return df.withColumn(name, F.lit(0))
-    fraction = min(1.0, SAMPLES_PER_RANGE * n / total)
-    sample = sorted(tuple(r) for r in df.select(*cols).sample(fraction=fraction, seed=17).collect())
-    picked = [sample[(i * len(sample)) // n] for i in range(1, n)] if sample else []
-    bounds = sorted(set(b for b in picked if all(v is not None for v in b)))
-    return df.withColumn(name, _bucket(cols, bounds))
+    return materialize(df.repartitionByRange(n, *cols).withColumn(name, F.spark_partition_id()))
 
 
 def global_row_number(
@@ -121,7 +88,7 @@ def max_before(df: DataFrame, order_col: str, value_col: str, name: str, num_ran
     value shared by a third of all rows is one row there; the marks are then
     joined back on ``order_col``, where adaptive execution splits a skewed key.
     """
-    per_value = materialize(df.groupBy(order_col).agg(F.max(value_col).alias("__vmax")))
+    per_value = df.groupBy(order_col).agg(F.max(value_col).alias("__vmax"))
     blocks = with_range_block(per_value, order_col, num_ranges=num_ranges)
     block_max = blocks.groupBy("__block").agg(F.max("__vmax").alias("__bmax"))
     earlier = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
