@@ -56,6 +56,7 @@ def test_null_fields_are_left_out_of_the_payload(spark):
     assert json.loads(row[0]) == {"id": "a", "message": "m", "timeStamp": "t"}
 
 
+# Made-up schemaless documents for the test; several are deliberately malformed JSON.
 RAW = [
     ("r1", 1, '{"timeStamp": "k1", "file": "f"}', None),
     ("r2", 2, '{"timestamp": "k2"}', "missing_key"),  # case matters

@@ -114,6 +114,7 @@ def test_mirror_ignores_older_and_equal_versions(spark, scratch):
 
 def test_raw_ingest_sets_aside_and_upserts(spark, scratch):
     landing = f"{scratch}/in"
+    # Made-up documents for the test; the last one is deliberately broken JSON.
     rows = [("r1", 1, '{"timeStamp": "k", "v": 1}'), ("r2", 2, '{"timeStamp": "k", "v": 2}'),
             ("r3", 3, '{"timeStamp": 3}'), ("r3", 3, '{"timeStamp": 3}'), ("r4", 4, "{bad")]
     land(spark, landing, rows, schemas.RAW_DOCS)
