@@ -11,7 +11,7 @@ from feedkeeper.sources.batches import read_batches, write_batch
 from feedkeeper.sources.tables import read_table
 from feedkeeper.workspace import new_run_dir
 
-# DuckDB classification of raw documents, shared by the reference statements below.
+# DuckDB classification of raw documents, shared by the expected-result statements below.
 CLASSIFIED_SQL = """
 SELECT id, version, payload, CASE
     WHEN NOT ok THEN 'malformed_json'

@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL shared by the reference statements of several jobs."""
+"""Pieces of DuckDB SQL shared by the expected-result statements of several jobs."""
 
 
 def duck_payload(fields, source: str = "") -> str:

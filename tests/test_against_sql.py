@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the same rows as DuckDB running it."""
+"""Every job with an expected-result statement returns the same rows as DuckDB running it."""
 
 import os
 
@@ -80,7 +80,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_expected_sql(spark, folder, name):
     path, con = folder
     job, sql = CASES[name]
     df = job(spark, path)
