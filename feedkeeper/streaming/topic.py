@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,13 +150,11 @@ def run_topic(
     ``checkpoint_root``, so calling this again later resumes after it.
     """
     stream = subscribe(spark, source, where=q, fields=fields, file_glob=file_glob)
-    return finish(deliver(stream, sink, checkpoint_location(checkpoint_root, topic_id), name=None))
+    return finish(deliver(stream, sink, checkpoint_location(checkpoint_root, topic_id)))
 
 
 def read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
     """What a Parquet stream sink holds (committed files only); empty if nothing was written."""
-    from pyspark.errors import AnalysisException
-
     try:
         return spark.read.schema(schema).parquet(sink)
     except AnalysisException as err:
