@@ -183,6 +183,15 @@ def page(feed: DataFrame, after: int | None = None, rows: int = 500) -> DataFram
     return distinct_versions(chosen).orderBy("version", "id")
 
 
+def next_cursor(page_rows: DataFrame) -> int | None:
+    """The cursor after a page: its greatest version (``None`` for an empty page, which keeps the old cursor).
+
+    A version cursor is exact when no two documents share a version across a
+    page boundary; ``pages`` orders by (version, id) and has no such limit.
+    """
+    return page_rows.agg(F.max("version")).first()[0]
+
+
 def pages(feed: DataFrame, q: str | None, size: int = 500) -> DataFrame:
     """Every matching distinct document with its page number, pages of ``size`` in (version, id) order.
 

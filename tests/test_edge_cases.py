@@ -321,3 +321,17 @@ def test_positions_are_saved_in_utc(spark, scratch):
     (row,) = read_positions(spark, f"{scratch}/s").collect()
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     assert abs((now - row["saved_at"]).total_seconds()) < 120 and row["checkpoint_version"] == 5
+
+
+def test_paging_with_cursors_walks_the_whole_feed_once(spark):
+    rows = [(f"d{i % 9}", v, "f", "m", "t") for i, v in enumerate([5, 1, 9, 3, 3, 7, 2, 8, 6, 4, 10, 11])]
+    feed = spark.createDataFrame(rows + rows[:4], schemas.DOCS)
+    seen, cursor = [], None
+    while True:
+        page = topics.page(feed, cursor, rows=5)
+        got = [(r["version"], r["id"]) for r in page.collect()]
+        if not got:
+            break
+        seen += got
+        cursor = topics.next_cursor(page)
+    assert seen == sorted({(v, i) for i, v, *_ in rows})
