@@ -21,8 +21,9 @@ from feedkeeper.operators.latest import distinct_versions
 from feedkeeper.operators.ranking import global_row_number
 from feedkeeper.sources import schemas
 
-# Topic settings are configuration; more rows than this is a misuse.
-MAX_TOPICS = 10_000
+# Topic settings are configuration: every topic becomes one predicate evaluated per document,
+# so more rows than this is a misuse.
+MAX_TOPICS = 1_000
 
 
 @dataclass(frozen=True)
