@@ -123,3 +123,33 @@ def test_raw_ingest_sets_aside_and_upserts(spark, scratch):
     assert [(r["ID"], r["version"]) for r in sink.read_tracker(spark).collect()] == [("k", 2)]
     assert sorted((r["id"], r["reason"]) for r in sink.read_rejects(spark).collect()) == [
         ("r3", "non_string_key"), ("r4", "malformed_json")]
+
+
+def test_failure_after_the_write_replays_the_batch_on_restart(spark, scratch):
+    """The first run writes its batch, then fails before committing; the restart replays it exactly once."""
+    from feedkeeper.streaming.topic import read_feed, select_topic
+
+    landing = f"{scratch}/in"
+    rows = [doc(i) for i in range(12)] + [("n0", 50, "svc/h/error.log", "no key", None)]
+    land(spark, landing, rows)
+    sink = ingest.sink_under(f"{scratch}/state")
+    sink.create(spark)
+
+    class FailAfterWrite(ingest._DocBatchWriter):
+        def __call__(self, batch, epoch):
+            super().__call__(batch, epoch)
+            raise RuntimeError("made-up failure for the test, after the batch was written")
+
+    stream = select_topic(read_feed(spark, landing), "file:*/error.log")
+    failing = (
+        stream.writeStream.foreachBatch(FailAfterWrite(sink, schemas.DOC_FIELDS, schemas.DEFAULT_KEY))
+        .option("checkpointLocation", sink.checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    with pytest.raises(Exception):
+        finish(failing)
+    finish(ingest.ingest_topic(spark, landing, sink, "file:*/error.log", schemas.DOC_FIELDS))
+    expected = tracker.resolve(tracker.tracker_rows(spark.createDataFrame(rows, schemas.DOCS)))
+    assert sorted(sink.read_tracker(spark).collect()) == sorted(expected.collect())
+    assert read_batches(spark, sink.rejects, schemas.REJECTS).count() == 1
