@@ -119,3 +119,20 @@ def normalized(feed: DataFrame, key: str = "timeStamp") -> DataFrame:
     return feed.select("id", "version", key).distinct().select(
         "id", "version", normalize_instant(F.col(key)).alias("event_time")
     )
+
+
+def hot_keys(feed: DataFrame, n: int = 20, key: str = "timeStamp") -> DataFrame:
+    """The ``n`` key texts shared by the most distinct documents, with their share of all keyed documents.
+
+    A top-k report for sizing: these are the keys whose documents overwrite
+    each other most, and the groups that would be hot in any shuffle on the
+    key.  Ties are broken by the key text so the report is fixed.
+    """
+    docs = feed.where(F.col(key).isNotNull()).select(key, "id").distinct()
+    per_key = docs.groupBy(key).agg(F.count(F.lit(1)).alias("n_docs"))
+    # One number: the keyed documents in all, by a partial-aggregated distinct count.
+    total = docs.select("id").distinct().count()
+    top = per_key.orderBy(F.col("n_docs").desc(), F.col(key)).limit(n)
+    return top.select(key, "n_docs", (F.col("n_docs") / F.lit(total)).alias("doc_share")).orderBy(
+        F.col("n_docs").desc(), F.col(key)
+    )

@@ -184,3 +184,15 @@ KEY_COLLISIONS_SQL = """
 SELECT "timeStamp", count(DISTINCT id) AS n_docs, count(DISTINCT (id, version)) AS n_versions
 FROM doc_feed WHERE "timeStamp" IS NOT NULL GROUP BY "timeStamp" HAVING count(DISTINCT id) >= 2
 """
+
+
+def hot_keys(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The 20 timeStamp keys shared by the most distinct documents, with their share of keyed documents."""
+    return profiles.hot_keys(read_table(spark, data_dir, "doc_feed"), n)
+
+
+HOT_KEYS_SQL = """
+WITH d AS (SELECT DISTINCT "timeStamp", id FROM doc_feed WHERE "timeStamp" IS NOT NULL)
+SELECT "timeStamp", count(*) AS n_docs, count(*) / (SELECT count(DISTINCT id) FROM d) AS doc_share
+FROM d GROUP BY "timeStamp" ORDER BY n_docs DESC, "timeStamp" LIMIT 20
+"""

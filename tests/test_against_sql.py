@@ -68,6 +68,7 @@ CASES = {
     "collection_mirror": (streams.collection_mirror, streams.COLLECTION_MIRROR_SQL),
     "replay_backlog_by_service": (replay.replay_backlog_by_service, replay.REPLAY_BACKLOG_BY_SERVICE_SQL),
     "reject_rate_by_service": (raw.reject_rate_by_service, raw.REJECT_RATE_BY_SERVICE_SQL),
+    "hot_keys": (tracker.hot_keys, tracker.HOT_KEYS_SQL),
 }
 
 FOLDERS = ("sf0.01", "odd")
