@@ -68,14 +68,19 @@ def select_topic(
     where: str | Column | None = None,
     fields: Sequence[str] | None = None,
     after: int | None = None,
+    sql: str | None = None,
 ) -> DataFrame:
     """Keep documents matching ``where`` (a topic query or a Column) after version ``after``.
 
-    ``fields`` chooses the columns; ``version`` is always kept beside them,
-    because it orders upserts and positions.  Works on batch and stream.
+    ``sql`` adds a Spark SQL condition (``level = 'ERROR' AND file RLIKE ...``)
+    for filters a topic query cannot state.  ``fields`` chooses the columns;
+    ``version`` is always kept beside them, because it orders upserts and
+    positions.  Works on batch and stream.
     """
     if where is not None:
         df = df.where(topic_predicate(where, df.columns) if isinstance(where, str) else where)
+    if sql is not None:
+        df = df.where(F.expr(sql))
     if after is not None:
         df = df.where(F.col("version") > F.lit(after))
     if fields is not None:
@@ -118,6 +123,12 @@ def deliver(
     return trigger.apply(writer).start()
 
 
+def console_preview(stream: DataFrame, rows: int = 20, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+    """Print each run's first ``rows`` documents with Spark's console sink (for inspection only)."""
+    writer = stream.writeStream.format("console").option("numRows", rows).option("truncate", "true")
+    return trigger.apply(writer).start()
+
+
 def finish(query: StreamingQuery) -> StreamingQuery:
     """Let a query process everything available now, then stop it cleanly.
 

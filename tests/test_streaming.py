@@ -153,3 +153,14 @@ def test_failure_after_the_write_replays_the_batch_on_restart(spark, scratch):
     expected = tracker.resolve(tracker.tracker_rows(spark.createDataFrame(rows, schemas.DOCS)))
     assert sorted(sink.read_tracker(spark).collect()) == sorted(expected.collect())
     assert read_batches(spark, sink.rejects, schemas.REJECTS).count() == 1
+
+
+def test_sql_condition_and_console_preview(spark, scratch):
+    from feedkeeper.streaming.topic import console_preview, read_feed, select_topic
+
+    landing = f"{scratch}/in"
+    land(spark, landing, [doc(i) for i in range(6)])
+    odd = select_topic(read_feed(spark, landing), sql="version % 2 = 1 AND file RLIKE 'error'", fields=("id",))
+    finish(deliver(odd, f"{scratch}/odd", f"{scratch}/ck"))
+    assert sorted(r["version"] for r in spark.read.parquet(f"{scratch}/odd").collect()) == [1, 3, 5]
+    finish(console_preview(subscribe(spark, landing, fields=("id",)), rows=3))
