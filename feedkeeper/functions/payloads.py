@@ -38,13 +38,15 @@ def member_path(name: str) -> str:
 def parse_object(text: Column) -> Column:
     """The text parsed as a VARIANT when it is one JSON object, else null.
 
-    ``try_parse_json`` stops after the first complete value, so text with
-    trailing content is refused by requiring the closing brace to be last.
+    Valid JSON whose first character is ``{`` is an object, so the check
+    needs no walk over the parsed document.  ``try_parse_json`` stops after
+    the first complete value, so text with trailing content is refused by
+    requiring the closing brace to be last.
     """
     v = F.try_parse_json(text)
     trimmed = F.btrim(text, F.lit(_JSON_SPACE))
-    is_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT<")) & F.endswith(trimmed, F.lit("}"))
-    return F.when(is_object, v)
+    is_object = F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
+    return F.when(is_object & v.isNotNull(), v)
 
 
 def member_type(obj: Column, name: str) -> Column:
