@@ -335,3 +335,28 @@ def test_paging_with_cursors_walks_the_whole_feed_once(spark):
         seen += got
         cursor = topics.next_cursor(page)
     assert seen == sorted({(v, i) for i, v, *_ in rows})
+
+
+def test_collection_from_json_lines_with_declared_schema(spark, scratch):
+    from feedkeeper.sources.collection import read_collection
+
+    rows = [{"id": "a", "version": 1, "file": "f", "message": "m", "timeStamp": "t"}, {"id": "b", "version": 2}]
+    with open(f"{scratch}/docs.json", "w") as out:
+        out.write("\n".join(json.dumps(r) for r in rows))
+    df = read_collection(spark, f"{scratch}/docs.json", fields=" file , id ", schema=schemas.DOCS, fmt="json")
+    assert df.columns == ["file", "id"] and sorted(df.collect()) == [(None, "b"), ("f", "a")]
+    with pytest.raises(ValueError):
+        read_collection(spark, f"{scratch}/docs.json", fields="id,nope", schema=schemas.DOCS, fmt="json")
+
+
+def test_compaction_writes_one_row_per_key_and_leaves_the_source(spark, scratch):
+    src, dst = f"{scratch}/tracker", f"{scratch}/compacted"
+    for version in (1, 3, 2):
+        rows = [("k", "metadata", f'{{"v":{version}}}', version), (f"k{version}", "metadata", "{}", version)]
+        tracker.append(spark.createDataFrame(rows, schemas.TRACKER), src)
+    before = tracker.read_rows(spark, src).count()
+    compacted = tracker.compact(spark, src, dst)
+    assert sorted((r["ID"], r["version"]) for r in compacted.collect()) == [("k", 3), ("k1", 1), ("k2", 2), ("k3", 3)]
+    assert tracker.read_rows(spark, src).count() == before == 6
+    with pytest.raises(ValueError):
+        tracker.compact(spark, src, src)

@@ -92,3 +92,44 @@ def test_a_hot_leading_value_is_split_across_ranges(spark):
     assert hot_blocks >= 4
     got = {(r["version"], r["id"]): r["n"] for r in global_row_number(df, ["version", "id"], "n", num_ranges=8).collect()}
     assert got == {k: n + 1 for n, k in enumerate(sorted(set(keys)))}
+
+
+json_value = st.recursive(
+    st.none() | st.booleans() | st.integers(-10**12, 10**12) | st.text(max_size=8),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=5), inner, max_size=3),
+    max_leaves=6,
+)
+
+
+def python_reason(text):
+    import json
+
+    try:
+        doc = json.loads(text)
+    except ValueError:
+        return "malformed_json", None
+    if not isinstance(doc, dict):
+        return "malformed_json", None
+    if doc.get("timeStamp") is None:
+        return "missing_key", None
+    if not isinstance(doc["timeStamp"], str):
+        return "non_string_key", None
+    return None, doc["timeStamp"]
+
+
+@SETTINGS
+@given(st.lists(st.one_of(
+    st.dictionaries(st.sampled_from(["timeStamp", "timestamp", "file", "x"]), json_value, max_size=4),
+    json_value,
+), min_size=1, max_size=25), st.booleans())
+def test_classification_agrees_with_python_json(spark, docs, cut):
+    import json
+
+    from feedkeeper.operators import documents
+
+    texts = [json.dumps(d, ensure_ascii=bool(i % 2)) for i, d in enumerate(docs)]
+    if cut:
+        texts = [t[:-1] if i % 3 == 0 and len(t) > 1 else t for i, t in enumerate(texts)]
+    raw = spark.createDataFrame([(f"r{i}", i, t) for i, t in enumerate(texts)], schemas.RAW_DOCS)
+    got = {r["id"]: (r["reason"], r["doc_key"]) for r in documents.classify(raw).collect()}
+    assert got == {f"r{i}": python_reason(t) for i, t in enumerate(texts)}
