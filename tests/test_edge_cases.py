@@ -344,7 +344,7 @@ def test_collection_from_json_lines_with_declared_schema(spark, scratch):
     with open(f"{scratch}/docs.json", "w") as out:
         out.write("\n".join(json.dumps(r) for r in rows))
     df = read_collection(spark, f"{scratch}/docs.json", fields=" file , id ", schema=schemas.DOCS, fmt="json")
-    assert df.columns == ["file", "id"] and sorted(df.collect()) == [(None, "b"), ("f", "a")]
+    assert df.columns == ["file", "id"] and sorted(df.collect(), key=lambda r: r["id"]) == [("f", "a"), (None, "b")]
     with pytest.raises(ValueError):
         read_collection(spark, f"{scratch}/docs.json", fields="id,nope", schema=schemas.DOCS, fmt="json")
 
