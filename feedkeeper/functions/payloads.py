@@ -26,13 +26,40 @@ def to_payload(fields: Sequence[str]) -> Column:
     return F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "true"})
 
 
-def member_path(name: str) -> str:
-    """Variant path of a top-level member, exact and case-sensitive."""
+def member_path(name: str) -> str | None:
+    """Variant path of a top-level member, exact and case-sensitive.
+
+    ``None`` when the name holds both quote characters, which a path cannot
+    spell; ``get_member`` then looks the member up through a map instead.
+    """
     if "'" not in name:
         return f"$['{name}']"
     if '"' not in name:
         return f'$["{name}"]'
-    raise ValueError(f"member name {name!r} holds both quote characters")
+    return None
+
+
+def get_member(obj: Column, name: str, type_ddl: str) -> Column:
+    """A top-level member of a parsed object read as ``type_ddl`` (null if absent or not convertible)."""
+    path = member_path(name)
+    if path is not None:
+        return F.try_variant_get(obj, path, type_ddl)
+    members = F.try_variant_get(obj, "$", "map<string, variant>")
+    return F.try_variant_get(F.element_at(members, F.lit(name)), "$", type_ddl)
+
+
+def type_ddl(t) -> str:
+    """DDL text of a Spark type, with struct field names back-quoted so any name survives."""
+    from pyspark.sql import types as T
+
+    if isinstance(t, T.StructType):
+        fields = ", ".join("`" + f.name.replace("`", "``") + "`: " + type_ddl(f.dataType) for f in t.fields)
+        return f"STRUCT<{fields}>"
+    if isinstance(t, T.ArrayType):
+        return f"ARRAY<{type_ddl(t.elementType)}>"
+    if isinstance(t, T.MapType):
+        return f"MAP<{type_ddl(t.keyType)}, {type_ddl(t.valueType)}>"
+    return t.simpleString()
 
 
 def parse_object(text: Column) -> Column:
@@ -51,23 +78,23 @@ def parse_object(text: Column) -> Column:
 
 def member_type(obj: Column, name: str) -> Column:
     """Type name of a member (``STRING``, ``BIGINT``, ``VOID`` for JSON null, ...); null if absent."""
-    return F.schema_of_variant(F.try_variant_get(obj, member_path(name), "variant"))
+    return F.schema_of_variant(get_member(obj, name, "variant"))
 
 
 def string_member(obj: Column, name: str) -> Column:
     """The member's value when it is a JSON string, else null."""
-    return F.when(member_type(obj, name) == "STRING", F.try_variant_get(obj, member_path(name), "string"))
+    return F.when(member_type(obj, name) == "STRING", get_member(obj, name, "string"))
 
 
 def integer_member(obj: Column, name: str) -> Column:
     """The member's value when it is a JSON integer that fits a bigint, else null."""
-    return F.when(member_type(obj, name) == "BIGINT", F.try_variant_get(obj, member_path(name), "bigint"))
+    return F.when(member_type(obj, name) == "BIGINT", get_member(obj, name, "bigint"))
 
 
 def string_list_member(obj: Column, name: str) -> Column:
     """The member as ``array<string>`` when it is a list of strings (or empty), else null."""
     t = member_type(obj, name)
-    return F.when(t.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(obj, member_path(name), "array<string>"))
+    return F.when(t.isin("ARRAY<STRING>", "ARRAY<VOID>"), get_member(obj, name, "array<string>"))
 
 
 def key_reason(obj: Column, key: str) -> Column:

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedkeeper.functions.payloads import (
+    get_member,
     integer_member,
     key_reason,
-    member_path,
     parse_object,
     string_list_member,
     string_member,
     to_payload,
+    type_ddl,
 )
 from feedkeeper.sources import schemas
 
@@ -160,10 +161,7 @@ def json_to_table(
     rank = {name: i for i, name in enumerate(order)}
     fields = sorted(schema.fields, key=lambda f: rank.get(f.name, len(rank)))
     parsed = df.select(*keep, parse_object(F.col(text)).alias("__obj"))
-    cols = [
-        F.try_variant_get(F.col("__obj"), member_path(f.name), f.dataType.simpleString()).alias(f.name)
-        for f in fields
-    ]
+    cols = [get_member(F.col("__obj"), f.name, type_ddl(f.dataType)).alias(f.name) for f in fields]
     return parsed.select(*keep, *cols)
 
 

@@ -360,3 +360,13 @@ def test_compaction_writes_one_row_per_key_and_leaves_the_source(spark, scratch)
     assert tracker.read_rows(spark, src).count() == before == 6
     with pytest.raises(ValueError):
         tracker.compact(spark, src, src)
+
+
+def test_member_names_of_any_spelling_are_read(spark):
+    # Made-up document whose member names hold spaces, dots and both quote characters.
+    both = "it's \"q\""
+    doc = {"a b": 1, "x.y": "dot", both: "both", "m": {"in ner": [1.5]}}
+    raw = spark.createDataFrame([("r", 1, json.dumps(doc))], schemas.RAW_DOCS)
+    row = documents.json_to_table(raw, "payload", keep=("id",)).collect()[0].asDict()
+    assert row["a b"] == 1 and row["x.y"] == "dot" and row[both] == "both"
+    assert row["m"]["in ner"] == [1.5]
