@@ -16,16 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ranges per shuffle partition; more ranges smooth out uneven ones.
-RANGES_PER_PARTITION = 2
-
-
-def _range_count(df: DataFrame, num_ranges: int | None) -> int:
-    if num_ranges:
-        return num_ranges
-    return RANGES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared checkpoint folder and read it back, cutting its lineage.
 
@@ -43,18 +33,20 @@ def materialize(df: DataFrame) -> DataFrame:
 def with_range_block(
     df: DataFrame, order_cols: str | Sequence[str], name: str = "__block", num_ranges: int | None = None
 ) -> DataFrame:
-    """Add ``name``: which of about ``num_ranges`` ordered ranges of ``order_cols`` the row falls in.
+    """Add ``name``: which ordered range of ``order_cols`` the row falls in.
 
     Spark's range partitioner picks the boundaries from a sample of the whole
     key (all order columns), so a leading value shared by a third of the rows
     is still cut into many ranges by the next column; equal keys always
-    share a range.  The range index is taken from the partition and then
+    share a range.  Without ``num_ranges`` adaptive execution sizes the
+    ranges from the data (it only merges neighbouring ranges, which keeps
+    them ordered).  The range index is taken from the partition and then
     written out with the rows (``materialize``), so it is fixed data: every
     later branch of the plan sees the same ranges, however Spark coalesces.
     """
     cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
-    n = _range_count(df, num_ranges)
-    return materialize(df.repartitionByRange(n, *cols).withColumn(name, F.spark_partition_id()))
+    ranged = df.repartitionByRange(num_ranges, *cols) if num_ranges else df.repartitionByRange(*cols)
+    return materialize(ranged.withColumn(name, F.spark_partition_id()))
 
 
 def global_row_number(
