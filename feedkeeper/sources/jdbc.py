@@ -45,7 +45,11 @@ def merge_statement(table: str, staging: str) -> str:
 
 
 def _execute(spark: SparkSession, url: str, props: Mapping[str, str], statements: list[str]) -> None:
-    """Run a few statements in one transaction on the driver (set-based work, not per row)."""
+    """Run a few statements in one transaction on the driver (set-based work, not per row).
+
+    PySpark has no public call that runs one SQL statement over JDBC, so this
+    opens a connection with ``java.sql.DriverManager`` through the JVM gateway.
+    """
     jvm = spark.sparkContext._jvm
     jprops = jvm.java.util.Properties()
     for k, v in props.items():
