@@ -15,9 +15,17 @@ from feedkeeper.operators.ranking import max_before
 
 
 def current_view(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
-    """The collection now: per id, the newest row over the snapshot and the feed."""
-    both = snapshot.unionByName(feed)
-    return latest_per_key(both, "id", ["version"])
+    """The collection now: per id, the newest row over the snapshot and the feed.
+
+    A feed row at the version the snapshot already holds changes nothing, so
+    on equal versions the snapshot's row stays; any remaining tie (copies
+    that should be identical but are not) goes to the greatest field values,
+    so the result never depends on partitioning.
+    """
+    columns = snapshot.columns
+    both = snapshot.withColumn("__snap", F.lit(True)).unionByName(feed.withColumn("__snap", F.lit(False)))
+    rest = [c for c in columns if c not in ("id", "version")]
+    return latest_per_key(both, "id", ["version", "__snap", *rest]).select(*columns)
 
 
 def changed_since(snapshot: DataFrame, feed: DataFrame) -> DataFrame:

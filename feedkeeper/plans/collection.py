@@ -79,8 +79,9 @@ def current_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CURRENT_COLLECTION_SQL = (
     'SELECT id, version, file, message, "timeStamp" FROM '
-    "(SELECT * FROM log_docs UNION ALL SELECT * FROM doc_feed) "
-    "QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC) = 1"
+    "(SELECT *, true AS snap FROM log_docs UNION ALL SELECT *, false FROM doc_feed) "
+    "QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, snap DESC, "
+    'file DESC NULLS LAST, message DESC NULLS LAST, "timeStamp" DESC NULLS LAST) = 1'
 )
 
 

@@ -147,8 +147,8 @@ def _applied(df: DataFrame, batch: int) -> DataFrame:
 
 
 def newest_per_id(df: DataFrame) -> DataFrame:
-    """Per document id, its row of greatest version (rows equal in id and version are copies)."""
-    return latest_per_key(df.select(*schemas.DOCS.fieldNames()), "id", ["version"])
+    """Per document id, its row of greatest version; ties (copies) go to the greatest field values."""
+    return latest_per_key(df.select(*schemas.DOCS.fieldNames()), "id", ["version", "file", "message", "timeStamp"])
 
 
 def seed_mirror(snapshot: DataFrame, mirror: str) -> None:
@@ -175,10 +175,12 @@ def read_mirror(spark: SparkSession, mirror: str) -> DataFrame:
     """The mirror as it stands: per id the row of greatest version.
 
     A row at the version already mirrored changes nothing, so among equal
-    versions the one applied first (the snapshot's, then the earliest epoch) stays.
+    versions the one applied first (the snapshot's, then the earliest epoch)
+    stays; rows of one epoch that tie go to the greatest field values.
     """
     rows = read_batches(spark, mirror, MIRROR).withColumn("__first", -F.col("applied_batch"))
-    return latest_per_key(rows, "id", ["version", "__first"]).select(*schemas.DOCS.fieldNames())
+    order = ["version", "__first", "file", "message", "timeStamp"]
+    return latest_per_key(rows, "id", order).select(*schemas.DOCS.fieldNames())
 
 
 class _ConsoleBatchWriter:
