@@ -46,10 +46,10 @@ def test_field_list_prunes_columns(spark, sf):
     assert "ReadSchema: struct<id:string,file:string>" in plan(collection.field_list(spark, sf))
 
 
-def test_latest_per_key_has_one_exchange_and_partial_limit(spark, sf):
+def test_latest_per_key_has_one_exchange_after_partial_aggregation(spark, sf):
     text = plan(tracker.resolve(read_table(spark, sf, "tracker_log")))
     assert text.count("Exchange hashpartitioning") == 1
-    assert "WindowGroupLimit" in text
+    assert "partial_max(struct(version" in text
 
 
 @pytest.mark.parametrize(
