@@ -60,3 +60,10 @@ def test_latest_per_key_has_one_exchange_after_partial_aggregation(spark, sf):
 def test_no_python_udf(spark, sf, job):
     text = plan(job(spark, sf))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+@pytest.mark.parametrize("job", [topics.topic_fanout, topics.topic_backlog, topics.approx_distinct_keys])
+def test_all_topics_in_one_scan_of_the_feed(spark, sf, job):
+    text = plan(job(spark, sf))
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line and "doc_feed.parquet" in line]
+    assert len(scans) == 1
