@@ -1,5 +1,6 @@
 """Properties checked against brute-force statements of the same result on small random inputs."""
 
+import datetime as dt
 from collections import defaultdict
 
 from hypothesis import HealthCheck, given, settings
@@ -133,3 +134,65 @@ def test_classification_agrees_with_python_json(spark, docs, cut):
     raw = spark.createDataFrame([(f"r{i}", i, t) for i, t in enumerate(texts)], schemas.RAW_DOCS)
     got = {r["id"]: (r["reason"], r["doc_key"]) for r in documents.classify(raw).collect()}
     assert got == {f"r{i}": python_reason(t) for i, t in enumerate(texts)}
+
+
+def python_instant(text):
+    """Plain-Python reading of the accepted timestamp spellings, as UTC wall clock."""
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" ")
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})", t, flags=re.A)
+    if m:
+        y, mo, d, h, mi, s, frac, zone = m.groups()
+        try:
+            base = dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(s), int((frac or "0").ljust(6, "0")))
+        except ValueError:
+            return None
+        if zone == "Z":
+            return base
+        sign = -1 if zone[0] == "-" else 1
+        oh, om = int(zone[1:3]), int(zone[4:6])
+        if oh > 23 or om > 59:
+            return None
+        return base - sign * dt.timedelta(hours=oh, minutes=om)
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})", t, flags=re.A)
+    if m:
+        try:
+            return dt.datetime(*map(int, m.groups()))
+        except ValueError:
+            return None
+    if re.fullmatch(r"\d{13}", t, flags=re.A):
+        return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(t))
+    return None
+
+
+spelling = st.builds(
+    lambda d, frac, zone, form, pad: (
+        (" " * pad)
+        + (
+            d.strftime("%Y-%m-%dT%H:%M:%S") + (("." + frac) if frac else "") + zone
+            if form == 0
+            else d.strftime("%Y-%m-%d %H:%M:%S") if form == 1 else str(int((d - dt.datetime(1970, 1, 1)).total_seconds() * 1000)).zfill(13)
+        )
+        + (" " * pad)
+    ),
+    st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2200, 1, 1)),
+    st.sampled_from(["", "1", "12", "123456", "1234567"]),
+    st.sampled_from(["Z", "+05:30", "-01:00", "+23:59", "+24:00", ""]),
+    st.integers(0, 2),
+    st.integers(0, 1),
+)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(spelling, st.text(max_size=12)), min_size=1, max_size=30))
+def test_normalize_instant_agrees_with_python(spark, texts):
+    from pyspark.sql import functions as F
+
+    from feedkeeper.functions.timestamps import normalize_instant
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: r["v"] for r in df.select("i", normalize_instant(F.col("t")).alias("v")).collect()}
+    assert got == {i: python_instant(t) for i, t in enumerate(texts)}
