@@ -26,7 +26,9 @@ SEED = 42
 #: Fingerprints that the index layout is fitted on; every fingerprint is indexed and probed.
 LAYOUT_SAMPLE = 20_000
 #: What one candidate pair costs beside one index entry, when layouts are compared.
-PAIR_COST = 0.5
+PAIR_COST = 1.0
+#: Fingerprints with one index entry in common that are compared in pairs.
+MOST_PAIRED = 64
 _CHUNK = 1 << 16
 
 
@@ -129,32 +131,53 @@ def _signatures(fp: Column, layout: list[tuple[list[int], int]]) -> Column:
     return F.transform(F.array(*masks), lambda m: F.xxhash64(m["part"], m["mask"], fp.bitwiseAND(m["mask"])))
 
 
+def _links_in_bucket(fps: Column, max_distance: int) -> Column:
+    """All pairs of a short list of fingerprints that are within ``max_distance`` bits."""
+
+    def with_later(a: Column, i: Column) -> Column:
+        later = F.slice(fps, i + 2, F.size(fps))
+        return F.transform(F.filter(later, lambda b: F.bit_count(a.bitwiseXOR(b)) <= max_distance), lambda b: F.struct(a.alias("a"), b.alias("b")))
+
+    return F.flatten(F.transform(fps, with_later))
+
+
+def _links_by_flips(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Links of fingerprints from large buckets, without comparing all with all.
+
+    Two fingerprints are within two bits of each other exactly if flipping one bit or none turns both into the same
+    value (within one bit: if they agree once some bit is blanked). At most 65 distinct fingerprints can meet at one
+    value, however large a group of near copies is, and they are linked in order.
+    """
+    flips = [_signed(1 << i) for i in range(BITS)]
+    if max_distance == 2:
+        meet = F.transform(F.array(*map(F.lit, [0, *flips])), lambda m: F.struct(F.lit(0).alias("bit"), F.col("fp").bitwiseXOR(m).alias("value")))
+    else:
+        meet = F.transform(F.array(*map(F.lit, flips)), lambda m: F.struct(m.alias("bit"), F.col("fp").bitwiseOR(m).alias("value")))
+    met = prints.select("fp", F.explode(meet).alias("at")).select("fp", "at.bit", "at.value")
+    return met.selectExpr("fp AS a", "lag(fp) OVER (PARTITION BY bit, value ORDER BY fp) AS b").where("b IS NOT NULL")
+
+
 def linked_fingerprints(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     """Links (``a``, ``b``) whose components are those of all pairs within ``max_distance`` (0 to 2) bits.
 
-    ``prints`` has distinct fingerprints in ``fp``. Probing: fingerprints that share an index entry with
-    another one are candidates. Verifying: two candidates are within two bits of each other exactly if
-    flipping one bit or none turns both into the same value (for one bit: if they agree once some bit is
-    blanked), so candidates meet at those values. At most 65 distinct fingerprints can meet at one, however
-    large a group of near copies is, and neighbours there are linked in order instead of all with all.
+    ``prints`` has distinct fingerprints in ``fp``. Probing: fingerprints with an index entry in common are
+    candidates. Verifying: they are compared bit by bit, in pairs where few share the entry, and through flipped
+    bits where more than ``MOST_PAIRED`` do.
     """
     if max_distance not in (0, 1, 2):
         raise ValueError("max_distance must be 0, 1 or 2")
-    if max_distance == 0:
+    total = prints.count() if max_distance else 0
+    if not total:
         return prints.selectExpr("fp AS a", "fp AS b").where("false")
-    total = prints.count()
     sample = prints.select("fp").orderBy(F.xxhash64("fp")).limit(LAYOUT_SAMPLE).toPandas()["fp"].to_numpy(np.int64)
     layout = plan_parts(sample.view(np.uint64), total, max_distance)
     entries = prints.select("fp", F.explode(_signatures(F.col("fp"), layout)).alias("entry"))
-    shared = entries.groupBy("entry").count().where("count > 1").select("entry")
-    candidates = entries.join(shared, "entry", "left_semi").select("fp").distinct()
-    flips = [_signed(1 << i) for i in range(BITS)]
-    if max_distance == 2:
-        meet = F.transform(F.array(*map(F.lit, [0, *flips])), lambda m: F.struct(F.lit(0).alias("bit"), F.col("fp").bitwiseXOR(m).alias("value")))
-    else:
-        meet = F.transform(F.array(*map(F.lit, flips)), lambda m: F.struct(m.alias("bit"), F.col("fp").bitwiseOR(m).alias("value")))
-    met = candidates.select("fp", F.explode(meet).alias("at")).select("fp", "at.bit", "at.value")
-    return met.selectExpr("fp AS a", "lag(fp) OVER (PARTITION BY bit, value ORDER BY fp) AS b").where("b IS NOT NULL")
+    shared = entries.groupBy("entry").agg(F.count("*").alias("sharing")).where("sharing > 1")
+    candidates = saved(entries.join(shared, "entry"), "fingerprint-candidates")
+    buckets = candidates.where(F.col("sharing") <= MOST_PAIRED).groupBy("entry").agg(F.collect_set("fp").alias("fps"))
+    paired = buckets.select(F.explode(_links_in_bucket(F.col("fps"), max_distance)).alias("link")).select("link.a", "link.b")
+    crowded = candidates.where(F.col("sharing") > MOST_PAIRED).select("fp").distinct()
+    return paired.union(_links_by_flips(crowded, max_distance))
 
 
 def near_duplicates(
