@@ -45,7 +45,7 @@ class ContextTrees:
         self.costs: list[np.ndarray] = []
         self.contexts: list[np.ndarray] = []
         self.escapes: list[np.ndarray] = []
-        for order in range(ORDER + 1):
+        for order in range(ORDER + 1) if languages else ():
             keep = np.uint32((1 << (8 * (order + 1))) - 1)
             of = [self._summed(codes & keep, n) for codes, n in counts]
             known = np.unique(np.concatenate([codes for codes, _ in of]))

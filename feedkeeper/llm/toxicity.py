@@ -54,9 +54,15 @@ def _told_apart(found: list[Counter[str]], labels: np.ndarray, most: int) -> lis
 
 
 def _fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 0.03) -> np.ndarray:
-    """Ridge-penalised logistic regression by Newton's method; the last weight is the constant."""
+    """Ridge-penalised logistic regression by Newton's method; the last weight is the constant.
+
+    Without a positive example, the model never predicts one.
+    """
     x = np.column_stack([x, np.ones(len(x))])
     w, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
+    if not y.any():
+        w[-1] = -10
+        return w
     ridge[-1] = 1e-3
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -100,10 +106,10 @@ class ClassifierChain:
         Each category has features of its own, and its model sees those and the earlier probabilities.
         """
         found = [word_features(text) for text in texts]
-        chosen = [_told_apart(found, y, features) if 0 < y.mean() < 1 else [] for y in labels.T]
+        chosen = [_told_apart(found, y, features) if 0 < y.sum() < len(y) else [] for y in labels.T]
         self.met.clear()
         self.names = {name: i for i, name in enumerate(dict.fromkeys(name for names in chosen for name in names))}
-        rows = np.array([self._row(text) for text in texts]).reshape(len(texts), -1)
+        rows = np.array([self._row(text) for text in texts]).reshape(len(texts), len(self.names) + 1)
         earlier = np.zeros((len(texts), 0))
         fold = np.arange(len(texts)) % FOLDS
         for y, names in zip(labels.T, chosen):
@@ -128,7 +134,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: i
     """Fit the chain on up to ``rows`` documents, none held out; ``labels`` has a 0/1 column per category."""
     sample = labelled_sample(docs, labels, categories, rows)
     texts = [bytes(text).decode("utf-8", "replace") for text in sample["text"]]
-    return ClassifierChain(list(categories)).fit(texts, sample[list(categories)].to_numpy(float).reshape(len(sample), -1))
+    return ClassifierChain(list(categories)).fit(texts, sample[list(categories)].to_numpy(float).reshape(len(sample), len(categories)))
 
 
 def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
