@@ -25,8 +25,6 @@ BITS = 64
 SEED = 42
 #: Fingerprints that the index layout is fitted on; every fingerprint is indexed and probed.
 LAYOUT_SAMPLE = 20_000
-#: What one candidate pair costs beside one index entry, when layouts are compared.
-PAIR_COST = 1.0
 #: Fingerprints with one index entry in common that are compared in pairs.
 MOST_PAIRED = 64
 _CHUNK = 1 << 16
@@ -62,10 +60,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id"
     return texts.mapInArrow(run, "doc_id long, fp long")
 
 
-def _pairs(values: np.ndarray) -> float:
-    """How many pairs of equal values there are."""
+def _verifying(values: np.ndarray, scale: float) -> float:
+    """Estimated work of verifying fingerprints that share a value, if there are ``scale`` times as many."""
     counts = np.unique(values, return_counts=True)[1].astype(float)
-    return float((counts * (counts - 1) / 2).sum())
+    crowded = counts * scale > MOST_PAIRED
+    return float(np.where(crowded, (BITS + 1) * counts * scale, counts * (counts - 1) / 2 * scale**2).sum())
 
 
 def _grouped_bits(bits: np.ndarray, parts: int) -> list[list[int]]:
@@ -96,15 +95,15 @@ def plan_parts(sample: np.ndarray, total: int, max_distance: int) -> list[tuple[
     choice finds every pair within ``max_distance``; the sample only decides how much work that takes.
     """
     bits = ((sample[:, None] >> np.arange(BITS, dtype=np.uint64)) & np.uint64(1)).astype(float)
-    scale = (total / max(1, len(sample))) ** 2 * PAIR_COST
+    scale = total / max(1, len(sample))
     best: tuple[float, list[tuple[list[int], int]]] = (float("inf"), [])
     for parts in range(max(1, max_distance), max_distance + 3):
         groups = _grouped_bits(bits, parts)
         reach: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}  # thresholds so far, by their sum
         for group in groups:
-            same = _pairs(sample & np.uint64(_mask(group)))
-            close = same + sum(_pairs(sample & np.uint64(_mask(group) & ~(1 << i))) - same for i in group)
-            costs = {-1: 0.0, 0: total + scale * same, 1: total * len(group) + scale * close}
+            same = _verifying(sample & np.uint64(_mask(group)), scale)
+            close = sum(_verifying(sample & np.uint64(_mask(group) & ~(1 << i)), scale) for i in group)
+            costs = {-1: 0.0, 0: total + same, 1: total * len(group) + close}
             step: dict[int, tuple[float, list[int]]] = {}
             for so_far, (cost, chosen) in reach.items():
                 for threshold, more in costs.items():
