@@ -8,7 +8,7 @@ predictions), so that a later model learns to trust them as much as they deserve
 from __future__ import annotations
 
 import re
-from collections import Counter
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -20,37 +20,55 @@ from pyspark.sql import functions as F
 from feedkeeper.llm.samples import labelled_sample
 
 #: Labelled documents that the chain is fitted on, at most; all texts are scored whole.
-TRAINING_ROWS = 8000
-FEATURES = 600
+TRAINING_ROWS = 6000
+FEATURES = 400
 FOLDS = 5
+BUCKETS = 1 << 22
 #: Log-likelihood that a feature must add; by chance about one in a hundred thousand does.
 LEAST_GAIN = 10
-WORDS_REMEMBERED = 500_000
+WORDS_REMEMBERED = 200_000
 #: Lengths of the word beginnings that are features beside whole words, for inflected and compound forms.
 BEGINNINGS = (3, 4, 5, 6)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def word_features(text: str) -> Counter[str]:
-    """For each word and word beginning, how many distinct words of the text have it."""
-    return Counter(name for word in set(_WORD.findall(text.lower())) for name in _names(word))
+def _features(word: str) -> list[str]:
+    """A word and its beginnings."""
+    return [word, *(word[:n] + "-" for n in BEGINNINGS if len(word) > n)]
 
 
-def _names(word: str) -> list[str]:
-    return [word, *(word[:n] + "-" for n in BEGINNINGS if len(word) > n)]
+def _bucket(feature: str) -> int:
+    """A feature as a number below ``BUCKETS``, for counting; those of rare features may coincide."""
+    return zlib.crc32(feature.encode()) % BUCKETS
+
 
+def _words(text: str) -> set[str]:
+    return set(_WORD.findall(text.lower()))
 
-def _told_apart(found: list[Counter[str]], labels: np.ndarray, most: int) -> list[str]:
-    """The features whose presence goes with one of the labels most strongly, by the signed-root likelihood ratio."""
-    positive = Counter(x for f, y in zip(found, labels) if y for x in f)
-    everywhere = Counter(x for f in found for x in f)
-    names = [x for x, n in everywhere.items() if n >= 3]
-    if not names:
-        return []
-    a, n, share = np.array([positive[x] for x in names], float), np.array([everywhere[x] for x in names], float), labels.mean()
-    gain = a * np.log(np.maximum(a, 1e-9) / (n * share)) + (n - a) * np.log(np.maximum(n - a, 1e-9) / (n * (1 - share)))
-    order = sorted(range(len(names)), key=lambda i: (-gain[i], names[i]))
-    return [names[i] for i in order[:most] if gain[i] > LEAST_GAIN]
+
+def _told_apart(texts: list[str], labels: np.ndarray, most: int) -> list[list[int]]:
+    """For each column of labels, the features whose presence goes with one of the labels most strongly.
+
+    Counting in fixed arrays keeps the memory independent of how many different words there are.
+    """
+    everywhere = np.zeros(BUCKETS, np.int32)
+    positive = np.zeros((labels.shape[1], BUCKETS), np.int32)
+    for text, marks in zip(texts, labels):
+        found = np.array(list({_bucket(x) for word in _words(text) for x in _features(word)}), np.int64)
+        everywhere[found] += 1
+        for k in np.flatnonzero(marks):
+            positive[k, found] += 1
+    often = np.flatnonzero(everywhere >= 3)
+    chosen = []
+    for k, share in enumerate(labels.mean(0) if len(labels) else ()):
+        if not 0 < share < 1:
+            chosen.append([])
+            continue
+        a, n = positive[k, often].astype(float), everywhere[often].astype(float)
+        gain = a * np.log(np.maximum(a, 1e-9) / (n * share)) + (n - a) * np.log(np.maximum(n - a, 1e-9) / (n * (1 - share)))
+        order = np.argsort(-gain, kind="stable")[:most]
+        chosen.append(often[order[gain[order] > LEAST_GAIN]].tolist())
+    return chosen or [[] for _ in range(labels.shape[1])]
 
 
 def _fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 0.03) -> np.ndarray:
@@ -82,7 +100,8 @@ class ClassifierChain:
     """Linear models of several categories in order, each fed with the probabilities of those before it."""
 
     categories: Sequence[str]
-    names: dict[str, int] = field(default_factory=dict)
+    width: int = 0
+    places: dict[str, int] = field(default_factory=dict)
     weights: list[np.ndarray] = field(default_factory=list)
     columns: list[np.ndarray] = field(default_factory=list)
     met: dict[str, list[int]] = field(default_factory=dict)
@@ -91,29 +110,30 @@ class ClassifierChain:
         """The text's features, the last being its length; words met before are looked up in a bounded memory."""
         if len(self.met) > WORDS_REMEMBERED:
             self.met.clear()
-        places: list[int] = []
-        words = set(_WORD.findall(text.lower()))
+        found: list[int] = []
+        words = _words(text)
         for word in words:
             known = self.met.get(word)
             if known is None:
-                known = self.met[word] = [self.names[name] for name in _names(word) if name in self.names]
-            places += known
-        return np.append(np.sqrt(np.bincount(np.array(places, np.int64), minlength=len(self.names))), np.log1p(len(words)))
+                known = self.met[word] = [self.places[x] for x in _features(word) if x in self.places]
+            found += known
+        return np.append(np.sqrt(np.bincount(np.array(found, np.int64), minlength=self.width)), np.log1p(len(words))).astype(np.float32)
 
     def fit(self, texts: list[str], labels: np.ndarray, features: int = FEATURES) -> ClassifierChain:
         """``labels`` has a column of 0 and 1 for each category, rows in an order that does not depend on them.
 
         Each category has features of its own, and its model sees those and the earlier probabilities.
         """
-        found = [word_features(text) for text in texts]
-        chosen = [_told_apart(found, y, features) if 0 < y.sum() < len(y) else [] for y in labels.T]
+        chosen = _told_apart(texts, labels, features)
         self.met.clear()
-        self.names = {name: i for i, name in enumerate(dict.fromkeys(name for names in chosen for name in names))}
-        rows = np.array([self._row(text) for text in texts]).reshape(len(texts), len(self.names) + 1)
+        column = {bucket: i for i, bucket in enumerate(dict.fromkeys(x for found in chosen for x in found))}
+        self.width = len(column)
+        self.places = {x: column[_bucket(x)] for text in texts for word in _words(text) for x in _features(word) if _bucket(x) in column}
+        rows = np.array([self._row(text) for text in texts], np.float32).reshape(len(texts), self.width + 1)
         earlier = np.zeros((len(texts), 0))
         fold = np.arange(len(texts)) % FOLDS
-        for y, names in zip(labels.T, chosen):
-            self.columns.append(np.array([*(self.names[name] for name in names), len(self.names)]))
+        for y, found in zip(labels.T, chosen):
+            self.columns.append(np.array([*(column[x] for x in found), self.width]))
             x = np.column_stack([rows[:, self.columns[-1]], earlier])
             self.weights.append(_fit_linear(x, y))
             unseen = np.zeros(len(texts))
