@@ -65,15 +65,15 @@ def type_ddl(t) -> str:
 def parse_object(text: Column) -> Column:
     """The text parsed as a VARIANT when it is one JSON object, else null.
 
-    Valid JSON whose first character is ``{`` is an object, so the check
-    needs no walk over the parsed document.  ``try_parse_json`` stops after
-    the first complete value, so text with trailing content is refused by
-    requiring the closing brace to be last.
+    ``try_parse_json`` stops after the first complete value and ignores what
+    follows.  Inside brackets and as a member, anything that follows is an
+    error, and no text can close both early.  A document that repeats a
+    member name is refused, as its value would be ambiguous.
     """
-    v = F.try_parse_json(text)
-    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
-    is_object = F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
-    return F.when(is_object & v.isNotNull(), v)
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    is_object = F.startswith(F.btrim(text, F.lit(_JSON_SPACE)), F.lit("{"))
+    return F.when(is_object & alone, get_member(member, "v", "variant"))
 
 
 def member_type(obj: Column, name: str) -> Column:
@@ -93,8 +93,8 @@ def integer_member(obj: Column, name: str) -> Column:
 
 def string_list_member(obj: Column, name: str) -> Column:
     """The member as ``array<string>`` when it is a list of strings (or empty), else null."""
-    t = member_type(obj, name)
-    return F.when(t.isin("ARRAY<STRING>", "ARRAY<VOID>"), get_member(obj, name, "array<string>"))
+    t, found = member_type(obj, name), get_member(obj, name, "array<string>")
+    return F.when(t.isin("ARRAY<STRING>", "ARRAY<VOID>") & ~F.exists(found, lambda x: x.isNull()), found)
 
 
 def key_reason(obj: Column, key: str) -> Column:

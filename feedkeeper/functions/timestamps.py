@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 # Shapes of the timeStamp text the feed is known to carry, by name.  The
 # profile checks them in this order and gives the first that applies.
-ISO_Z = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-ISO_FRACTION = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}Z$"
-ISO_OFFSET = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$"
-SPACE_NO_ZONE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-EPOCH_MILLIS = r"^[0-9]{13}$"
+ISO_Z = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+ISO_FRACTION = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}Z\z"
+ISO_OFFSET = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}\z"
+SPACE_NO_ZONE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+EPOCH_MILLIS = r"^[0-9]{13}\z"
 
 # Any accepted spelling of an instant, after trimming spaces.
-_ISO_ANY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$"
-_ISO_Z_OR_FRACTION = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$"
+_ISO_ANY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+_ISO_Z_OR_FRACTION = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
 
 
 
@@ -84,7 +84,7 @@ def normalize_instant(text: Column) -> Column:
     milliseconds.  Anything else, invalid dates included, gives null.
     """
     t = F.trim(text)
-    zone = F.regexp_extract(t, r"(Z|[+-][0-9]{2}:[0-9]{2})$", 1)
+    zone = F.regexp_extract(t, r"(Z|[+-][0-9]{2}:[0-9]{2})\z", 1)
     iso = _wall_clock(t)
     offset = _offset_minutes(zone)
     iso_utc = F.when(zone == "Z", iso).otherwise(

@@ -146,6 +146,7 @@ def json_to_table(
     keep: Sequence[str] = (),
     schema: T.StructType | None = None,
     order: Sequence[str] = (),
+    distinct_names: bool = False,
 ) -> DataFrame:
     """Parse a JSON column into one column per top-level member.
 
@@ -154,14 +155,25 @@ def json_to_table(
     Values are taken with the inferred type (JSON null and absent members
     give null).  Member names are kept exactly, so the result may hold names
     that differ only in case (``ID`` and ``id``); Spark resolves names
-    case-insensitively, so select such columns by position downstream.
+    case-insensitively, so select such columns by position downstream, or set
+    ``distinct_names``: then a name that differs from an earlier column's only
+    in case gets a number (``timestamp_2``), and the result can be written.
     """
     if schema is None:
         schema = infer_schema(df, text)
     rank = {name: i for i, name in enumerate(order)}
     fields = sorted(schema.fields, key=lambda f: rank.get(f.name, len(rank)))
     parsed = df.select(*keep, parse_object(F.col(text)).alias("__obj"))
-    cols = [get_member(F.col("__obj"), f.name, type_ddl(f.dataType)).alias(f.name) for f in fields]
+    names = [f.name for f in fields]
+    if distinct_names:
+        taken = {name.lower() for name in keep}
+        for i, name in enumerate(names):
+            n = 1
+            while names[i].lower() in taken:
+                n += 1
+                names[i] = f"{name}_{n}"
+            taken.add(names[i].lower())
+    cols = [get_member(F.col("__obj"), f.name, type_ddl(f.dataType)).alias(name) for f, name in zip(fields, names)]
     return parsed.select(*keep, *cols)
 
 

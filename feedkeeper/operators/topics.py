@@ -1,7 +1,7 @@
 """Topics: standing queries over a document feed, each with its own position.
 
 The topic settings table is configuration (a handful of rows), so it is read
-to the driver once - behind a size check - and each topic becomes a column
+to the driver once and each topic becomes a column
 predicate.  All topics are then answered in a single scan of the feed:
 one conditional aggregate per topic, or an array of matching topic ids that
 is exploded, instead of one scan per topic.
@@ -21,11 +21,6 @@ from feedkeeper.operators.latest import distinct_versions
 from feedkeeper.operators.ranking import global_row_number
 from feedkeeper.sources import schemas
 
-# Topic settings are configuration: every topic becomes one predicate evaluated per document,
-# so more rows than this is a misuse.
-MAX_TOPICS = 1_000
-
-
 @dataclass(frozen=True)
 class Topic:
     topic_id: str
@@ -42,10 +37,8 @@ class Topic:
 
 
 def load_topics(topics: DataFrame) -> list[Topic]:
-    """The topic settings as a list, refusing a table too large to be configuration."""
-    rows = topics.select("topic_id", "q", "fl", "rows", "interval_ms").limit(MAX_TOPICS + 1).collect()
-    if len(rows) > MAX_TOPICS:
-        raise ValueError(f"more than {MAX_TOPICS} topics: the settings table is not configuration")
+    """The topic settings as a list: configuration that people write, a row per topic."""
+    rows = topics.select("topic_id", "q", "fl", "rows", "interval_ms").collect()
     return [Topic(r["topic_id"], r["q"], r["fl"], r["rows"], r["interval_ms"]) for r in rows]
 
 
@@ -153,7 +146,7 @@ def approx_keys(feed: DataFrame, topics: Sequence[Topic], key: str = schemas.DEF
     hits = F.array(*[F.when(t.predicate(cols), F.lit(t.topic_id)) for t in topics])
     tagged = feed.select(F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("topic_id"), key)
     sketched = tagged.groupBy("topic_id").agg(F.approx_count_distinct(key, rsd).alias("approx_keys"))
-    # One row per configured topic: bounded by MAX_TOPICS.
+    # One row per configured topic: configuration, not data.
     configured = feed.sparkSession.createDataFrame([(t.topic_id,) for t in topics], "topic_id string")
     return configured.join(F.broadcast(sketched), "topic_id", "left").select(
         "topic_id", F.coalesce(F.col("approx_keys"), F.lit(0)).cast("double").alias("approx_keys")

@@ -76,7 +76,7 @@ FROM (SELECT DISTINCT id, version, CAST(payload AS JSON) AS payload FROM raw_doc
 def raw_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """One schema inferred over all raw documents (a distributed aggregate), and every document parsed into it."""
     raw = read_table(spark, data_dir, "raw_docs")
-    return documents.json_to_table(raw, "payload", keep=("id", "version"))
+    return documents.json_to_table(raw, "payload", keep=("id", "version"), distinct_names=True)
 
 
 def per_document_table(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

@@ -18,7 +18,7 @@ from feedkeeper.plans.raw import CLASSIFIED_SQL
 from feedkeeper.plans.sql import DOC_PAYLOAD, duck_match
 from feedkeeper.sources import schemas
 from feedkeeper.sources.batches import read_batches
-from feedkeeper.sources.tables import feed_file_glob, read_table
+from feedkeeper.sources.tables import read_table, stream_path
 from feedkeeper.streaming import ingest, positions
 from feedkeeper.streaming.topic import (
     Trigger,
@@ -29,14 +29,16 @@ from feedkeeper.streaming.topic import (
     run_topic,
     subscribe,
 )
-from feedkeeper.workspace import new_run_dir
+from feedkeeper.workspace import new_run_dir, safe_name
 
 FEED = "doc_feed"
 ERRORS = "file:*/error.log"
+#: Feed files that one run of an ingest job takes in, in bytes; a larger backlog takes several runs.
+INTAKE_BYTES = 4 << 30
 
 
 def _feed_stream(spark, data_dir, **kw) -> DataFrame:
-    return subscribe(spark, data_dir, file_glob=feed_file_glob(FEED), **kw)
+    return subscribe(spark, stream_path(data_dir, FEED), **kw)
 
 
 def _schema_of(fields) -> T.StructType:
@@ -60,7 +62,7 @@ def topic_checkpoint(spark: SparkSession, data_dir: str, topic_id: str = "errors
     """Follow a topic with its own saved position; restarting (here ``restarts`` times) delivers nothing twice."""
     run = new_run_dir(spark, "topic_checkpoint")
     for _ in range(1 + restarts):
-        run_topic(spark, data_dir, f"{run}/sink", f"{run}/checkpoints", topic_id, q, ("id",), feed_file_glob(FEED))
+        run_topic(spark, stream_path(data_dir, FEED), f"{run}/sink", f"{run}/checkpoints", topic_id, q, ("id",))
     return read_sink(spark, f"{run}/sink", _schema_of(("id", "version")))
 
 
@@ -84,8 +86,8 @@ def topic_restart(spark: SparkSession, data_dir: str, topic_id: str = "errors")
     start = topics.load_positions(read_table(spark, data_dir, "topic_checkpoints"), [topic_id])[topic_id]
     run = new_run_dir(spark, "topic_restart")
     query = positions.resume(
-        spark, data_dir, topic_id, topic.q, start, f"{run}/sink", f"{run}/saves",
-        checkpoint_location(f"{run}/checkpoints", topic_id), file_glob=feed_file_glob(FEED),
+        spark, stream_path(data_dir, FEED), topic_id, topic.q, start, f"{run}/sink", f"{run}/saves",
+        checkpoint_location(f"{run}/checkpoints", topic_id),
     )
     finish(query)
     return read_batches(spark, f"{run}/sink", schemas.DOCS)
@@ -100,11 +102,11 @@ FROM doc_feed d, topics t WHERE t.topic_id = 'errors' AND {duck_match('t.q', 'd'
 """
 
 
-def topic_console(spark: SparkSession, data_dir: str, interval_ms: int = 1000) -> DataFrame:
-    """The match-all topic with every field: each run's documents printed as JSON and as a table."""
+def topic_console(spark: SparkSession, data_dir: str, interval_ms: int = 1000, show_rows: int = 20) -> DataFrame:
+    """The match-all topic with every field: ``show_rows`` of each run's documents printed, all of them returned."""
     run = new_run_dir(spark, "topic_console")
     query = ingest.console(
-        spark, data_dir, f"{run}/sink", f"{run}/checkpoint", trigger=Trigger(interval_ms), file_glob=feed_file_glob(FEED)
+        spark, stream_path(data_dir, FEED), f"{run}/sink", f"{run}/checkpoint", trigger=Trigger(interval_ms), show_rows=show_rows
     )
     finish(query)
     schema = T.StructType([schemas.DOCS["id"], schemas.DOCS["version"], T.StructField("payload", T.StringType())])
@@ -114,26 +116,28 @@ def topic_console(spark: SparkSession, data_dir: str, interval_ms: int = 1000) -
 TOPIC_CONSOLE_SQL = f"SELECT id, version, {DOC_PAYLOAD} AS payload FROM doc_feed"
 
 
-def _ingest_one(spark, data_dir, topic: topics.Topic, root: str, available_now: bool) -> tuple:
+def _ingest_one(spark, data_dir, topic: topics.Topic, root: str, available_now: bool, after: int | None = None) -> tuple:
     fields = topic.fields(schemas.DOC_FIELDS)
     sink = ingest.sink_under(root)
     trigger = Trigger() if available_now else Trigger(topic.interval_ms)
     query = ingest.ingest_topic(
-        spark, data_dir, sink, topic.q, fields, trigger=trigger, file_glob=feed_file_glob(FEED)
+        spark, stream_path(data_dir, FEED), sink, topic.q, fields, trigger=trigger, max_bytes_per_trigger=INTAKE_BYTES, after=after
     )
     return sink, query
 
 
-def ingest_topic(spark: SparkSession, data_dir: str, topic_id: str = "errors", available_now: bool = False) -> DataFrame:
+def ingest_topic(spark: SparkSession, data_dir: str, topic_id: str = "errors", available_now: bool = False, after: int | None = None) -> DataFrame:
     """The main job: follow one topic into a tracker of the newest document per timeStamp key.
 
+    ``after`` starts behind a version; each run takes in whole files of about ``INTAKE_BYTES`` together.
+
     The topic's field list is checked first (it must carry the key), then the
     stream polls at the topic's interval until the available feed is used up.
     """
     topic = topics.find_topic(read_table(spark, data_dir, "topics"), topic_id)
     require_key(topic.fields(schemas.DOC_FIELDS), schemas.DEFAULT_KEY, topic.fl)
-    root = f"{new_run_dir(spark, 'ingest_topic')}/{topic_id}"
-    sink, query = _ingest_one(spark, data_dir, topic, root, available_now)
+    root = f"{new_run_dir(spark, 'ingest_topic')}/{safe_name(topic_id)}"
+    sink, query = _ingest_one(spark, data_dir, topic, root, available_now, after)
     finish(query)
     return sink.read_tracker(spark)
 
@@ -166,12 +170,16 @@ def ingest_all_topics(spark: SparkSession, data_dir: str, available_now: bool =
         print(f"refused topic {topic_id!r}: {reason}")
     run = new_run_dir(spark, "ingest_all_topics")
     started = []
-    for t in configured:
-        if t.topic_id not in refused:
-            sink, query = _ingest_one(spark, data_dir, t, f"{run}/{t.topic_id}", available_now)
-            started.append((t.topic_id, sink, query))
-    for _, _, query in started:
-        finish(query)
+    try:
+        for t in configured:
+            if t.topic_id not in refused:
+                sink, query = _ingest_one(spark, data_dir, t, f"{run}/{safe_name(t.topic_id)}", available_now)
+                started.append((t.topic_id, sink, query))
+        for _, _, query in started:
+            finish(query)
+    finally:
+        for _, _, query in started:  # none goes on alone if another fails
+            query.stop()
     empty = spark.createDataFrame([], T.StructType([T.StructField("topic_id", T.StringType())] + schemas.TRACKER.fields))
     result = empty
     for topic_id, sink, _ in started:
@@ -183,7 +191,7 @@ def ingest_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job on schemaless documents: classify, set aside with a reason, upsert the rest."""
     run = new_run_dir(spark, "ingest_raw_topic")
     sink = ingest.sink_under(run)
-    finish(ingest.ingest_raw(spark, data_dir, sink, file_glob=feed_file_glob("raw_docs")))
+    finish(ingest.ingest_raw(spark, stream_path(data_dir, "raw_docs"), sink, max_bytes_per_trigger=INTAKE_BYTES))
     return sink.read_tracker(spark)
 
 
@@ -197,7 +205,7 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rejected raw documents per reason, counted over what the stream set aside."""
     run = new_run_dir(spark, "reject_summary")
     sink = ingest.sink_under(run)
-    finish(ingest.ingest_raw(spark, data_dir, sink, file_glob=feed_file_glob("raw_docs")))
+    finish(ingest.ingest_raw(spark, stream_path(data_dir, "raw_docs"), sink, max_bytes_per_trigger=INTAKE_BYTES))
     return sink.read_rejects(spark).groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -210,7 +218,7 @@ def collection_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "collection_mirror")
     mirror = f"{run}/mirror"
     ingest.seed_mirror(read_table(spark, data_dir, "log_docs"), mirror)
-    finish(ingest.mirror_feed(spark, data_dir, mirror, f"{run}/checkpoint", file_glob=feed_file_glob(FEED)))
+    finish(ingest.mirror_feed(spark, stream_path(data_dir, FEED), mirror, f"{run}/checkpoint", max_bytes_per_trigger=INTAKE_BYTES))
     return ingest.read_mirror(spark, mirror)
 
 

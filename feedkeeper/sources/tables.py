@@ -20,6 +20,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def feed_file_glob(name: str) -> str:
-    """File-name filter that picks one table's files out of a landing folder."""
-    return f"{name}.parquet"
+def stream_path(folder: str, name: str) -> str:
+    """``<folder>/<name>.parquet`` for a stream, whether the table is one file or a folder of part files.
+
+    A file stream takes a single file only through a pattern; this one matches exactly that name.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"

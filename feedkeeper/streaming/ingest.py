@@ -1,7 +1,7 @@
 """The ingest jobs: follow a topic and keep a tracker of the newest document per key.
 
 Each micro-batch is written by ``foreachBatch`` as one batch folder of the
-tracker and one of the rejects table, labelled by the epoch.  A replayed
+tracker and one of the rejects table, labelled by the stream and the epoch.  A replayed
 epoch rewrites its own folders, so recovery neither loses nor doubles rows,
 and the stream's commit (its saved position) happens only after both writes.
 The batch is persisted because it feeds two outputs.
@@ -22,9 +22,9 @@ from feedkeeper.functions.fields import require_key
 from feedkeeper.functions.payloads import to_payload
 from feedkeeper.operators import documents, tracker
 from feedkeeper.sources import schemas
-from feedkeeper.sources.batches import batch_label, create_table, read_batches, write_batch
+from feedkeeper.sources.batches import create_table, read_batches, write_batch
 from feedkeeper.operators.latest import latest_per_key
-from feedkeeper.streaming.topic import AVAILABLE_NOW, Trigger, read_feed, select_topic
+from feedkeeper.streaming.topic import AVAILABLE_NOW, Trigger, read_feed, stream_batch_label, topic_documents
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ class _DocBatchWriter:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            label = batch_label(epoch)
+            label = stream_batch_label(batch, epoch)
             write_batch(tracker.missing_key_rows(batch, self.fields, self.key), self.sink.rejects, label)
             tracker.append(tracker.tracker_rows(batch, self.fields, self.key), self.sink.tracker, label)
         finally:
@@ -77,7 +77,7 @@ class _RawBatchWriter:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         classified = documents.classify(batch, self.key).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            label = batch_label(epoch)
+            label = stream_batch_label(batch, epoch)
             write_batch(documents.rejects(classified).distinct(), self.sink.rejects, label)
             tracker.append(documents.accepted_tracker_rows(classified), self.sink.tracker, label)
         finally:
@@ -94,16 +94,19 @@ def ingest_topic(
     trigger: Trigger = AVAILABLE_NOW,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
+    after: int | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Start following topic ``q`` over the feed at ``source`` into the tracker ``sink``.
 
     A field list without the key is refused before the stream starts.
-    Returns the running query; ``finish`` waits for it.
+    ``after`` starts the topic behind a version. Returns the running query;
+    ``finish`` waits for it.
     """
     require_key(fields, key)
     sink.create(spark)
-    stream = select_topic(read_feed(spark, source, schemas.DOCS, file_glob, max_files_per_trigger), q)
+    stream = topic_documents(read_feed(spark, source, schemas.DOCS, file_glob, max_files_per_trigger, max_bytes_per_trigger), q, after)
     writer = stream.writeStream.foreachBatch(_DocBatchWriter(sink, fields, key)).option(
         "checkpointLocation", sink.checkpoint
     )
@@ -120,10 +123,11 @@ def ingest_raw(
     trigger: Trigger = AVAILABLE_NOW,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start ingesting schemaless JSON documents ``(id, version, payload)`` into ``sink``."""
     sink.create(spark)
-    stream = read_feed(spark, source, schemas.RAW_DOCS, file_glob, max_files_per_trigger)
+    stream = read_feed(spark, source, schemas.RAW_DOCS, file_glob, max_files_per_trigger, max_bytes_per_trigger)
     writer = stream.writeStream.foreachBatch(_RawBatchWriter(sink, key)).option("checkpointLocation", sink.checkpoint)
     return trigger.apply(writer).start()
 
@@ -139,7 +143,7 @@ class _MirrorBatchWriter:
         self.mirror = mirror
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        write_batch(_applied(newest_per_id(batch), epoch), self.mirror, batch_label(epoch))
+        write_batch(_applied(newest_per_id(batch), epoch), self.mirror, stream_batch_label(batch, epoch))
 
 
 def _applied(df: DataFrame, batch: int) -> DataFrame:
@@ -164,9 +168,10 @@ def mirror_feed(
     trigger: Trigger = AVAILABLE_NOW,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start applying the feed to the mirror, upserting by document id."""
-    stream = read_feed(spark, source, schemas.DOCS, file_glob, max_files_per_trigger)
+    stream = read_feed(spark, source, schemas.DOCS, file_glob, max_files_per_trigger, max_bytes_per_trigger)
     writer = stream.writeStream.foreachBatch(_MirrorBatchWriter(mirror)).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
 
@@ -198,7 +203,7 @@ class _ConsoleBatchWriter:
             delivered.select("payload").show(self.show_rows, truncate=120)
             print(f"-- run {epoch}: as a table")
             delivered.select(F.from_json("payload", schemas.DOCS).alias("doc")).select("doc.*").show(self.show_rows, truncate=60)
-            write_batch(delivered, self.sink, batch_label(epoch))
+            write_batch(delivered, self.sink, stream_batch_label(batch, epoch))
         finally:
             delivered.unpersist()
 
@@ -232,7 +237,7 @@ class _JdbcBatchWriter:
 
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(tracker.missing_key_rows(batch, self.fields, self.key), self.rejects, batch_label(epoch))
+            write_batch(tracker.missing_key_rows(batch, self.fields, self.key), self.rejects, stream_batch_label(batch, epoch))
             upsert_jdbc(tracker.tracker_rows(batch, self.fields, self.key), **self.jdbc)
         finally:
             batch.unpersist()
@@ -252,12 +257,15 @@ def ingest_topic_jdbc(
     key: str = schemas.DEFAULT_KEY,
     trigger: Trigger = AVAILABLE_NOW,
     file_glob: str | None = None,
+    column_types: str | None = None,
 ) -> StreamingQuery:
-    """Follow topic ``q`` into a tracker table in a SQL database (see ``sources.jdbc``)."""
+    """Follow topic ``q`` into a tracker table in a SQL database (see ``sources.jdbc``, also for ``column_types``)."""
     require_key(fields, key)
     create_table(spark, rejects, schemas.REJECTS)
     jdbc = {"url": url, "table": table, "driver": driver, "properties": properties}
-    stream = select_topic(read_feed(spark, source, schemas.DOCS, file_glob), q)
+    if column_types:
+        jdbc["column_types"] = column_types
+    stream = topic_documents(read_feed(spark, source, schemas.DOCS, file_glob), q)
     writer = stream.writeStream.foreachBatch(_JdbcBatchWriter(rejects, fields, key, jdbc)).option(
         "checkpointLocation", checkpoint
     )

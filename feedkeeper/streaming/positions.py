@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedkeeper.sources import schemas
-from feedkeeper.sources.batches import batch_label, read_batches, write_batch
-from feedkeeper.streaming.topic import AVAILABLE_NOW, Trigger, read_feed, select_topic
+from feedkeeper.sources.batches import read_batches, write_batch
+from feedkeeper.streaming.topic import AVAILABLE_NOW, Trigger, read_feed, stream_batch_label, topic_documents
+from feedkeeper.workspace import safe_name
 
 
 def save_time(spark: SparkSession):
@@ -38,19 +39,29 @@ def read_positions(spark: SparkSession, table: str) -> DataFrame:
     return read_batches(spark, table, schemas.TOPIC_CHECKPOINTS)
 
 
+def last_position(spark: SparkSession, table: str, topic_id: str) -> int | None:
+    """The greatest version saved for a topic; null if it has no save."""
+    saved = read_positions(spark, table).where(F.col("topic_id") == F.lit(topic_id))
+    return saved.agg(F.max("checkpoint_version")).first()[0]
+
+
 class _ResumeBatchWriter:
-    def __init__(self, topic_id: str, sink: str, saves: str):
-        self.topic_id, self.sink, self.saves = topic_id, sink, saves
+    """Writes a run's deliveries, then the topic's position, which late documents never set back."""
+
+    def __init__(self, topic_id: str, sink: str, saves: str, start: int | None):
+        self.topic_id, self.sink, self.saves, self.start = topic_id, sink, saves, start
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            label = batch_label(epoch)
+            label = stream_batch_label(batch, epoch)
             write_batch(batch, self.sink, label)
-            newest = batch.agg(F.max("version").alias("checkpoint_version")).where(
-                F.col("checkpoint_version").isNotNull()
-            )
-            save_positions(newest.select(F.lit(self.topic_id).alias("topic_id"), "checkpoint_version"), self.saves, f"{self.topic_id}-{label}")
+            newest = batch.agg(F.max("version")).first()[0]
+            if newest is not None:
+                before = last_position(batch.sparkSession, self.saves, self.topic_id)
+                reached = max(v for v in (newest, before, self.start) if v is not None)
+                saved = batch.sparkSession.createDataFrame([(self.topic_id, reached)], "topic_id string, checkpoint_version bigint")
+                save_positions(saved, self.saves, f"{safe_name(self.topic_id)}-{label}")
         finally:
             batch.unpersist()
 
@@ -67,9 +78,14 @@ def resume(
     trigger: Trigger = AVAILABLE_NOW,
     file_glob: str | None = None,
 ) -> StreamingQuery:
-    """Deliver every matching document after version ``start`` to ``sink``, saving the new position per run."""
-    stream = select_topic(read_feed(spark, source, schemas.DOCS, file_glob), q, after=start)
-    writer = stream.writeStream.foreachBatch(_ResumeBatchWriter(topic_id, sink, saves)).option(
+    """Deliver every matching document after the topic's position to ``sink``, saving the new position per run.
+
+    The position is the greatest one in ``saves``; ``start`` is where a topic without a save begins.
+    """
+    last = last_position(spark, saves, topic_id)
+    start = start if last is None else last
+    stream = topic_documents(read_feed(spark, source, schemas.DOCS, file_glob), q, start)
+    writer = stream.writeStream.foreachBatch(_ResumeBatchWriter(topic_id, sink, saves, start)).option(
         "checkpointLocation", checkpoint
     )
     return trigger.apply(writer).start()

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedkeeper.functions.query import topic_predicate
 from feedkeeper.sources import schemas
+from feedkeeper.sources.batches import batch_label
 from feedkeeper.workspace import safe_name
 
 
@@ -89,6 +90,20 @@ def select_topic(
     return df
 
 
+def topic_documents(df: DataFrame, q: str | None, after: int | None = None) -> DataFrame:
+    """The documents of a configured topic after version ``after``; a topic without a query has none."""
+    return select_topic(df, F.lit(False) if q is None else q, after=after)
+
+
+def stream_batch_label(batch: DataFrame, epoch: int) -> str:
+    """A label for a micro-batch inside ``foreachBatch``, the same whenever the epoch is replayed.
+
+    Epochs start again with every new checkpoint, so the stream's id, which the checkpoint holds, is part of it.
+    """
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream}-{batch_label(epoch)}"
+
+
 def subscribe(
     spark: SparkSession,
     source: str,
@@ -160,7 +175,7 @@ def run_topic(
     The topic's position lives in its own checkpoint folder under
     ``checkpoint_root``, so calling this again later resumes after it.
     """
-    stream = subscribe(spark, source, where=q, fields=fields, file_glob=file_glob)
+    stream = subscribe(spark, source, where=F.lit(False) if q is None else q, fields=fields, file_glob=file_glob)
     return finish(deliver(stream, sink, checkpoint_location(checkpoint_root, topic_id)))
 
 

@@ -31,8 +31,11 @@ def state_root(spark: SparkSession) -> str:
 
 
 def safe_name(name: str) -> str:
-    """A path segment for a topic id or job name; other characters become ``_``."""
-    cleaned = re.sub(r"[^A-Za-z0-9._-]", "_", name)
+    """A path segment for a topic id or job name, a different one for every name.
+
+    Characters other than letters, digits, ``.``, ``_`` and ``-`` are written as their code between ``~``.
+    """
+    cleaned = re.sub(r"[^A-Za-z0-9._-]", lambda c: f"~{ord(c[0]):x}~", name)
     if not cleaned or cleaned in {".", ".."}:
         raise ValueError(f"cannot make a path segment of {name!r}")
     return cleaned

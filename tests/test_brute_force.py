@@ -31,12 +31,13 @@ def _objects(path):
 
 def test_raw_schema_inference_has_every_member_of_every_document(spark, folder):
     df = raw.raw_schema_inference(spark, folder)
-    names = set(df.columns[2:])
+    # Members that differ from another only in case have a number after their name.
+    names = sorted(re.sub(r"_\d+$", "", name).lower() for name in df.columns[2:])
     expected = set()
     for _, _, doc in _objects(folder):
         if doc is not None:
             expected |= set(doc)
-    assert names == expected
+    assert names == sorted(name.lower() for name in expected)
     assert df.count() == len(_objects(folder))
 
 
