@@ -117,16 +117,29 @@ def format_wall_clock(ts: Column) -> Column:
     return F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19)
 
 
-def whole_seconds_between(earlier: Column, later: Column) -> Column:
-    """Whole seconds from ``earlier`` to ``later`` (both ``timestamp_ntz``), rounded down."""
+def start_of_hour(ts: Column) -> Column:
+    """The full hour at or before a ``timestamp_ntz``, without the session zone."""
+    return F.concat(F.substring(ts.cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+
+
+def _seconds_between(earlier: Column, later: Column) -> Column:
     iv = later - earlier
-    seconds = (
+    return (
         F.extract(F.lit("DAY"), iv).cast("decimal(20,6)") * 86400
         + F.extract(F.lit("HOUR"), iv) * 3600
         + F.extract(F.lit("MINUTE"), iv) * 60
         + F.extract(F.lit("SECOND"), iv)
     )
-    return F.floor(seconds).cast("bigint")
+
+
+def whole_seconds_between(earlier: Column, later: Column) -> Column:
+    """Whole seconds from ``earlier`` to ``later`` (both ``timestamp_ntz``), rounded down."""
+    return F.floor(_seconds_between(earlier, later)).cast("bigint")
+
+
+def whole_millis_between(earlier: Column, later: Column) -> Column:
+    """Whole milliseconds from ``earlier`` to ``later`` (both ``timestamp_ntz``), rounded down."""
+    return F.floor(_seconds_between(earlier, later) * 1000).cast("bigint")
 
 
 def parse_bound(value) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -147,6 +147,7 @@ def json_to_table(
     schema: T.StructType | None = None,
     order: Sequence[str] = (),
     distinct_names: bool = False,
+    rename: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Parse a JSON column into one column per top-level member.
 
@@ -158,13 +159,14 @@ def json_to_table(
     case-insensitively, so select such columns by position downstream, or set
     ``distinct_names``: then a name that differs from an earlier column's only
     in case gets a number (``timestamp_2``), and the result can be written.
+    ``rename`` gives members other column names.
     """
     if schema is None:
         schema = infer_schema(df, text)
     rank = {name: i for i, name in enumerate(order)}
     fields = sorted(schema.fields, key=lambda f: rank.get(f.name, len(rank)))
     parsed = df.select(*keep, parse_object(F.col(text)).alias("__obj"))
-    names = [f.name for f in fields]
+    names = [(rename or {}).get(f.name, f.name) for f in fields]
     if distinct_names:
         taken = {name.lower() for name in keep}
         for i, name in enumerate(names):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedkeeper.functions.payloads import integer_member, parse_object, string_member
 from feedkeeper.functions.timestamps import parse_bound
+from feedkeeper.operators.latest import latest_per_key
 
 # Flag texts that mean "not done yet"; ' 0', '0 ', 'N' and NULL do not.
 UNFINISHED = ("0", "")
@@ -34,15 +35,40 @@ def pending_condition(null_is_pending: bool = False) -> Column:
     return unfinished(F.col("indexing"), null_is_pending) | unfinished(F.col("persistence"), null_is_pending)
 
 
+def _created_between(created: str, start, end) -> Column:
+    return (F.col(created) > parse_bound(start)) & (F.col(created) < parse_bound(end))
+
+
 def pending(status: DataFrame, start, end, null_is_pending: bool = False, created: str = "Created_DATE") -> DataFrame:
     """Entries created strictly between ``start`` and ``end`` that are not indexed or not persisted.
 
     Both bounds are exclusive, a null creation time never qualifies, and an
     invalid bound raises before the job runs.
     """
-    lo, hi = parse_bound(start), parse_bound(end)
-    ts = F.col(created)
-    return status.where((ts > lo) & (ts < hi) & pending_condition(null_is_pending)).select("ID", "replay")
+    return status.where(_created_between(created, start, end) & pending_condition(null_is_pending)).select("ID", "replay")
+
+
+def pending_sources(status: DataFrame, start, end) -> DataFrame:
+    """``ID``, ``source`` and ``day`` of the pending entries: the log file to send again and when it was created.
+
+    ``source`` is null where the entry's description names none.
+    """
+    source = string_member(parse_object(F.col("replay")), "source")
+    day = F.col("Created_DATE").cast("date").cast("string")
+    return status.where(_created_between("Created_DATE", start, end) & pending_condition()).select(
+        "ID", source.alias("source"), day.alias("day")
+    )
+
+
+def documents_to_resend(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The newest version of each document whose file and event day some row of ``wanted`` (``source``, ``day``) asks for.
+
+    The day is compared with the beginning of the ``timeStamp`` text. A document is returned once, however many
+    entries ask for it.
+    """
+    newest = latest_per_key(docs, "id", ["version"])
+    asked = wanted.select(F.col("source").alias("file"), F.col("day").alias("__day")).dropna().distinct()
+    return newest.withColumn("__day", F.substring("timeStamp", 1, 10)).join(asked, ["file", "__day"], "left_semi").select(*docs.columns)
 
 
 def pending_by_day(status: DataFrame, year: int, month: int, null_is_pending: bool = False) -> DataFrame:

@@ -2,14 +2,14 @@
 
 The topic settings table is configuration (a handful of rows), so it is read
 to the driver once and each topic becomes a column
-predicate.  All topics are then answered in a single scan of the feed:
-one conditional aggregate per topic, or an array of matching topic ids that
-is exploded, instead of one scan per topic.
+predicate.  All topics are then answered in a single scan of the feed: each
+document gets an array of matching topic ids, which is exploded, instead of
+one scan per topic.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +21,7 @@ from feedkeeper.operators.latest import distinct_versions
 from feedkeeper.operators.ranking import global_row_number
 from feedkeeper.sources import schemas
 
+
 @dataclass(frozen=True)
 class Topic:
     topic_id: str
@@ -73,63 +74,41 @@ def after_position(position: int | None) -> Column:
     return F.lit(True) if position is None else F.col("version") > F.lit(position)
 
 
-def _flags(feed: DataFrame, topics: Sequence[Topic], pos: dict[str, int | None] | None = None) -> DataFrame:
-    """Distinct ``(id, version)`` rows with one boolean per topic: does the topic deliver it?
+def deliveries(feed: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """``topic_id, id, version`` for every distinct document version that a topic's condition holds for.
 
-    The predicates are evaluated before deduplicating, so the shuffle carries
-    only ids, versions and booleans (hash-aggregated), never the messages.
-    Rows equal in (id, version) are copies, so their flags agree.
+    The conditions are evaluated before repeats are removed, so the shuffle carries one row per document
+    version with the ids of its topics, never the messages. Rows equal in (id, version) are copies, so their
+    topics agree.
     """
-    cols = feed.columns
-    flags = []
-    for i, t in enumerate(topics):
-        hit = t.predicate(cols)
-        if pos is not None:
-            hit = hit & after_position(pos.get(t.topic_id))
-        flags.append(F.coalesce(hit, F.lit(False)).alias(f"hit_{i}"))
-    return feed.select("id", "version", *flags).distinct()
+    takers = F.array_compact(F.array(*[F.when(hit, F.lit(topic_id)) for topic_id, hit in conditions.items()]).cast("array<string>"))
+    taken = feed.select("id", "version", takers.alias("topic_ids")).where(F.size("topic_ids") > 0).distinct()
+    return taken.select(F.explode("topic_ids").alias("topic_id"), "id", "version")
 
 
 def fanout(feed: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     """``topic_id, id, version`` for every distinct document version each topic matches."""
-    cols = feed.columns
-    hits = F.array(*[F.when(t.predicate(cols), F.lit(t.topic_id)) for t in topics])
-    delivered = feed.select("id", "version", F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("topic_id"))
-    return delivered.select("topic_id", "id", "version").distinct()
+    return deliveries(feed, {t.topic_id: t.predicate(feed.columns) for t in topics})
+
+
+def _waiting(feed: DataFrame, topics: Sequence[Topic], pos: dict[str, int | None]) -> DataFrame:
+    """Per topic with anything new: the greatest version after its position and the number of document versions."""
+    after = {t.topic_id: t.predicate(feed.columns) & after_position(pos.get(t.topic_id)) for t in topics}
+    return deliveries(feed, after).groupBy("topic_id").agg(F.max("version").alias("checkpoint_version"), F.count("*").alias("delivered"))
 
 
 def backlog(feed: DataFrame, topics: Sequence[Topic], pos: dict[str, int | None]) -> DataFrame:
     """Per topic: its saved position and how many distinct matching versions come after it."""
-    flagged = _flags(feed, topics, pos)
-    aggs = [F.count_if(F.col(f"hit_{i}")).alias(f"n_{i}") for i in range(len(topics))]
-    return _unpivot(
-        flagged.agg(*aggs),
-        topics,
-        lambda i, t: F.struct(
-            F.lit(t.topic_id).alias("topic_id"),
-            F.lit(pos.get(t.topic_id)).cast("bigint").alias("position"),
-            F.col(f"n_{i}").cast("bigint").alias("backlog"),
-        ),
+    # One row per configured topic on both sides: configuration, not data.
+    configured = feed.sparkSession.createDataFrame([(t.topic_id, pos.get(t.topic_id)) for t in topics], "topic_id string, position long")
+    return configured.join(F.broadcast(_waiting(feed, topics, pos)), "topic_id", "left").select(
+        "topic_id", "position", F.coalesce("delivered", F.lit(0)).cast("bigint").alias("backlog")
     )
 
 
 def advance(feed: DataFrame, topics: Sequence[Topic], pos: dict[str, int | None]) -> DataFrame:
     """New position per topic after delivering its backlog; topics with nothing new give no row."""
-    flagged = _flags(feed, topics, pos)
-    aggs = []
-    for i in range(len(topics)):
-        hit = F.col(f"hit_{i}")
-        aggs += [F.max(F.when(hit, F.col("version"))).alias(f"v_{i}"), F.count_if(hit).alias(f"n_{i}")]
-    out = _unpivot(
-        flagged.agg(*aggs),
-        topics,
-        lambda i, t: F.struct(
-            F.lit(t.topic_id).alias("topic_id"),
-            F.col(f"v_{i}").alias("checkpoint_version"),
-            F.col(f"n_{i}").cast("bigint").alias("delivered"),
-        ),
-    )
-    return out.where(F.col("delivered") > 0)
+    return _waiting(feed, topics, pos)
 
 
 def approx_keys(feed: DataFrame, topics: Sequence[Topic], key: str = schemas.DEFAULT_KEY, rsd: float = 0.01) -> DataFrame:
@@ -153,26 +132,23 @@ def approx_keys(feed: DataFrame, topics: Sequence[Topic], key: str = schemas.DEF
     )
 
 
-def _unpivot(one_row: DataFrame, topics: Sequence[Topic], make) -> DataFrame:
-    """Turn the one-row, per-topic-column aggregate into one row per topic."""
-    if not topics:
-        return one_row.select(F.explode(F.array()).alias("__t")).select("__t.*")
-    return one_row.select(F.explode(F.array(*[make(i, t) for i, t in enumerate(topics)])).alias("__t")).select("__t.*")
-
-
 def page(feed: DataFrame, after: int | None = None, rows: int = 500) -> DataFrame:
     """The next ``rows`` distinct documents after the cursor ``after``, in (version, id) order.
 
-    The page's keys are found on the two key columns alone (a narrow
-    shuffle and a ``TakeOrderedAndProject``); the full rows are then picked
-    by a semi join against at most ``rows`` broadcast keys.  The next cursor
-    is the greatest version returned.
+    The page's keys come from the smallest ``2 * rows`` rows, which takes no shuffle. Only where those are
+    repeats for the most part are the keys made distinct over the whole feed. The full rows are then picked by a
+    semi join against at most ``rows`` broadcast keys. The next cursor is the greatest version returned.
     """
     if rows < 1:
         raise ValueError("rows must be at least 1")
     fresh = feed.where(after_position(after))
-    keys = fresh.select("version", "id").distinct().orderBy("version", "id").limit(rows)
-    # At most `rows` keys, so the broadcast is bounded by the page size.
+    keys = fresh.select("version", "id")
+    first = keys.orderBy("version", "id").limit(2 * rows).collect()  # bounded by the page size
+    found = list(dict.fromkeys(first))
+    if len(found) >= rows or len(first) < 2 * rows:
+        keys = feed.sparkSession.createDataFrame(found[:rows], keys.schema)
+    else:
+        keys = keys.distinct().orderBy("version", "id").limit(rows)
     chosen = fresh.join(F.broadcast(keys), ["version", "id"], "left_semi").select(*feed.columns)
     return distinct_versions(chosen).orderBy("version", "id")
 

@@ -5,7 +5,9 @@ constant ``metadata``, the document as JSON, and its version.  On files the
 tracker is append-only: each write adds one batch of (already reduced) rows,
 and a read resolves the newest row per key.  Replayed or stale writes
 therefore never change what is read, and no table format with MERGE is
-needed.  ``compact`` rewrites the resolved view to a new location.
+needed.  ``compact`` rewrites the resolved view to a new location;
+``compact_new_batches`` keeps a view beside the batches of a tracker that is
+still being written, and reads start from it.
 """
 
 from __future__ import annotations
@@ -15,14 +17,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedkeeper.functions.payloads import MISSING_KEY, to_payload
 from feedkeeper.functions.timestamps import normalize_instant, parse_bound
 from feedkeeper.operators.latest import latest_per_key
 from feedkeeper.sources import schemas
-from feedkeeper.sources.batches import create_table, read_batches, write_batch
+from feedkeeper.sources.batches import batch_labels, create_table, read_batches, read_labelled, write_batch
 
 TRACKER_COLUMNS = [f.name for f in schemas.TRACKER.fields]
+COVERED = T.StructType([T.StructField("label", T.StringType())])
 # Newest version wins; among equal versions the greater payload text.
 TRACKER_ORDER = ("version", "payload")
 
@@ -72,8 +76,12 @@ def append(rows: DataFrame, path: str, label: str | None = None) -> None:
 
 
 def read_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Every row ever written to the tracker at ``path``, superseded ones included."""
-    return read_batches(spark, path, schemas.TRACKER)
+    """The rows of the tracker at ``path``, superseded ones included: its compacted view, if any, and later batches."""
+    view, covered = _compacted(spark, path)
+    if view is None:
+        return read_batches(spark, path, schemas.TRACKER)
+    later = [label for label in batch_labels(spark, path) if label not in covered]
+    return read_labelled(spark, _views(path), schemas.TRACKER, [view]).union(read_labelled(spark, path, schemas.TRACKER, later))
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
@@ -89,6 +97,45 @@ def compact(spark: SparkSession, source: str, target: str) -> DataFrame:
     return read_rows(spark, target)
 
 
+def _views(path: str) -> str:
+    return f"{path.rstrip('/')}/compacted"
+
+
+def _covers(path: str) -> str:
+    return f"{path.rstrip('/')}/covered"
+
+
+def _compacted(spark: SparkSession, path: str) -> tuple[str | None, set[str]]:
+    """The label of the newest finished view of a tracker, and the labels of the batches in it (one per write)."""
+    views = batch_labels(spark, _covers(path), finished=True)
+    if not views:
+        return None, set()
+    return views[-1], {row["label"] for row in read_labelled(spark, _covers(path), COVERED, views[-1:]).collect()}
+
+
+def compact_new_batches(spark: SparkSession, path: str) -> list[str]:
+    """Fold the batches written since the last compaction into the tracker's compacted view.
+
+    Returns the labels of those batches. The new view combines the last one with them only; earlier batches are
+    not opened again. Which batches a view covers is written after the view, and only then do reads use it, so an
+    interrupted compaction changes nothing. Batches that are still being written, or arrive meanwhile, stay for
+    the next one. Nothing is deleted: covered batches and older views may be removed once no reader uses them.
+    A covered batch may be rewritten only with the same rows, as a stream does when it repeats an epoch.
+    """
+    last, covered = _compacted(spark, path)
+    new = [label for label in batch_labels(spark, path, finished=True) if label not in covered]
+    if not new:
+        return []
+    rows = read_labelled(spark, path, schemas.TRACKER, new)
+    if last is not None:
+        rows = rows.union(read_labelled(spark, _views(path), schemas.TRACKER, [last]))
+    label = f"{int(last.split('-')[0]) + 1 if last else 1:09d}-{uuid.uuid4().hex}"
+    write_batch(resolve(rows), _views(path), label)
+    labels = spark.createDataFrame([(x,) for x in sorted(covered | set(new))], COVERED)
+    write_batch(labels.coalesce(1), _covers(path), label)
+    return new
+
+
 def lookup(tracker: DataFrame, key: str) -> DataFrame:
     """The current entry for one key, compared exactly; the key is a value, never SQL text."""
     return resolve(tracker.where(F.col("ID") == F.lit(key))).select("ID", "payload", "version")

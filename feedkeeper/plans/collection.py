@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedkeeper.functions.fields import parse_field_list
 from feedkeeper.functions.payloads import to_payload
 from feedkeeper.functions.query import topic_predicate
-from feedkeeper.operators import profiles, topics
+from feedkeeper.operators import history, profiles, topics
 from feedkeeper.operators.documents import union_snapshot
 from feedkeeper.operators.latest import latest_per_key
 from feedkeeper.plans.sql import duck_payload
@@ -158,3 +158,23 @@ LATEST_PER_KEY_SQL = """
 SELECT * FROM doc_feed WHERE "timeStamp" IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY "timeStamp" ORDER BY version DESC, id DESC) = 1
 """
+
+
+def document_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known version of each document, what changed in it and which version replaced it."""
+    return history.document_history(union_snapshot(read_table(spark, data_dir, "log_docs"), read_table(spark, data_dir, "doc_feed")))
+
+
+DOCUMENT_HISTORY_SQL = """
+WITH v AS (SELECT id, version, file, message, "timeStamp" FROM (SELECT * FROM log_docs UNION ALL SELECT * FROM doc_feed)
+           QUALIFY row_number() OVER (PARTITION BY id, version
+             ORDER BY file DESC NULLS LAST, message DESC NULLS LAST, "timeStamp" DESC NULLS LAST) = 1),
+n AS (SELECT *, lead(version) OVER w AS next_version, lag(version) OVER w AS earlier,
+        lag(file) OVER w AS f, lag(message) OVER w AS m, lag("timeStamp") OVER w AS t
+      FROM v WINDOW w AS (PARTITION BY id ORDER BY version))
+SELECT id, version, file, message, "timeStamp", next_version,
+  CASE WHEN earlier IS NOT NULL THEN list_filter([
+    CASE WHEN file IS DISTINCT FROM f THEN 'file' END, CASE WHEN message IS DISTINCT FROM m THEN 'message' END,
+    CASE WHEN "timeStamp" IS DISTINCT FROM t THEN 'timeStamp' END], lambda x: x IS NOT NULL) END AS changed
+FROM n
+"""

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedkeeper.functions.timestamps import format_wall_clock
 from feedkeeper.operators import replay
+from feedkeeper.operators.documents import union_snapshot
+from feedkeeper.sources.batches import write_batch
 from feedkeeper.sources.tables import read_table
+from feedkeeper.workspace import new_run_dir
 
 
 def _status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +104,29 @@ SELECT split_part(ID, '/', 1) AS service, count(*) AS entries,
   count_if(coalesce(indexing IN ('0', ''), false) OR coalesce(persistence IN ('0', ''), false)) AS pending_any
 FROM replay_status GROUP BY 1
 """
+
+
+def replay_documents(spark: SparkSession, data_dir: str, start="2024-03-01 00:00:00", end="2024-04-01 00:00:00") -> DataFrame:
+    """The documents of every log file still pending in a date range, newest versions, to be sent again.
+
+    Pending entries that name no source can't be replayed; they are listed in the run folder's ``unsourced`` table.
+    """
+    wanted = replay.pending_sources(_status(spark, data_dir), start, end)
+    write_batch(wanted.where("source IS NULL").select("ID", "day"), f"{new_run_dir(spark, 'replay_documents')}/unsourced", "pending")
+    docs = union_snapshot(read_table(spark, data_dir, "log_docs"), read_table(spark, data_dir, "doc_feed"))
+    return replay.documents_to_resend(docs, wanted)
+
+
+REPLAY_DOCUMENTS_SQL = f"""
+WITH wanted AS (
+  SELECT DISTINCT CASE WHEN json_type(replay, '$.source') = 'VARCHAR' THEN replay->>'$.source' END AS source,
+    strftime(Created_DATE, '%Y-%m-%d') AS day
+  FROM (SELECT CASE WHEN json_valid(replay) THEN CASE WHEN json_type(replay) = 'OBJECT' THEN replay END END AS replay, Created_DATE
+        FROM replay_status WHERE Created_DATE > TIMESTAMP '2024-03-01 00:00:00' AND Created_DATE < TIMESTAMP '2024-04-01 00:00:00'
+          AND {_PENDING})),
+newest AS (SELECT * FROM (SELECT * FROM log_docs UNION ALL SELECT * FROM doc_feed)
+           QUALIFY row_number() OVER (PARTITION BY id
+             ORDER BY version DESC, file DESC NULLS LAST, message DESC NULLS LAST, "timeStamp" DESC NULLS LAST) = 1)
+SELECT id, version, file, message, "timeStamp" FROM newest n
+WHERE EXISTS (SELECT 1 FROM wanted w WHERE w.source = n.file AND starts_with(n."timeStamp", w.day))
+"""

@@ -8,18 +8,20 @@ and returns what its sink holds.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedkeeper.functions.fields import parse_field_list, require_key
-from feedkeeper.operators import topics
+from feedkeeper.operators import topics, tracker
 from feedkeeper.plans.raw import CLASSIFIED_SQL
-from feedkeeper.plans.sql import DOC_PAYLOAD, duck_match
+from feedkeeper.plans.sql import DOC_PAYLOAD, duck_instant, duck_match
 from feedkeeper.sources import schemas
 from feedkeeper.sources.batches import read_batches
 from feedkeeper.sources.tables import read_table, stream_path
-from feedkeeper.streaming import ingest, positions
+from feedkeeper.streaming import ingest, positions, volumes
 from feedkeeper.streaming.topic import (
     Trigger,
     checkpoint_location,
@@ -148,6 +150,42 @@ INGEST_TOPIC_SQL = f"""SELECT * FROM (
 QUALIFY row_number() OVER (PARTITION BY ID ORDER BY version DESC, payload DESC) = 1"""
 
 
+def ingest_catch_up(
+    spark: SparkSession, data_dir: str, topic_id: str = "errors", start: int | None = None, max_files_per_trigger: int = 1
+) -> DataFrame:
+    """Bring an existing tracker up to date after an outage, in bounded runs from the topic's saved position.
+
+    The tracker starts as ``tracker_log``. ``start`` replaces the saved position; a topic with neither starts at the
+    beginning. The new position is saved once a run's rows are written.
+    """
+    topic = topics.find_topic(read_table(spark, data_dir, "topics"), topic_id)
+    fields = topic.fields(schemas.DOC_FIELDS)
+    require_key(fields, schemas.DEFAULT_KEY, topic.fl)
+    if start is None:
+        start = topics.load_positions(read_table(spark, data_dir, "topic_checkpoints"), [topic_id])[topic_id]
+    run = new_run_dir(spark, "ingest_catch_up")
+    sink = ingest.sink_under(run)
+    tracker.append(read_table(spark, data_dir, "tracker_log"), sink.tracker, "before-outage")
+    save = partial(positions.save_progress, topic_id=topic_id, saves=f"{run}/saves", start=start)
+    finish(
+        ingest.ingest_topic(
+            spark, stream_path(data_dir, FEED), sink, topic.q, fields, max_files_per_trigger=max_files_per_trigger, after=start, written=save
+        )
+    )
+    return sink.read_tracker(spark)
+
+
+INGEST_CATCH_UP_SQL = f"""
+WITH p AS (SELECT checkpoint_version AS position FROM topic_checkpoints WHERE topic_id = 'errors'
+           QUALIFY row_number() OVER (ORDER BY saved_at DESC, checkpoint_version DESC) = 1)
+SELECT * FROM (
+  SELECT ID, kind, payload, version FROM tracker_log UNION ALL
+  SELECT "timeStamp", 'metadata', {DOC_PAYLOAD}, version FROM doc_feed
+  WHERE file LIKE '%/error.log' AND "timeStamp" IS NOT NULL AND version > coalesce((SELECT position FROM p), -1))
+QUALIFY row_number() OVER (PARTITION BY ID ORDER BY version DESC, payload DESC) = 1
+"""
+
+
 def refused_topics(configured: list[topics.Topic]) -> list[tuple[str, str]]:
     """Topics whose field list is invalid or lacks the key, with the reason."""
     refused = []
@@ -228,3 +266,19 @@ COLLECTION_MIRROR_SQL = (
     "QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, snap DESC, "
     'file DESC NULLS LAST, message DESC NULLS LAST, "timeStamp" DESC NULLS LAST) = 1'
 )
+
+
+def log_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents per file and hour: counted once over the snapshot, then kept current as the feed streams in."""
+    tables = volumes.tables_under(new_run_dir(spark, "log_volume_hourly"))
+    volumes.count_documents(read_table(spark, data_dir, "log_docs"), tables, "snapshot")
+    finish(volumes.follow_feed(spark, stream_path(data_dir, FEED), tables, max_bytes_per_trigger=INTAKE_BYTES))
+    return volumes.read_counts(spark, tables)
+
+
+LOG_VOLUME_HOURLY_SQL = f"""
+SELECT file, date_trunc('hour', {duck_instant('"timeStamp"')}) AS hour, count(*) AS documents
+FROM (SELECT * FROM (SELECT *, true AS snap FROM log_docs UNION ALL SELECT *, false FROM doc_feed)
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, snap DESC, file DESC NULLS LAST) = 1)
+GROUP BY ALL
+"""

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedkeeper.operators import profiles, topics
-from feedkeeper.plans.sql import duck_match
+from feedkeeper.operators import arrivals, profiles, topics
+from feedkeeper.plans.sql import duck_instant, duck_match
 from feedkeeper.sources.batches import write_batch
 from feedkeeper.sources.tables import read_table
 from feedkeeper.streaming.positions import save_positions
@@ -122,3 +122,36 @@ def redelivered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REDELIVERED_DOCUMENTS_SQL = "SELECT id, version, count(*) AS deliveries FROM doc_feed GROUP BY id, version HAVING count(*) >= 2"
+
+
+def topic_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that a topic's saved position has passed but that never arrived, to be delivered again."""
+    configured = _topics(spark, data_dir)
+    pos = _positions(spark, data_dir, configured)
+    return arrivals.losses(read_table(spark, data_dir, "doc_feed"), read_table(spark, data_dir, "topic_arrivals"), configured, pos)
+
+
+TOPIC_LOSSES_SQL = f"""
+WITH p AS ({_POSITION_SQL})
+SELECT DISTINCT t.topic_id, d.id, d.version FROM topics t JOIN p ON p.topic_id = t.topic_id
+JOIN doc_feed d ON {duck_match('t.q', 'd')} AND d.version <= p.position
+WHERE NOT EXISTS (SELECT 1 FROM topic_arrivals a WHERE a.topic_id = t.topic_id AND a.id = d.id AND a.version = d.version)
+"""
+
+
+def topic_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, how long after their event time documents arrived: median, 95th percentile and maximum."""
+    tables = (read_table(spark, data_dir, name) for name in ("topics", "doc_feed", "topic_arrivals"))
+    return arrivals.lag_report(*tables)
+
+
+TOPIC_LAG_SQL = f"""
+WITH a AS (SELECT topic_id, id, version, min(arrived_at) AS arrived FROM topic_arrivals GROUP BY ALL),
+e AS (SELECT DISTINCT id, version, {duck_instant('"timeStamp"')} AS happened FROM doc_feed),
+lags AS (SELECT topic_id, CAST(floor((epoch_us(arrived) - epoch_us(happened)) / 1000.0) AS BIGINT) AS ms
+         FROM a JOIN e USING (id, version) WHERE arrived IS NOT NULL AND happened IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY topic_id ORDER BY ms) AS r, count(*) OVER (PARTITION BY topic_id) AS n FROM lags)
+SELECT t.topic_id, t.interval_ms, count(ms) AS documents, min(ms) FILTER (r * 100 >= n * 50) AS median_ms,
+  min(ms) FILTER (r * 100 >= n * 95) AS p95_ms, max(ms) AS max_ms
+FROM topics t LEFT JOIN ranked USING (topic_id) GROUP BY t.topic_id, t.interval_ms
+"""

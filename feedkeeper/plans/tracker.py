@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedkeeper.operators import documents, profiles, tracker
+from feedkeeper.operators import documents, history, profiles, tracker
 from feedkeeper.plans.sql import DOC_PAYLOAD, duck_instant
 from feedkeeper.sources import schemas
 from feedkeeper.sources.batches import write_batch
@@ -151,12 +151,15 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC) = 1"""
 
 
 def json_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracker payloads parsed back into document fields, with a schema inferred over all of them."""
+    """Tracker payloads parsed back into document fields, with a schema inferred over all of them.
+
+    The member ``id`` becomes ``doc_id``, as a table can't hold ``ID`` and ``id``.
+    """
     log = read_table(spark, data_dir, "tracker_log")
-    return documents.json_to_table(log, "payload", keep=("ID", "version"), order=FIELDS)
+    return documents.json_to_table(log, "payload", keep=("ID", "version"), order=FIELDS, rename={"id": "doc_id"})
 
 
-JSON_TO_TABLE_SQL = """SELECT ID, version, payload->>'$.id' AS id, payload->>'$.file' AS file,
+JSON_TO_TABLE_SQL = """SELECT ID, version, payload->>'$.id' AS doc_id, payload->>'$.file' AS file,
   payload->>'$.message' AS message, payload->>'$.timeStamp' AS "timeStamp" FROM tracker_log"""
 
 
@@ -196,3 +199,17 @@ WITH d AS (SELECT DISTINCT "timeStamp", id FROM doc_feed WHERE "timeStamp" IS NO
 SELECT "timeStamp", count(*) AS n_docs, count(*) / (SELECT count(DISTINCT id) FROM d) AS doc_share
 FROM d GROUP BY "timeStamp" ORDER BY n_docs DESC, "timeStamp" LIMIT 20
 """
+
+
+def tracker_outdated_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracker entries that still show an old version of a document, as its newer one went under another key."""
+    return history.outdated_entries(read_table(spark, data_dir, "doc_feed"))
+
+
+TRACKER_OUTDATED_ENTRIES_SQL = """
+WITH held AS (SELECT "timeStamp", id, version FROM doc_feed WHERE "timeStamp" IS NOT NULL
+              QUALIFY row_number() OVER (PARTITION BY "timeStamp" ORDER BY version DESC, id DESC) = 1),
+newest AS (SELECT id, version, "timeStamp" FROM doc_feed QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC) = 1)
+SELECT h."timeStamp", h.id, h.version, n.version AS current_version, n."timeStamp" AS "current_timeStamp"
+FROM held h JOIN newest n ON n.id = h.id WHERE n.version > h.version
+"""

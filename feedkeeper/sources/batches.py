@@ -8,6 +8,8 @@ takes all batches and drops the folder column.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -29,6 +31,23 @@ def create_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
     write_batch(spark.createDataFrame([], schema), table, "empty")
 
 
+def batch_labels(spark: SparkSession, table: str, finished: bool = False) -> list[str]:
+    """Labels of the batches of ``table``, in order; with ``finished``, only of those written to the end."""
+    pattern = f"{table.rstrip('/')}/{BATCH_COLUMN}=*" + ("/_SUCCESS" if finished else "")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath() for status in files.globStatus(path) or ()]
+    return sorted((p.getParent() if finished else p).getName().removeprefix(f"{BATCH_COLUMN}=") for p in found)
+
+
+def read_labelled(spark: SparkSession, table: str, schema: T.StructType, labels: Iterable[str]) -> DataFrame:
+    """The rows of the given batches of ``table``; no other batch is opened."""
+    paths = [f"{table.rstrip('/')}/{BATCH_COLUMN}={label}" for label in labels]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """All rows of all batches of ``table``; a table never written reads as empty."""
     try:

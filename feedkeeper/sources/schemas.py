@@ -79,6 +79,15 @@ TOPIC_CHECKPOINTS = T.StructType(
     ]
 )
 
+TOPIC_ARRIVALS = T.StructType(
+    [
+        T.StructField("topic_id", T.StringType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("arrived_at", T.TimestampNTZType()),
+    ]
+)
+
 # Table name -> declared schema, for the readers in ``tables``.
 BY_TABLE = {
     "log_docs": DOCS,
@@ -88,4 +97,5 @@ BY_TABLE = {
     "replay_status": STATUS,
     "topics": TOPICS,
     "topic_checkpoints": TOPIC_CHECKPOINTS,
+    "topic_arrivals": TOPIC_ARRIVALS,
 }

@@ -9,7 +9,7 @@ The batch is persisted because it feeds two outputs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -55,8 +55,8 @@ def sink_under(root: str) -> TrackerSink:
 class _DocBatchWriter:
     """foreachBatch body for typed documents: missing keys to rejects, the rest upserted."""
 
-    def __init__(self, sink: TrackerSink, fields: Sequence[str], key: str):
-        self.sink, self.fields, self.key = sink, list(fields), key
+    def __init__(self, sink: TrackerSink, fields: Sequence[str], key: str, written: Callable[[DataFrame, str], None] | None = None):
+        self.sink, self.fields, self.key, self.written = sink, list(fields), key, written
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -64,6 +64,8 @@ class _DocBatchWriter:
             label = stream_batch_label(batch, epoch)
             write_batch(tracker.missing_key_rows(batch, self.fields, self.key), self.sink.rejects, label)
             tracker.append(tracker.tracker_rows(batch, self.fields, self.key), self.sink.tracker, label)
+            if self.written:
+                self.written(batch, label)
         finally:
             batch.unpersist()
 
@@ -97,17 +99,19 @@ def ingest_topic(
     max_bytes_per_trigger: int | None = None,
     after: int | None = None,
     name: str | None = None,
+    written: Callable[[DataFrame, str], None] | None = None,
 ) -> StreamingQuery:
     """Start following topic ``q`` over the feed at ``source`` into the tracker ``sink``.
 
     A field list without the key is refused before the stream starts.
-    ``after`` starts the topic behind a version. Returns the running query;
+    ``after`` starts the topic behind a version. ``written`` is called with each
+    batch and its label once both tables hold it. Returns the running query;
     ``finish`` waits for it.
     """
     require_key(fields, key)
     sink.create(spark)
     stream = topic_documents(read_feed(spark, source, schemas.DOCS, file_glob, max_files_per_trigger, max_bytes_per_trigger), q, after)
-    writer = stream.writeStream.foreachBatch(_DocBatchWriter(sink, fields, key)).option(
+    writer = stream.writeStream.foreachBatch(_DocBatchWriter(sink, fields, key, written)).option(
         "checkpointLocation", sink.checkpoint
     )
     if name:

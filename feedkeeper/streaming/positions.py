@@ -45,6 +45,16 @@ def last_position(spark: SparkSession, table: str, topic_id: str) -> int | None:
     return saved.agg(F.max("checkpoint_version")).first()[0]
 
 
+def save_progress(batch: DataFrame, label: str, topic_id: str, saves: str, start: int | None = None) -> None:
+    """Save the greatest version of a written batch as its topic's position, unless an earlier one is greater."""
+    newest = batch.agg(F.max("version")).first()[0]
+    if newest is not None:
+        before = last_position(batch.sparkSession, saves, topic_id)
+        reached = max(v for v in (newest, before, start) if v is not None)
+        saved = batch.sparkSession.createDataFrame([(topic_id, reached)], "topic_id string, checkpoint_version bigint")
+        save_positions(saved, saves, f"{safe_name(topic_id)}-{label}")
+
+
 class _ResumeBatchWriter:
     """Writes a run's deliveries, then the topic's position, which late documents never set back."""
 
@@ -56,12 +66,7 @@ class _ResumeBatchWriter:
         try:
             label = stream_batch_label(batch, epoch)
             write_batch(batch, self.sink, label)
-            newest = batch.agg(F.max("version")).first()[0]
-            if newest is not None:
-                before = last_position(batch.sparkSession, self.saves, self.topic_id)
-                reached = max(v for v in (newest, before, self.start) if v is not None)
-                saved = batch.sparkSession.createDataFrame([(self.topic_id, reached)], "topic_id string, checkpoint_version bigint")
-                save_positions(saved, self.saves, f"{safe_name(self.topic_id)}-{label}")
+            save_progress(batch, label, self.topic_id, self.saves, self.start)
         finally:
             batch.unpersist()
 

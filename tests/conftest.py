@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("log_docs", "doc_feed", "raw_docs", "tracker_log", "replay_status", "topics", "topic_checkpoints")
+TABLES = ("log_docs", "doc_feed", "raw_docs", "tracker_log", "replay_status", "topics", "topic_checkpoints", "topic_arrivals")
 
 
 @pytest.fixture(scope="session")

@@ -69,6 +69,13 @@ CASES = {
     "replay_backlog_by_service": (replay.replay_backlog_by_service, replay.REPLAY_BACKLOG_BY_SERVICE_SQL),
     "reject_rate_by_service": (raw.reject_rate_by_service, raw.REJECT_RATE_BY_SERVICE_SQL),
     "hot_keys": (tracker.hot_keys, tracker.HOT_KEYS_SQL),
+    "document_history": (collection.document_history, collection.DOCUMENT_HISTORY_SQL),
+    "tracker_outdated_entries": (tracker.tracker_outdated_entries, tracker.TRACKER_OUTDATED_ENTRIES_SQL),
+    "topic_losses": (topics.topic_losses, topics.TOPIC_LOSSES_SQL),
+    "topic_lag": (topics.topic_lag, topics.TOPIC_LAG_SQL),
+    "ingest_catch_up": (streams.ingest_catch_up, streams.INGEST_CATCH_UP_SQL),
+    "log_volume_hourly": (streams.log_volume_hourly, streams.LOG_VOLUME_HOURLY_SQL),
+    "replay_documents": (replay.replay_documents, replay.REPLAY_DOCUMENTS_SQL),
 }
 
 FOLDERS = ("sf0.01", "odd")

@@ -7,8 +7,8 @@ from pyspark.sql import types as T
 
 from feedkeeper.operators import tracker
 from feedkeeper.sources import schemas
-from feedkeeper.sources.batches import read_batches
-from feedkeeper.streaming import ingest
+from feedkeeper.sources.batches import read_batches, write_batch
+from feedkeeper.streaming import ingest, positions, volumes
 from feedkeeper.streaming.topic import Trigger, deliver, finish, read_sink, subscribe
 
 
@@ -164,3 +164,63 @@ def test_sql_condition_and_console_preview(spark, scratch):
     finish(deliver(odd, f"{scratch}/odd", f"{scratch}/ck"))
     assert sorted(r["version"] for r in spark.read.parquet(f"{scratch}/odd").collect()) == [1, 3, 5]
     finish(console_preview(subscribe(spark, landing, fields=("id",)), rows=3))
+
+
+def test_compaction_between_runs_of_a_stream_changes_nothing_and_opens_fewer_files(spark, scratch):
+    landing, sink = f"{scratch}/in", ingest.sink_under(f"{scratch}/topic")
+    for start in (0, 10, 20):
+        land(spark, landing, [doc(i) for i in range(start, start + 10)])
+        finish(ingest.ingest_topic(spark, landing, sink, "*", ["id", "timeStamp"]))
+        before = sorted(tuple(r) for r in sink.read_tracker(spark).collect())
+        if start < 20:
+            new = tracker.compact_new_batches(spark, sink.tracker)
+            assert len(new) == (2 if start == 0 else 1)  # the first also covers the empty batch that made the table
+            assert tracker.compact_new_batches(spark, sink.tracker) == []
+            assert sorted(tuple(r) for r in sink.read_tracker(spark).collect()) == before
+    assert {r[3] for r in before} == {25, 26, 27, 28, 29}
+    opened = tracker.read_rows(spark, sink.tracker).inputFiles()
+    assert {"compacted" in name for name in opened} == {True, False}
+    assert len([name for name in opened if "compacted" not in name]) < len(spark.read.parquet(f"{sink.tracker}/batch=*").inputFiles())
+
+
+def test_interrupted_compaction_is_ignored(spark, scratch):
+    rows = [("k1", "metadata", "{}", 1), ("k2", "metadata", "{}", 2)]
+    tracker.append(spark.createDataFrame(rows, schemas.TRACKER), scratch, "one")
+    # A view without its list of covered batches: the compaction ended before it was complete.
+    write_batch(spark.createDataFrame(rows[:1], schemas.TRACKER), f"{scratch}/compacted", "000000001-broken")
+    assert tracker.read(spark, scratch).count() == 2
+    assert tracker.compact_new_batches(spark, scratch) == ["one"]
+    assert tracker.read(spark, scratch).count() == 2
+
+
+def test_position_is_saved_with_each_written_batch(spark, scratch):
+    landing, sink, saves = f"{scratch}/in", ingest.sink_under(f"{scratch}/topic"), f"{scratch}/saves"
+    land(spark, landing, [doc(i) for i in range(8)] + [("late", 3, "svc/h/error.log", "no key", None)])
+
+    def save(batch, label):
+        positions.save_progress(batch, label, "errors", saves, 2)
+
+    finish(ingest.ingest_topic(spark, landing, sink, "*", ["id", "timeStamp"], after=2, written=save))
+    assert positions.last_position(spark, saves, "errors") == 7
+    assert [r["id"] for r in sink.read_rejects(spark).collect()] == ["late"]
+
+
+def test_counts_follow_documents_that_move(spark, scratch):
+    landing, tables = f"{scratch}/in", volumes.tables_under(f"{scratch}/volumes")
+    first = [("a", 1, "x.log", "m", "2024-01-01T05:10:00Z"), ("b", 2, "x.log", "m", "2024-01-01T05:59:59Z"), ("c", 3, None, "m", "junk")]
+    volumes.count_documents(spark.createDataFrame(first, schemas.DOCS), tables, "snapshot")
+
+    def counts():
+        return {(r["file"], r["hour"] and r["hour"].hour): r["documents"] for r in volumes.read_counts(spark, tables).collect()}
+
+    assert counts() == {("x.log", 5): 2, (None, None): 1}
+    land(spark, landing, [("a", 9, "y.log", "m", "2024-01-01 07:00:00"), ("b", 1, "old.log", "m", None), first[1]])
+    finish(volumes.follow_feed(spark, landing, tables))
+    assert counts() == {("x.log", 5): 1, ("y.log", 7): 1, (None, None): 1}
+    land(spark, landing, [("a", 10, "y.log", "again", "2024-01-01 07:00:00"), ("a", 9, "y.log", "m", "2024-01-01 07:00:00")])
+    finish(volumes.follow_feed(spark, landing, tables))  # resumes behind the first file
+    assert counts() == {("x.log", 5): 1, ("y.log", 7): 1, (None, None): 1}
+    again = spark.createDataFrame(first, schemas.DOCS)
+    volumes.count_documents(again, tables, "repeated")
+    volumes.count_documents(again, tables, "repeated")
+    assert counts() == {("x.log", 5): 1, ("y.log", 7): 1, (None, None): 1}
