@@ -20,12 +20,12 @@ from feedkeeper.llm.mixing import SYMBOL, WORD
 from feedkeeper.llm.storage import saved
 
 WINDOW = 5
-#: Rules by name: the value that counts as bad when high, and its cutoffs from strict to lenient.
+#: Rules by name: the value that counts as bad when high (null without words), and its cutoffs from strict to lenient.
 RULES: dict[str, tuple[str, list[float]]] = {
-    "symbols_per_word": ("n_symbols / n_words", [k / 20 for k in range(1, 61)]),
-    "repeated_words": ("n_repeat_words / n_words", [k / 100 for k in range(1, 21)]),
-    "repeated_lines": ("n_dup_lines / n_words", [k / 200 for k in range(1, 41)]),
-    "word_length": ("word_chars / n_words", [k / 4 for k in range(16, 121)]),
+    "symbols_per_word": ("n_symbols / nullif(n_words, 0)", [k / 20 for k in range(1, 61)]),
+    "repeated_words": ("n_repeat_words / nullif(n_words, 0)", [k / 100 for k in range(1, 21)]),
+    "repeated_lines": ("n_dup_lines / nullif(n_words, 0)", [k / 200 for k in range(1, 41)]),
+    "word_length": ("word_chars / nullif(n_words, 0)", [k / 4 for k in range(16, 121)]),
 }
 #: Texts of fewer words than each of these, and the rest, are tested apart.
 LENGTHS = (100, 1000)

@@ -201,7 +201,13 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """One document of each group of near-duplicates, the one of smallest ``doc_id``, with all its columns."""
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    kept = saved(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates, the one of smallest ``doc_id``, with all its columns.
+
+    Rows that repeat an id are one document. Rows without an id go by a number made from their text, greater than
+    other ids, so that they stay unless a document with an id is close to them.
+    """
+    by_text = F.xxhash64("text").bitwiseOR(F.lit(1 << 62)).bitwiseAND(F.lit((1 << 63) - 1))
+    named = docs.withColumn("_document", F.coalesce(F.col("doc_id").cast("long"), by_text))
+    groups = near_duplicates(named, shingle_words, max_distance, id_col="_document")
+    kept = saved(groups.where("doc_id = component_id").select(F.col("doc_id").alias("_document")).distinct(), "kept-documents")
+    return named.join(kept, "_document", "left_semi").dropDuplicates(["_document"]).select(*docs.columns)

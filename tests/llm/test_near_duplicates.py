@@ -71,6 +71,12 @@ def test_documents_get_the_smallest_id_of_their_group(documents):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 7]
 
 
+def test_documents_without_an_id_stay_unless_they_are_copies(documents):
+    docs = documents([(1, "one two three four"), (None, "one two three four"), (None, "something else"), (None, "something else"), (None, None)])
+    kept = simhash.without_near_duplicates(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == [(0, ""), (0, "something else"), (1, "one two three four")]
+
+
 def test_no_documents(documents):
     assert simhash.near_duplicates(documents([(1, "a")]).where("false")).collect() == []
     assert simhash.near_duplicates(documents([(1, "a")])).collect()[0]["component_id"] == 1
