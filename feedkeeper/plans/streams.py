@@ -108,7 +108,8 @@ def topic_console(spark: SparkSession, data_dir: str, interval_ms: int = 1000, s
     """The match-all topic with every field: ``show_rows`` of each run's documents printed, all of them returned."""
     run = new_run_dir(spark, "topic_console")
     query = ingest.console(
-        spark, stream_path(data_dir, FEED), f"{run}/sink", f"{run}/checkpoint", trigger=Trigger(interval_ms), show_rows=show_rows
+        spark, stream_path(data_dir, FEED), f"{run}/sink", f"{run}/checkpoint", trigger=Trigger(interval_ms), show_rows=show_rows,
+        max_bytes_per_trigger=INTAKE_BYTES,
     )
     finish(query)
     schema = T.StructType([schemas.DOCS["id"], schemas.DOCS["version"], T.StructField("payload", T.StringType())])
@@ -156,7 +157,7 @@ def ingest_catch_up(
     """Bring an existing tracker up to date after an outage, in bounded runs from the topic's saved position.
 
     The tracker starts as ``tracker_log``. ``start`` replaces the saved position; a topic with neither starts at the
-    beginning. The new position is saved once a run's rows are written.
+    beginning. The new position is saved once the rows of all runs are written.
     """
     topic = topics.find_topic(read_table(spark, data_dir, "topics"), topic_id)
     fields = topic.fields(schemas.DOC_FIELDS)
@@ -166,12 +167,11 @@ def ingest_catch_up(
     run = new_run_dir(spark, "ingest_catch_up")
     sink = ingest.sink_under(run)
     tracker.append(read_table(spark, data_dir, "tracker_log"), sink.tracker, "before-outage")
-    save = partial(positions.save_progress, topic_id=topic_id, saves=f"{run}/saves", start=start)
-    finish(
-        ingest.ingest_topic(
-            spark, stream_path(data_dir, FEED), sink, topic.q, fields, max_files_per_trigger=max_files_per_trigger, after=start, written=save
-        )
+    note = partial(positions.save_progress, topic_id=topic_id, saves=f"{run}/reached", start=start)
+    query = ingest.ingest_topic(
+        spark, stream_path(data_dir, FEED), sink, topic.q, fields, max_files_per_trigger=max_files_per_trigger, after=start, written=note
     )
+    positions.finish_catch_up(query, spark, topic_id, f"{run}/reached", f"{run}/saves")
     return sink.read_tracker(spark)
 
 

@@ -221,9 +221,11 @@ def console(
     trigger: Trigger = Trigger(1000),
     file_glob: str | None = None,
     show_rows: int = 20,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Follow a match-all topic, print every run's documents, and keep them at ``sink``."""
-    stream = read_feed(spark, source, schemas.DOCS, file_glob)
+    """Follow a match-all topic, print every run's first ``show_rows`` documents, and keep all of them at ``sink``."""
+    stream = read_feed(spark, source, schemas.DOCS, file_glob, max_files_per_trigger, max_bytes_per_trigger)
     writer = stream.writeStream.foreachBatch(_ConsoleBatchWriter(sink, fields, show_rows)).option(
         "checkpointLocation", checkpoint
     )
@@ -262,14 +264,20 @@ def ingest_topic_jdbc(
     trigger: Trigger = AVAILABLE_NOW,
     file_glob: str | None = None,
     column_types: str | None = None,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
+    after: int | None = None,
 ) -> StreamingQuery:
-    """Follow topic ``q`` into a tracker table in a SQL database (see ``sources.jdbc``, also for ``column_types``)."""
+    """Follow topic ``q`` into a tracker table in a SQL database (see ``sources.jdbc``, also for ``column_types``).
+
+    ``after`` starts the topic behind a version; the two limits bound what one run takes in.
+    """
     require_key(fields, key)
     create_table(spark, rejects, schemas.REJECTS)
     jdbc = {"url": url, "table": table, "driver": driver, "properties": properties}
     if column_types:
         jdbc["column_types"] = column_types
-    stream = topic_documents(read_feed(spark, source, schemas.DOCS, file_glob), q)
+    stream = topic_documents(read_feed(spark, source, schemas.DOCS, file_glob, max_files_per_trigger, max_bytes_per_trigger), q, after)
     writer = stream.writeStream.foreachBatch(_JdbcBatchWriter(rejects, fields, key, jdbc)).option(
         "checkpointLocation", checkpoint
     )

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedkeeper.sources import schemas
 from feedkeeper.sources.batches import read_batches, write_batch
-from feedkeeper.streaming.topic import AVAILABLE_NOW, Trigger, read_feed, stream_batch_label, topic_documents
+from feedkeeper.streaming.topic import AVAILABLE_NOW, Trigger, finish, read_feed, stream_batch_label, topic_documents
 from feedkeeper.workspace import safe_name
 
 
@@ -55,6 +55,20 @@ def save_progress(batch: DataFrame, label: str, topic_id: str, saves: str, start
         save_positions(saved, saves, f"{safe_name(topic_id)}-{label}")
 
 
+def finish_catch_up(query: StreamingQuery, spark: SparkSession, topic_id: str, reached: str, saves: str) -> None:
+    """Let a topic use up its backlog in bounded runs, then save how far they came as the topic's position.
+
+    ``reached`` is the table that ``save_progress`` fills run by run. The files of a backlog are not in order of
+    version, so the greatest version of some of them is no position yet: starting there would skip older versions
+    in the others. After a stop on the way, the old position still holds.
+    """
+    finish(query)
+    position = last_position(spark, reached, topic_id)
+    if position is not None:
+        saved = spark.createDataFrame([(topic_id, position)], "topic_id string, checkpoint_version bigint")
+        save_positions(saved, saves, f"{safe_name(topic_id)}-{query.runId}")
+
+
 class _ResumeBatchWriter:
     """Writes a run's deliveries, then the topic's position, which late documents never set back."""
 

@@ -205,6 +205,32 @@ def test_position_is_saved_with_each_written_batch(spark, scratch):
     assert [r["id"] for r in sink.read_rejects(spark).collect()] == ["late"]
 
 
+def test_catch_up_stopped_on_the_way_keeps_the_old_position(spark, scratch):
+    landing, reached, saves = f"{scratch}/in", f"{scratch}/reached", f"{scratch}/saves"
+    land(spark, landing, [doc(i, ts=f"k{i}") for i in (8, 9)])  # newer versions come in the first file
+    land(spark, landing, [doc(i, ts=f"k{i}") for i in (3, 4)])
+    sink = ingest.sink_under(f"{scratch}/t")
+    runs = []
+
+    def catch_up(checkpoint, runs_allowed):
+        def written(batch, label):
+            positions.save_progress(batch, label, "errors", reached, 2)
+            runs.append(label)
+            if len(runs) == runs_allowed:
+                raise RuntimeError("stopped on the way")
+
+        state = ingest.TrackerSink(sink.tracker, sink.rejects, f"{scratch}/{checkpoint}")
+        query = ingest.ingest_topic(spark, landing, state, "*", ["id", "timeStamp"], max_files_per_trigger=1, after=2, written=written)
+        positions.finish_catch_up(query, spark, "errors", reached, saves)
+
+    with pytest.raises(Exception, match="stopped on the way"):
+        catch_up("first", 1)
+    assert positions.last_position(spark, saves, "errors") is None
+    catch_up("second", None)
+    assert positions.last_position(spark, saves, "errors") == 9
+    assert {r["ID"] for r in sink.read_tracker(spark).collect()} == {"k3", "k4", "k8", "k9"}
+
+
 def test_counts_follow_documents_that_move(spark, scratch):
     landing, tables = f"{scratch}/in", volumes.tables_under(f"{scratch}/volumes")
     first = [("a", 1, "x.log", "m", "2024-01-01T05:10:00Z"), ("b", 2, "x.log", "m", "2024-01-01T05:59:59Z"), ("c", 3, None, "m", "junk")]
