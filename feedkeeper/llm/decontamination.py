@@ -1,8 +1,8 @@
 """Find training documents that hold passages of benchmark items, edited copies included.
 
-The benchmark's word n-grams are counted over the whole corpus, and each item is looked up by its rarest ones.
-Where a document shares one, the item is aligned with the words around it (Smith-Waterman), which finds the best
-matching stretch although words were changed, added or left out.
+The benchmark's word n-grams are counted over the whole corpus, and each item is looked up by all that occur there,
+save those far too common to mark a copy. Where a document shares one, the item is aligned with the words around it
+(Smith-Waterman), which finds the best matching stretch although words were changed, added or left out.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEED_WORDS = 3
-#: The share of an item's distinct n-grams, rarest first, that it is looked up by; never fewer than FEWEST_SEEDS.
-SEED_SHARE = 0.6
-FEWEST_SEEDS = 12
+#: An n-gram is too common when it alone would have more than so many items looked at per document of the corpus.
+MOST_LOOKS = 1.0
+#: Of so many n-grams in a row, the rarest is kept however common it is, so that every part of an item can be found.
+NEIGHBOURS = 8
 #: Alignment score from which a passage counts as a copy: 1 is the whole item, word for word.
 LEAST_SCORE = 0.45
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -64,12 +65,17 @@ class Benchmark:
             for place, seed in enumerate(_seeds(words)):
                 self.at[seed].append((item, place))
 
-    def keep_rarest(self, found: dict[bytes, int]) -> None:
-        """Keep each item's rarest n-grams, ``found`` being the number of documents that hold each."""
-        kept = set()
-        for words in self.items.values():
-            seeds = sorted(set(_seeds(words)), key=lambda seed: (found.get(seed, 0), seed))
-            kept.update(seeds[: max(FEWEST_SEEDS, round(len(seeds) * SEED_SHARE))])
+    def leave_out_common(self, found: dict[bytes, int], docs: int) -> None:
+        """Drop n-grams that are too common, ``found`` being the number of the ``docs`` documents that hold each.
+
+        N-grams that no document holds go as well: an edit may have destroyed them, and they can't find anything.
+        """
+        looks = {seed: found[seed] * len(places) for seed, places in self.at.items() if seed in found}
+        kept = {seed for seed, n in looks.items() if n <= MOST_LOOKS * docs}
+        if len(kept) < len(looks):
+            for words in self.items.values():
+                seeds = [seed for seed in _seeds(words) if seed in looks]
+                kept.update(min(seeds[k : k + NEIGHBOURS], key=looks.get) for k in range(max(1, len(seeds) - NEIGHBOURS + 1)) if seeds)
         self.at = {seed: places for seed, places in self.at.items() if seed in kept}
 
     def matches(self, text: bytes | None, least: float) -> list[tuple[int, float, int]]:
@@ -94,6 +100,9 @@ class Benchmark:
             for a, b in zip(cuts, cuts[1:]):
                 start = max(0, begins[a] - slack)
                 stretch = words[start : begins[b - 1] + len(wanted) + slack]
+                # No alignment scores more than the item's words that occur here at all.
+                if sum(map(set(stretch).__contains__, wanted)) < least * len(wanted):
+                    continue
                 score, end = align(query, np.array([numbers.get(word, -1) for word in stretch]))
                 if score > best:
                     best, best_end = score, start + end
@@ -112,7 +121,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
 
 
 def searchable(docs: DataFrame, benchmark: DataFrame) -> Iterator[Benchmark]:
-    """Each block of the benchmark with its rarest n-grams, which one pass over the whole corpus counts."""
+    """Each block of the benchmark with the n-grams to look it up by, which one pass over the whole corpus counts."""
     texts = docs.select(F.col("text").cast("binary").alias("text"))
     for block in _blocks(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(set(block.at))
@@ -120,12 +129,14 @@ def searchable(docs: DataFrame, benchmark: DataFrame) -> Iterator[Benchmark]:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found: Counter[bytes] = Counter()
             for batch in batches:
+                found[b""] += batch.num_rows  # no n-gram is empty: this counts the documents
                 for text in batch.column(0):
                     found.update(shared.value.intersection(_seeds(split_words(text.as_py()))))
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=["seed", "n"])
 
         counts = texts.mapInArrow(count, "seed binary, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect()
-        block.keep_rarest({bytes(row["seed"]): row["n"] for row in counts})
+        found = {bytes(row["seed"]): row["n"] for row in counts}
+        block.leave_out_common(found, found.pop(b"", 0))
         yield block
 
 
