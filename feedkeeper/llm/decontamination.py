@@ -31,8 +31,10 @@ _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(2
 
 
 def split_words(text: bytes | None) -> list[bytes]:
-    """Words in lower case (A-Z), cut at everything that is neither a letter nor a digit in ASCII."""
-    return (text or b"").lower().translate(_LETTERS_ONLY).split()
+    """Words without regard to case in any script, cut at everything that is neither a letter nor a digit in ASCII."""
+    text = text or b""
+    folded = text.lower() if text.isascii() else text.decode(errors="surrogateescape").casefold().encode(errors="surrogateescape")
+    return folded.translate(_LETTERS_ONLY).split()
 
 
 def _seeds(words: list[bytes]) -> Iterator[bytes]:

@@ -52,6 +52,12 @@ def test_finds_copies_with_every_fourth_or_fifth_word_changed(spark, documents):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(20)]
 
 
+def test_case_makes_no_difference_in_any_script():
+    for text in ("Où est l'Élève Ärger", "Straße nach Łódź", "Мама мыла раму", "ο λόγος της οδού"):
+        assert decontamination.split_words(text.upper().encode()) == decontamination.split_words(text.encode())
+    assert decontamination.split_words(b"A\xff\xc3 B") == [b"a\xff\xc3", b"b"]  # not UTF-8
+
+
 def test_items_stay_findable_when_all_their_words_are_common():
     """Made-up items that hold the same text many times over, as do all documents."""
     words = [b"w%d" % k for k in range(30)]
