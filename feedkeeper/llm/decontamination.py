@@ -23,6 +23,11 @@ MOST_LOOKS = 1.0
 NEIGHBOURS = 8
 #: Alignment score from which a passage counts as a copy: 1 is the whole item, word for word.
 LEAST_SCORE = 0.45
+#: A passage that scores as much as so many words quoted word for word counts whatever share of its item it is.
+#: Unrelated texts share phrases of a few words at most.
+QUOTED_WORDS = 13
+#: Items of more words are aligned only where two n-grams match close by: one alone is mostly chance there, and no quote.
+LONG_ITEM = 100
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Benchmark text that is searched for at once; a larger benchmark is searched for in several passes.
 BLOCK_BYTES = 32 << 20
@@ -97,18 +102,21 @@ class Benchmark:
             numbers = {word: k for k, word in enumerate(dict.fromkeys(wanted))}
             query = np.array([numbers[word] for word in wanted])
             slack, best, best_end = len(wanted) // 2 + 1, 0, 0
+            enough = min(least * len(wanted), QUOTED_WORDS)
             begins.sort()
             cuts = [0, *(k for k in range(1, len(begins)) if begins[k] - begins[k - 1] > slack), len(begins)]
             for a, b in zip(cuts, cuts[1:]):
+                if len(wanted) > LONG_ITEM and b - a < 2:
+                    continue
                 start = max(0, begins[a] - slack)
                 stretch = words[start : begins[b - 1] + len(wanted) + slack]
                 # No alignment scores more than the item's words that occur here at all.
-                if sum(map(set(stretch).__contains__, wanted)) < least * len(wanted):
+                if sum(map(set(stretch).__contains__, wanted)) < enough:
                     continue
                 score, end = align(query, np.array([numbers.get(word, -1) for word in stretch]))
                 if score > best:
                     best, best_end = score, start + end
-            if best >= least * MATCH * len(wanted):
+            if best >= MATCH * enough:
                 found.append((item, best / (MATCH * len(wanted)), best_end))
         return found
 
@@ -145,8 +153,8 @@ def searchable(docs: DataFrame, benchmark: DataFrame) -> Iterator[Benchmark]:
 def find_copies(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
     """One row per document and benchmark item that it holds a copy of: ``doc_id``, ``item_id``, ``score``, ``end_word``.
 
-    ``score`` is the alignment score as a share of the item's own (1: whole and unchanged). Repeated rows come back
-    repeated. Null and empty texts hold nothing; an empty benchmark gives an empty result.
+    ``score`` is the alignment score as a share of the item's own (1: whole and unchanged). Copies score
+    ``least`` or quote at least ``QUOTED_WORDS`` words. Repeated rows come back repeated. Null and empty texts hold nothing; an empty benchmark gives an empty result.
     """
     out = "doc_id long, item_id long, score double, end_word long"
     found = docs.sparkSession.createDataFrame([], out)

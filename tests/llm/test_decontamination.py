@@ -52,6 +52,18 @@ def test_finds_copies_with_every_fourth_or_fifth_word_changed(spark, documents):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(20)]
 
 
+def test_finds_quotes_from_any_part_of_a_long_item():
+    """Made-up items; the quotes are less than half of them."""
+    rng = random.Random(6)
+    prose = lambda n: [b"%05x" % rng.randrange(1 << 20) for _ in range(n)]
+    for length, start, quoted in [(59, 0, 26), (59, 33, 26), (300, 166, 134), (300, 100, 20)]:
+        item = prose(length)
+        text = b" ".join(prose(500) + item[start : start + quoted] + prose(500))
+        found = decontamination.Benchmark({1: item}).matches(text, 0.45)
+        assert [(i, round(score * length), end) for i, score, end in found] == [(1, quoted, 500 + quoted)]
+        assert decontamination.Benchmark({1: item}).matches(b" ".join(prose(500) + item[:6] + prose(500)), 0.45) == []
+
+
 def test_case_makes_no_difference_in_any_script():
     for text in ("Où est l'Élève Ärger", "Straße nach Łódź", "Мама мыла раму", "ο λόγος της οδού"):
         assert decontamination.split_words(text.upper().encode()) == decontamination.split_words(text.encode())
