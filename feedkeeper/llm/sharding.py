@@ -1,13 +1,15 @@
 """Cut a corpus into shards of near equal size, keeping documents with equal texts together.
 
-Texts are ordered by hash, and equal texts form one group that is never split. The shards are contiguous
-stretches of that order, cut so that the largest shard is as small as any such cut allows.
+Texts are ordered by hash, and equal texts form one group that is never split. A group larger than a fair share
+gets a shard of its own. The other shards are contiguous stretches of that order, cut as evenly as the groups allow
+and so that the largest shard is as small as any such cut allows.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,65 +31,71 @@ def _block(text: str | Column, shards: int) -> Column:
     return F.pmod(F.xxhash64(text), F.lit(shards * BLOCKS_PER_SHARD))
 
 
-def _next_fill(state: Column, size: Column, capacity: Column) -> tuple[Column, Column]:
-    """Whether ``size`` still fits into the shard being filled, and how full that shard is then."""
-    fits = state["filled"] + size <= capacity
-    return fits, F.when(fits, state["filled"] + size).otherwise(size)
+def _smallest_capacity(ends: np.ndarray, shards: int) -> int:
+    """Binary search for the smallest capacity at which ordered blocks fit into ``shards`` shards.
 
-
-def _shards_needed(blocks: Column, capacity: Column) -> Column:
-    """How many shards of ``capacity`` the ordered blocks take when each is filled before the next begins."""
-
-    def put(state: Column, block: Column) -> Column:
-        fits, filled = _next_fill(state, block["size"], capacity)
-        return F.struct(F.when(fits, state["used"]).otherwise(state["used"] + 1).alias("used"), filled.alias("filled"))
-
-    return F.aggregate(blocks, F.struct(F.lit(1).alias("used"), F.lit(0).cast("long").alias("filled")), put, lambda s: s["used"])
-
-
-def _smallest_capacity(blocks: Column, total: Column, largest: Column, shards: int) -> Column:
-    """Binary search for the smallest capacity at which the blocks fit into ``shards`` shards."""
-    least = F.greatest(largest, F.ceil(total / shards)).cast("long")
-
-    def halve(found: Column, _: Column) -> Column:
-        middle = F.floor((found["low"] + found["high"]) / 2).cast("long")
-        enough = _shards_needed(blocks, middle) <= shards
-        return F.when(found["low"] >= found["high"], found).otherwise(
-            F.when(enough, F.struct(found["low"].alias("low"), middle.alias("high"))).otherwise(
-                F.struct((middle + 1).alias("low"), found["high"].alias("high"))
-            )
-        )
-
-    start = F.struct(least.alias("low"), (least + largest).alias("high"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(64)), start, halve, lambda found: found["high"])
-
-
-def _cuts(blocks: Column, capacity: Column) -> Column:
-    """The first block of every shard but the first."""
-
-    def put(state: Column, block: Column) -> Column:
-        fits, filled = _next_fill(state, block["size"], capacity)
-        cuts = F.when(fits, state["cuts"]).otherwise(F.array_append(state["cuts"], block["block"]))
-        return F.struct(cuts.alias("cuts"), filled.alias("filled"))
-
-    start = F.struct(F.array().cast("array<long>").alias("cuts"), F.lit(0).cast("long").alias("filled"))
-    return F.aggregate(blocks, start, put, lambda state: state["cuts"])
+    ``ends`` is where each block ends when all are laid in a row, with a 0 in front.
+    """
+    largest = int(np.diff(ends).max(initial=0))
+    low = max(largest, -(-int(ends[-1]) // shards))
+    high = low + largest
+    while low < high:
+        middle, at = (low + high) // 2, 0
+        for _ in range(shards):
+            at = np.searchsorted(ends, ends[at] + middle, "right") - 1
+        low, high = (low, middle) if at == len(ends) - 1 else (middle + 1, high)
+    return high
+
+
+def _even_cuts(ends: np.ndarray, shards: int) -> list[int]:
+    """The first block of every shard but the first: as near to equal shards as the smallest capacity allows."""
+    capacity, last = _smallest_capacity(ends, shards), len(ends) - 1
+    earliest = [last]  # where the last 0, 1, 2... shards can begin at the earliest
+    for _ in range(shards - 1):
+        earliest.append(int(np.searchsorted(ends, ends[earliest[-1]] - capacity)))
+    cuts, at = [], 0
+    for left in range(shards - 1, 0, -1):
+        fair = ends[at] + (ends[-1] - ends[at]) / (left + 1)
+        near = int(np.searchsorted(ends, fair))
+        near -= near > 0 and fair - ends[near - 1] < ends[near] - fair
+        latest = min(int(np.searchsorted(ends, ends[at] + capacity, "right")) - 1, last - left)
+        at = max(min(near, latest), earliest[left], at + 1)
+        if at >= last:
+            break
+        cuts.append(at)
+    return cuts
+
+
+def _plan(sizes: np.ndarray, shards: int) -> tuple[list[int], list[int]]:
+    """The blocks that get a shard of their own, and the first block of every other shard but the first."""
+    alone: list[int] = []
+    left = int(sizes.sum())
+    for block in np.argsort(-sizes, kind="stable")[: shards - 1]:
+        if sizes[block] * (shards - len(alone)) <= left:
+            break
+        alone.append(int(block))
+        left -= int(sizes[block])
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    others = np.delete(np.arange(len(sizes)), alone)
+    other_ends = np.concatenate([[0], np.cumsum(sizes[others])])
+    if alone and _smallest_capacity(other_ends, shards - len(alone)) > _smallest_capacity(ends, shards):
+        return [], _even_cuts(ends, shards)  # a few coarse groups that fit better in their order
+    return alone, [int(others[cut]) for cut in _even_cuts(other_ends, shards - len(alone))]
 
 
 def shard_column(docs: DataFrame, shards: int, text_col: str = "text", overhead: int = 16) -> Column:
     """Plan the cut over all of ``docs`` and return the shard (0 to ``shards - 1``) of a row as a column.
 
-    One pass sums sizes by block. The search runs over those sums (``shards * 4096`` at most) inside Spark,
-    and only the cut points come back to the driver.
+    One pass sums sizes by block. Only those sums come to the driver, ``shards * 4096`` at most whatever the corpus holds.
     """
     sizes = docs.select(_block(text_col, shards).alias("block"), text_size(text_col, overhead).alias("size"))
-    blocks = sizes.groupBy("block").agg(F.sum("size").alias("size"))
-    whole = blocks.agg(
-        F.sort_array(F.collect_list(F.struct("block", "size"))).alias("blocks"), F.sum("size").alias("total"), F.max("size").alias("largest")
-    )
-    capacity = whole.select("blocks", _smallest_capacity(F.col("blocks"), F.col("total"), F.col("largest"), shards).alias("capacity"))
-    cuts = capacity.select(_cuts(F.col("blocks"), F.col("capacity"))).first()[0] or []
-    return reduce(lambda n, cut: n + (_block(text_col, shards) >= cut).cast("int"), cuts, F.lit(0))
+    found = sizes.groupBy("block").agg(F.sum("size").alias("size")).toArrow().sort_by("block")
+    blocks = found["block"].to_numpy()
+    alone, cuts = _plan(found["size"].to_numpy(), shards)
+    block = _block(text_col, shards)
+    shard = reduce(lambda n, cut: n + (block >= int(blocks[cut])).cast("int"), cuts, F.lit(0))
+    own = {int(blocks[k]): shards - 1 - n for n, k in enumerate(alone)}
+    return reduce(lambda other, k: F.when(block == k, own[k]).otherwise(other), own, shard)
 
 
 def shard_documents(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", text_col: str = "text", overhead: int = 16) -> DataFrame:
@@ -95,7 +103,8 @@ def shard_documents(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", t
 
     ``slot`` numbers the rows of a shard from 0 without gaps. Null texts are one group of their own, with the
     checksum of no bytes. Repeated rows each get a slot; other columns are ignored; an empty table gives an
-    empty result. If one group of equal texts is larger than a shard's share, its shard is that much larger.
+    empty result. If one group of equal texts is larger than a shard's share, it fills a
+    shard of its own, and the others stay near equal.
     """
     shard = shard_column(docs, shards, text_col, overhead)
     rows = saved(

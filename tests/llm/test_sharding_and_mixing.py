@@ -2,6 +2,7 @@ import os
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from feedkeeper.llm import mixing, sharding
@@ -46,6 +47,24 @@ def test_shards_of_a_corpus_are_near_equal(spark, data_root):
     assert len(sizes) == 10 and max(sizes) < 1.02 * sum(sizes) / 10
 
 
+def test_one_large_group_leaves_the_other_shards_near_equal(documents):
+    docs = documents([*((i, f"{i:050d}") for i in range(4000)), *((5000 + i, "same" * 1000) for i in range(33))])
+    sizes = sorted(r[1] for r in sharding.shard_documents(docs, 10).groupBy("shard").sum("size").collect())
+    assert len(sizes) == 10 and sizes[-1] == 33 * 4016 and sizes[-2] < 1.02 * sizes[0]
+
+
+def test_few_texts_fill_all_shards_within_the_smallest_capacity():
+    rng = np.random.default_rng(1)
+    for _ in range(300):
+        sizes, shards = rng.integers(1, rng.choice([5, 50, 900]), rng.integers(1, 60)), int(rng.integers(1, 12))
+        alone, cuts = sharding._plan(sizes, shards)
+        filled = [sizes[k] for k in alone]
+        others = np.delete(np.arange(len(sizes)), alone)
+        filled += [sizes[part].sum() for part in np.split(others, np.searchsorted(others, cuts)) if len(part)]
+        assert sum(filled) == sizes.sum() and len(filled) == min(shards, len(sizes))
+        assert max(filled) <= smallest_capacity(sizes.tolist(), shards)
+
+
 def test_no_documents(documents):
     none = documents([(1, "a")]).where("false")
     assert sharding.shard_documents(none).collect() == [] and mixing.mix(none).collect() == []
