@@ -1,7 +1,7 @@
 """Main text of web pages, without page furniture and without what a site repeats on its pages.
 
 Every element outside an article gets a hash of its subtree. Hashes are counted per host, and subtrees that
-recur on many pages of a host are its template and go. Elements whose tag, role or class says that they are
+recur on a large share of a host's pages are its template and go. Elements whose tag, role or class says that they are
 menus, footers, adverts, comments and the like go wherever they stand.
 """
 
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from feedkeeper.llm.storage import saved
 
-#: A subtree belongs to a host's template from this many pages on.
+#: A subtree belongs to a host's template from this many pages on, if they are also this share of the host's pages.
 TEMPLATE_PAGES = 5
+TEMPLATE_SHARE = 0.3
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -146,7 +147,7 @@ def read_page(html: str, template: Collection[int] = ()) -> tuple[list[str], set
     return blocks, hashes
 
 
-def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """(``page_id``, ``url``, ``text``) of every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Blocks of text stand in page order, two line breaks apart, with character references decoded and white
@@ -167,7 +168,9 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Data
     each = seen.select("page_id", "host", "copy", F.explode("subtrees").alias("subtree"))
     # Copies of one page count once: what only they share is their text, not a template.
     pages_with = each.select("host", "subtree", "copy").distinct().groupBy("host", "subtree").count()
-    recurring = pages_with.where(F.col("count") >= template_pages).drop("count")
+    host_pages = seen.select("host", "copy").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    recurring = pages_with.where(F.col("count") >= template_pages).join(host_pages, "host")
+    recurring = recurring.where(F.col("count") >= template_share * F.col("pages")).select("host", "subtree")
     # Per page, no more hashes than it has elements, however large its host's template is.
     on_page = each.join(recurring, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("template"))
 

@@ -35,5 +35,12 @@ def test_what_a_site_repeats_is_its_template(spark):
     assert found[41] == "shared words\n\n1"  # nor is what articles have in common
 
 
+def test_text_that_some_pages_of_a_large_host_share_is_kept(spark):
+    page = lambda i: f"<body><div>All our shops</div><div><p>Quote {i % 10}</p><p>Only on {i}</p></div></body>"
+    rows = [(i, f"http://a.example/{i}", page(i)) for i in range(80)]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Quote {i % 10}\n\nOnly on {i}" for i in range(80)}
+
+
 def test_no_pages(spark):
     assert pages.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
