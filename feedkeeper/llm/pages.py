@@ -2,7 +2,7 @@
 
 Every element outside an article gets a hash of its subtree. Hashes are counted per host, and subtrees that
 recur on a large share of a host's pages are its template and go. Elements whose tag, role or class says that they are
-menus, footers, adverts, comments and the like go wherever they stand.
+menus, footers, adverts, comments and the like go wherever they stand, unless they hold the page's article.
 """
 
 from __future__ import annotations
@@ -35,14 +35,21 @@ _INLINE = frozenset(
     " span strike strong sub sup time tt u var wbr".split()
 )
 _FURNITURE_TAGS = frozenset("nav footer aside form button select menu dialog head object audio video canvas".split())
+#: Articles in these are teasers for other pages.
+_ASIDES = frozenset("nav aside footer".split())
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar".split())
-_FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo|banner|cookies?|consent|gdpr|notice|notification"
-    r"|newsletter|subscribe|subscription|popup|modal|overlay|comments?|disqus|replies|sidebar|menu|nav|navbar|navigation|breadcrumbs?"
-    r"|footer|masthead|share|sharing|social|related|recommended|widget|pagination|pager|login|signup|search)(?:$|[\s_-])"
-    r"|^(?:site-?|page-?)?header$",
-    re.I,
+_FURNITURE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising sponsor sponsored promo banner cookie cookies consent gdpr notice"
+    " notification newsletter subscribe subscription popup modal overlay comment comments disqus replies sidebar menu nav navbar navigation"
+    " breadcrumb breadcrumbs footer masthead share sharing social related recommended widget pagination pager login signup search".split()
 )
+#: Words that say where furniture stands or what it is made of. Any other word, as in has-sidebar, makes a name no furniture.
+_PLACING_WORDS = frozenset(
+    "site page global main primary secondary top bottom left right header article post posts entry articles stories links link list items"
+    " item box block area section wrapper wrap container inner outer bar panel slot unit form button buttons icons message thread"
+    " media text dialog".split()
+)
+_HEADER_NAME = re.compile(r"(?:site-?|page-?)?header", re.I)
 _ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?(?=[\s/]|$)""", re.I)
 _CLOSES_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre"
@@ -51,6 +58,15 @@ _CLOSES_PARAGRAPH = frozenset(
 _CLOSES_ITSELF = frozenset("li dt dd tr td th option".split())
 
 
+def _names_furniture(names: str) -> bool:
+    """Whether one of the names in a class or id is made of furniture words, and of words for its place at most."""
+    for name in names.lower().split():
+        words = {word.rstrip("0123456789") for word in re.split("[-_]+", name)} - {""}
+        if words & _FURNITURE_WORDS and words <= _FURNITURE_WORDS | _PLACING_WORDS:
+            return True
+    return _HEADER_NAME.fullmatch(names) is not None
+
+
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _FURNITURE_TAGS or (tag == "header" and not in_article):
         return True
@@ -62,29 +78,32 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
             return True
         if name == "role" and value.lower() in _FURNITURE_ROLES:
             return True
-        if name in {"class", "id"} and _FURNITURE_NAMES.search(value):
+        if name in {"class", "id"} and _names_furniture(value):
             return True
     return False
 
 
 class _Element:
-    __slots__ = ("tag", "first_block", "parts", "gone", "article")
+    __slots__ = ("tag", "start", "first_block", "parts", "gone", "article")
 
-    def __init__(self, tag: str, first_block: int, gone: bool, article: bool) -> None:
-        self.tag, self.first_block, self.gone, self.article = tag, first_block, gone, article
+    def __init__(self, tag: str, start: int, first_block: int, gone: bool, article: bool) -> None:
+        self.tag, self.start, self.first_block, self.gone, self.article = tag, start, first_block, gone, article
         self.parts: list[str] = []
 
 
-def read_page(html: str, template: Collection[int] = ()) -> tuple[list[str], set[int]]:
+def read_page(html: str, template: Collection[int] = (), spared: frozenset[int] = frozenset()) -> tuple[list[str], set[int]]:
     """The page's text blocks without furniture and ``template`` subtrees, and the hashes of its subtrees.
 
     Hashes cover tags and text, not attributes, of block elements with text outside ``article`` and ``main``:
-    what articles of a site have in common is their own text.
+    what articles of a site have in common is their own text. Elements in ``spared`` (by where their tag ends) are
+    no furniture; where furniture holds the page's ``main``, or its only articles, the page is read again without it.
     """
+    held: dict[str, set[int]] = {"main": set(), "article": set()}
+    article_found = False
     blocks: list[str] = []
     hashes: set[int] = set()
     text: list[str] = []
-    top = _Element("", 0, False, False)
+    top = _Element("", 0, 0, False, False)
     stack = [top]
 
     def end_block() -> None:
@@ -137,14 +156,20 @@ def read_page(html: str, template: Collection[int] = ()) -> tuple[list[str], set
         end_block()
         if (top.tag == "p" and tag in _CLOSES_PARAGRAPH) or (top.tag == tag and tag in _CLOSES_ITSELF):
             close()
-        gone = top.gone or _is_furniture(tag, token["attributes"], top.article)
-        top = _Element(tag, len(blocks), gone, top.article or tag in {"article", "main"})
+        gone = top.gone or (at not in spared and _is_furniture(tag, token["attributes"], top.article))
+        if tag in held:
+            if not gone:
+                article_found = True
+            elif all(x.tag not in _ASIDES for x in stack):
+                held[tag].update(x.start for x in stack)
+        top = _Element(tag, at, len(blocks), gone, top.article or tag in {"article", "main"})
         stack.append(top)
     text.append(html[at:])
     while len(stack) > 1:
         close()
     end_block()
-    return blocks, hashes
+    wrappers = held["main"] or (set() if article_found else held["article"])
+    return read_page(html, template, spared | wrappers) if wrappers else (blocks, hashes)
 
 
 def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE) -> DataFrame:

@@ -17,6 +17,19 @@ def test_furniture_goes_wherever_it_stands():
     assert text_of(html) == ["Title", "Text", "End"]
 
 
+def test_layout_names_are_no_furniture():
+    for name in ("content has-sidebar", "no-comments", "with-menu", "search-results"):
+        assert text_of(f'<div class="{name}"><p>Text</p><article>More</article></div>') == ["Text", "More"]
+    for name in ("sidebar", "main-menu", "ad-box", "x cookie-notice", "ad_slot_3", "related-posts"):
+        assert text_of(f'<p>Text</p><div class="{name}"><p>no</p></div>') == ["Text"]
+
+
+def test_what_holds_the_article_is_no_furniture():
+    assert text_of('<div class="sidebar"><div id="menu"><p>a</p><main>Text</main></div></div><div class="ad">no</div>') == ["a", "Text"]
+    assert text_of("<form><article>Text</article></form><aside><article>no</article></aside>") == ["Text"]
+    assert text_of('<article>Text</article><div id="comments"><article>no</article></div>') == ["Text"]
+
+
 def test_broken_and_empty_pages():
     assert text_of("") == [] and text_of("plain text") == ["plain text"]
     assert text_of("<p>a<div>b</span></p>c <p") == ["a", "b", "c <p"]
