@@ -1,12 +1,9 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("log_docs", "doc_feed", "raw_docs", "tracker_log", "replay_status", "topics", "topic_checkpoints", "topic_arrivals")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -34,10 +31,3 @@ def data_root():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="feedkeeper-case-")
-
-
-def duck_for(folder: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con

@@ -5,6 +5,10 @@ import decimal
 import json
 from collections import Counter
 
+import duckdb
+
+TABLES = ("log_docs", "doc_feed", "raw_docs", "tracker_log", "replay_status", "topics", "topic_checkpoints", "topic_arrivals")
+
 
 def norm(value):
     if isinstance(value, float):
@@ -35,3 +39,10 @@ def assert_same(ours: Counter, expected: Counter):
     missing = list((expected - ours).elements())[:3]
     extra = list((ours - expected).elements())[:3]
     assert ours == expected, f"{sum(ours.values())} rows vs {sum(expected.values())}; missing {missing}; extra {extra}"
+
+
+def duck_for(folder: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con

@@ -5,9 +5,7 @@ import os
 import pytest
 
 from feedkeeper.plans import collection, raw, replay, streams, timestamps, topics, tracker
-from helpers import assert_same, duck_rows, spark_rows
-
-from conftest import duck_for
+from helpers import assert_same, duck_for, duck_rows, spark_rows
 
 CASES = {
     "collection_scan": (collection.collection_scan, collection.COLLECTION_SCAN_SQL),
