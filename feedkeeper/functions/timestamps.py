@@ -9,7 +9,7 @@ any ``spark.sql.session.timeZone`` (``date_format`` and ``timestamp_diff`` on
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Shapes of the timeStamp text the feed is known to carry, by name.  The
@@ -160,3 +160,9 @@ def parse_bound(value) -> Column:
     if parsed.tzinfo is not None:
         parsed = parsed.astimezone(_dt.timezone.utc).replace(tzinfo=None)
     return F.lit(parsed.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def utc_now(spark: SparkSession) -> Column:
+    """Now, as a UTC wall-clock ``timestamp_ntz``, which can be compared across sessions and zones."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), F.localtimestamp())

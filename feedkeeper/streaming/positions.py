@@ -11,18 +11,16 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from feedkeeper.functions.timestamps import utc_now
 from feedkeeper.sources import schemas
-from feedkeeper.sources.batches import read_batches, write_batch
+from feedkeeper.sources.batches import batch_labels, read_batches, read_labelled, write_batch
 from feedkeeper.streaming.topic import AVAILABLE_NOW, Trigger, finish, read_feed, stream_batch_label, topic_documents
 from feedkeeper.workspace import safe_name
 
-
-def save_time(spark: SparkSession):
-    """Now, as a UTC wall-clock ``timestamp_ntz`` (saves are compared across sessions and zones)."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), F.localtimestamp())
+START = T.StructType([T.StructField("start", T.LongType())])
 
 
 def save_positions(positions: DataFrame, table: str, label: str) -> None:
@@ -30,7 +28,7 @@ def save_positions(positions: DataFrame, table: str, label: str) -> None:
     stamped = positions.select(
         "topic_id",
         F.col("checkpoint_version").cast("bigint").alias("checkpoint_version"),
-        save_time(positions.sparkSession).alias("saved_at"),
+        utc_now(positions.sparkSession).alias("saved_at"),
     )
     write_batch(stamped, table, label)
 
@@ -69,6 +67,22 @@ def finish_catch_up(query: StreamingQuery, spark: SparkSession, topic_id: str, r
         save_positions(saved, saves, f"{safe_name(topic_id)}-{query.runId}")
 
 
+def start_of_checkpoint(spark: SparkSession, checkpoint: str, saves: str, topic_id: str, start: int | None) -> int | None:
+    """The version behind which a stream checkpoint began, fixed when it is first used.
+
+    A new checkpoint begins at the topic's saved position, or at ``start`` without one. A run that stopped between
+    saving its position and committing its batch repeats that batch, so it must see the same start again.
+    """
+    kept = f"{checkpoint.rstrip('/')}/start"
+    first = batch_labels(spark, kept, finished=True)
+    if first:
+        return read_labelled(spark, kept, START, first).first()["start"]
+    saved = last_position(spark, saves, topic_id)
+    start = start if saved is None else saved
+    write_batch(spark.createDataFrame([(start,)], START).coalesce(1), kept, "first")
+    return start
+
+
 class _ResumeBatchWriter:
     """Writes a run's deliveries, then the topic's position, which late documents never set back."""
 
@@ -99,10 +113,10 @@ def resume(
 ) -> StreamingQuery:
     """Deliver every matching document after the topic's position to ``sink``, saving the new position per run.
 
-    The position is the greatest one in ``saves``; ``start`` is where a topic without a save begins.
+    A new ``checkpoint`` begins behind the greatest position in ``saves``, or behind ``start`` where the topic has no
+    save. After that the checkpoint itself knows which files are still to be read.
     """
-    last = last_position(spark, saves, topic_id)
-    start = start if last is None else last
+    start = start_of_checkpoint(spark, checkpoint, saves, topic_id, start)
     stream = topic_documents(read_feed(spark, source, schemas.DOCS, file_glob), q, start)
     writer = stream.writeStream.foreachBatch(_ResumeBatchWriter(topic_id, sink, saves, start)).option(
         "checkpointLocation", checkpoint

@@ -129,3 +129,29 @@ def test_inferred_table_can_be_written_with_every_member(spark, scratch):
 def test_no_number_of_topics_is_refused(spark):
     settings = spark.range(1001).selectExpr("CAST(id AS STRING) topic_id", "'*' q", "'*' fl", "500 rows", "1000L interval_ms")
     assert len(topics.load_topics(settings)) == 1001
+
+
+def test_a_stop_between_saving_and_committing_loses_nothing(spark, scratch, monkeypatch):
+    """The position is saved, but the batch isn't committed; the restart repeats it and more arrives meanwhile."""
+
+    def restart():
+        checkpoint = f"{scratch}/checkpoint"
+        finish(positions.resume(spark, f"{scratch}/feed", "errors", "*", 5, f"{scratch}/sink", f"{scratch}/saves", checkpoint))
+
+    land(spark, f"{scratch}/feed", [doc(i, 100 + i) for i in range(8)])
+    save = positions.save_progress
+
+    def save_then_stop(*args, **kwargs):
+        save(*args, **kwargs)
+        raise RuntimeError("made-up failure for the test, after the position was saved")
+
+    monkeypatch.setattr(positions, "save_progress", save_then_stop)
+    with pytest.raises(Exception):
+        restart()
+    assert positions.last_position(spark, f"{scratch}/saves", "errors") == 107
+    monkeypatch.undo()
+    land(spark, f"{scratch}/feed", [doc(1, 50), doc(2, 300), doc(3, 4)])
+    restart()
+    restart()
+    found = sorted(r["version"] for r in read_batches(spark, f"{scratch}/sink", schemas.DOCS).collect())
+    assert found == [50, *range(100, 108), 300]
