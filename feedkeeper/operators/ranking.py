@@ -92,3 +92,17 @@ def max_before(df: DataFrame, order_col: str, value_col: str, name: str, num_ran
         .select(order_col, F.greatest(F.col("__carry"), F.col("__inside")).alias(name))
     )
     return df.join(marks, order_col, "left")
+
+
+def running_total(df: DataFrame, order_by: Sequence[str], value_col: str, name: str, num_ranges: int | None = None) -> DataFrame:
+    """Add ``name`` = the sum of ``value_col`` over all rows up to this one in the total order ``order_by``.
+
+    ``order_by`` must be unique per row and its columns non-null. Only one sum per range crosses ranges.
+    """
+    blocks = with_range_block(df, order_by, num_ranges=num_ranges)
+    sums = blocks.groupBy("__block").agg(F.sum(value_col).alias("__sum"))
+    earlier = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select("__block", F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__carry"))
+    inside = Window.partitionBy("__block").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.col("__carry") + F.sum(value_col).over(inside)
+    return blocks.join(F.broadcast(carried), "__block").withColumn(name, total).drop("__block", "__carry")

@@ -13,7 +13,7 @@ still being written, and reads start from it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +84,20 @@ def read_rows(spark: SparkSession, path: str) -> DataFrame:
     return read_labelled(spark, _views(path), schemas.TRACKER, [view]).union(read_labelled(spark, path, schemas.TRACKER, later))
 
 
+def read_made_of(spark: SparkSession, path: str, labels: Iterable[str]) -> DataFrame:
+    """The tracker as the given batches alone make it.
+
+    It starts from the newest compacted view that holds no other batch, so reading a past state opens few files too.
+    """
+    wanted = set(labels)
+    for view in reversed(batch_labels(spark, _covers(path), finished=True)):
+        covered = _covered_by(spark, path, view)
+        if covered <= wanted:
+            rows = read_labelled(spark, _views(path), schemas.TRACKER, [view])
+            return resolve(rows.union(read_labelled(spark, path, schemas.TRACKER, sorted(wanted - covered))))
+    return resolve(read_labelled(spark, path, schemas.TRACKER, sorted(wanted)))
+
+
 def read(spark: SparkSession, path: str) -> DataFrame:
     """The tracker at ``path`` as read back: one current row per key."""
     return resolve(read_rows(spark, path))
@@ -105,12 +119,16 @@ def _covers(path: str) -> str:
     return f"{path.rstrip('/')}/covered"
 
 
+def _covered_by(spark: SparkSession, path: str, view: str) -> set[str]:
+    return {row["label"] for row in read_labelled(spark, _covers(path), COVERED, [view]).collect()}
+
+
 def _compacted(spark: SparkSession, path: str) -> tuple[str | None, set[str]]:
     """The label of the newest finished view of a tracker, and the labels of the batches in it (one per write)."""
     views = batch_labels(spark, _covers(path), finished=True)
     if not views:
         return None, set()
-    return views[-1], {row["label"] for row in read_labelled(spark, _covers(path), COVERED, views[-1:]).collect()}
+    return views[-1], _covered_by(spark, path, views[-1])
 
 
 def compact_new_batches(spark: SparkSession, path: str) -> list[str]:

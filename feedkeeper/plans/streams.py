@@ -21,7 +21,7 @@ from feedkeeper.plans.sql import DOC_PAYLOAD, duck_instant, duck_match
 from feedkeeper.sources import schemas
 from feedkeeper.sources.batches import read_batches
 from feedkeeper.sources.tables import read_table, stream_path
-from feedkeeper.streaming import ingest, positions, volumes
+from feedkeeper.streaming import followups, ingest, positions, volumes
 from feedkeeper.streaming.topic import (
     Trigger,
     checkpoint_location,
@@ -282,3 +282,18 @@ FROM (SELECT * FROM (SELECT *, true AS snap FROM log_docs UNION ALL SELECT *, fa
       QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, snap DESC, file DESC NULLS LAST) = 1)
 GROUP BY ALL
 """
+
+
+def reject_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents once rejected for a missing key, with the newer version that settled them, if any."""
+    run = new_run_dir(spark, "reject_retry")
+    finish(followups.follow_rejects(spark, stream_path(data_dir, FEED), ingest.sink_under(run), f"{run}/versions", max_bytes_per_trigger=INTAKE_BYTES))
+    return followups.read_followups(spark, f"{run}/versions")
+
+
+REJECT_RETRY_SQL = """
+WITH rejected AS (SELECT id, count(DISTINCT version) AS rejections, max(version) AS last_rejected
+                  FROM doc_feed WHERE "timeStamp" IS NULL GROUP BY id)
+SELECT id, rejections, last_rejected, (SELECT min(version) FROM doc_feed d WHERE d.id = r.id AND d.version > r.last_rejected) AS settled_by
+FROM rejected r
+"""

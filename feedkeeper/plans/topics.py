@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedkeeper.operators import arrivals, profiles, topics
+from feedkeeper.operators import arrivals, dispatch, profiles, reconcile, topics, version_ranges
+from feedkeeper.operators.ranking import materialize
 from feedkeeper.plans.sql import duck_instant, duck_match
 from feedkeeper.sources.batches import write_batch
 from feedkeeper.sources.tables import read_table
@@ -155,3 +157,67 @@ SELECT t.topic_id, t.interval_ms, count(ms) AS documents, min(ms) FILTER (r * 10
   min(ms) FILTER (r * 100 >= n * 95) AS p95_ms, max(ms) AS max_ms
 FROM topics t LEFT JOIN ranked USING (topic_id) GROUP BY t.topic_id, t.interval_ms
 """
+
+
+def position_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's position as the version ranges that arrived; what is missing is sent and the new ranges are saved."""
+    feed, arrived = read_table(spark, data_dir, "doc_feed"), read_table(spark, data_dir, "topic_arrivals")
+    run = new_run_dir(spark, "position_ranges")
+    due = materialize(topics.fanout(feed, _topics(spark, data_dir)))
+    tables = version_ranges.RangeTables(f"{run}/ranges", f"{run}/sent")
+    version_ranges.save_ranges(version_ranges.arrived_ranges(due, arrived), tables)
+    before = version_ranges.read_ranges(spark, tables)
+    version_ranges.restart(feed, due, arrived, tables)
+    return before
+
+
+POSITION_RANGES_SQL = f"""
+WITH due AS (SELECT DISTINCT t.topic_id, d.id, d.version FROM topics t JOIN doc_feed d ON {duck_match('t.q', 'd')}),
+here AS (SELECT DISTINCT topic_id, id, version, 1 AS here FROM topic_arrivals),
+versions AS (SELECT topic_id, version, count(*) AS documents, count(*) > count(here) AS gap
+             FROM due LEFT JOIN here USING (topic_id, id, version) GROUP BY ALL),
+series AS (SELECT *, count_if(gap) OVER (PARTITION BY topic_id ORDER BY version) AS gaps FROM versions)
+SELECT topic_id, min(version) AS first_version, max(version) AS last_version, sum(documents)::BIGINT AS documents
+FROM series WHERE NOT gap GROUP BY topic_id, gaps
+"""
+
+
+def mirror_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that a topic's consumer holds at another version than it should, or should not hold at all.
+
+    The run folder gets the documents to ``send`` again and the ids to ``remove``.
+    """
+    configured = _topics(spark, data_dir)
+    feed, run = read_table(spark, data_dir, "doc_feed"), new_run_dir(spark, "mirror_reconcile")
+    pos = _positions(spark, data_dir, configured)
+    places = spark.createDataFrame([(t, p) for t, p in pos.items() if p is not None], "topic_id string, position long")
+    reconcile.held_documents(read_table(spark, data_dir, "topic_arrivals"), places).write.parquet(f"{run}/held")
+    reconcile.due_documents(feed, configured, pos).write.parquet(f"{run}/due")
+    held, due = spark.read.parquet(f"{run}/held"), spark.read.parquet(f"{run}/due")
+    reconcile.differences(held, due, ["topic_id", "id"]).write.parquet(f"{run}/differences")
+    found = spark.read.parquet(f"{run}/differences")
+    again = found.where("due_version IS NOT NULL").select("topic_id", "id", F.col("due_version").alias("version"))
+    feed.join(again, ["id", "version"]).dropDuplicates(["topic_id", "id"]).write.parquet(f"{run}/send")
+    found.where("due_version IS NULL").select("topic_id", "id").write.parquet(f"{run}/remove")
+    return found
+
+
+MIRROR_RECONCILE_SQL = f"""
+WITH p AS ({_POSITION_SQL}),
+newest AS (SELECT DISTINCT t.topic_id, d.id, d.version AS due_version, {duck_match('t.q', 'd')} AS matches
+           FROM topics t JOIN p USING (topic_id) JOIN doc_feed d ON d.version <= p.position
+           QUALIFY rank() OVER (PARTITION BY t.topic_id, d.id ORDER BY d.version DESC) = 1),
+held AS (SELECT topic_id, id, max(version) AS held_version FROM topic_arrivals JOIN p USING (topic_id) JOIN topics USING (topic_id)
+         WHERE version <= position GROUP BY ALL)
+SELECT topic_id, id, held_version, due_version
+FROM held FULL JOIN (SELECT topic_id, id, due_version FROM newest WHERE matches) USING (topic_id, id)
+WHERE held_version IS DISTINCT FROM due_version
+"""
+
+
+def topic_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document versions of each topic, found through an index of the topics' patterns, however many there are."""
+    return dispatch.dispatch(read_table(spark, data_dir, "doc_feed"), read_table(spark, data_dir, "topics"))
+
+
+TOPIC_DISPATCH_SQL = TOPIC_FANOUT_SQL
