@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedkeeper.functions.payloads import parse_object, string_member
+
 MATCH_ALL = ("*", "*:*")
 
 
@@ -61,3 +63,11 @@ def topic_predicate(q: str | None, columns: Sequence[str]) -> Column:
     if "*" not in pattern:
         return value == F.lit(pattern)
     return value.like(glob_to_like(pattern))
+
+
+def payload_predicate(q: str | None, payload: Column) -> Column:
+    """``topic_predicate`` for a document in JSON text: fields are the string members of the object, null is no match."""
+    if q is None or q in MATCH_ALL or ":" not in q:
+        return F.lit(q in MATCH_ALL)
+    field, pattern = q.split(":", 1)
+    return F.coalesce(string_member(parse_object(payload), field).like(glob_to_like(pattern)), F.lit(False))

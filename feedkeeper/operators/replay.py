@@ -71,6 +71,19 @@ def documents_to_resend(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return newest.withColumn("__day", F.substring("timeStamp", 1, 10)).join(asked, ["file", "__day"], "left_semi").select(*docs.columns)
 
 
+def entries_with_documents(wanted: DataFrame, sent: DataFrame) -> DataFrame:
+    """``ID`` of the pending entries (``ID, source, day``) that some document among ``sent`` belongs to."""
+    days = sent.select(F.col("file").alias("source"), F.substring("timeStamp", 1, 10).alias("day")).distinct()
+    return wanted.join(days, ["source", "day"], "left_semi").select("ID")
+
+
+def mark_done(status: DataFrame, ids: DataFrame) -> DataFrame:
+    """The status table with both flags of the entries in ``ids`` set to done; all else stays as it is."""
+    done = F.col("__done").isNotNull()
+    flags = {flag: F.when(done, F.lit("1")).otherwise(F.col(flag)) for flag in ("indexing", "persistence")}
+    return status.join(ids.distinct().withColumn("__done", F.lit(True)), "ID", "left").withColumns(flags).select(*status.columns)
+
+
 def pending_by_day(status: DataFrame, year: int, month: int, null_is_pending: bool = False) -> DataFrame:
     """The range query for every day of a month at once, labelled with its day.
 

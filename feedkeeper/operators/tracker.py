@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedkeeper.functions.payloads import MISSING_KEY, to_payload
+from feedkeeper.functions.payloads import MISSING_KEY, parse_object, string_member, to_payload
+from feedkeeper.functions.query import payload_predicate
 from feedkeeper.functions.timestamps import normalize_instant, parse_bound
 from feedkeeper.operators.latest import latest_per_key
 from feedkeeper.sources import schemas
@@ -208,3 +209,14 @@ def stale(tracker: DataFrame, docs: DataFrame, key: str = schemas.DEFAULT_KEY) -
     return joined.where(F.col("tracker_version") >= F.col("version")).select(
         "id", "version", key, "tracker_version"
     )
+
+
+def without_documents(rows: DataFrame, q: str) -> DataFrame:
+    """Tracker rows, superseded ones included, without any version of the documents that topic query ``q`` matches.
+
+    Where a document is left out, the newest other one under its key shows again.
+    """
+    tagged = rows.withColumn("__erased", payload_predicate(q, F.col("payload")))
+    doc_id = string_member(parse_object(F.col("payload")), "id").alias("__id")
+    erased = tagged.where("__erased").select(doc_id).where("__id IS NOT NULL").distinct()
+    return tagged.where("NOT __erased").withColumn("__id", doc_id).join(erased, "__id", "left_anti").select(*TRACKER_COLUMNS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from feedkeeper.functions.query import topic_predicate
 from feedkeeper.operators import history, profiles, topics
 from feedkeeper.operators.documents import union_snapshot
 from feedkeeper.operators.latest import latest_per_key
-from feedkeeper.plans.sql import duck_payload
+from feedkeeper.operators.silences import silences
+from feedkeeper.plans.sql import duck_instant, duck_payload
 from feedkeeper.sources import schemas
 from feedkeeper.sources.collection import preview as show_preview
 from feedkeeper.sources.collection import read_collection
@@ -178,3 +181,18 @@ SELECT id, version, file, message, "timeStamp", next_version,
     CASE WHEN "timeStamp" IS DISTINCT FROM t THEN 'timeStamp' END], lambda x: x IS NOT NULL) END AS changed
 FROM n
 """
+
+
+def silent_sources(spark: SparkSession, data_dir: str, min_gap: datetime.timedelta = datetime.timedelta(hours=24)) -> DataFrame:
+    """The stretches in which a log file sent nothing for longer than ``min_gap``, to notice senders that stopped."""
+    return silences(union_snapshot(read_table(spark, data_dir, "log_docs"), read_table(spark, data_dir, "doc_feed")), min_gap)
+
+
+SILENT_SOURCES_SQL = f"""
+WITH newest AS (SELECT * FROM (SELECT * FROM log_docs UNION ALL SELECT * FROM doc_feed)
+                QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, file DESC NULLS LAST, "timeStamp" DESC NULLS LAST) = 1),
+events AS (SELECT DISTINCT file, {duck_instant('"timeStamp"')} AS happened FROM newest WHERE file IS NOT NULL),
+following AS (SELECT file, happened AS silent_from, lead(happened) OVER (PARTITION BY file ORDER BY happened) AS silent_until
+              FROM events WHERE happened IS NOT NULL)
+SELECT * FROM following WHERE coalesce(silent_until, (SELECT max(happened) FROM events)) > silent_from + INTERVAL 24 HOUR
+"""

@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from feedkeeper.operators import documents
+from feedkeeper.operators.field_types import field_types
 from feedkeeper.sources import schemas
 from feedkeeper.sources.batches import read_batches, write_batch
 from feedkeeper.sources.tables import read_table
@@ -100,3 +101,8 @@ FROM (SELECT CASE WHEN reason <> 'malformed_json' OR reason IS NULL THEN
       FROM (SELECT DISTINCT * FROM ({CLASSIFIED_SQL})))
 GROUP BY service
 """
+
+
+def raw_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the schemaless documents with the JSON types that it takes, nested fields included."""
+    return field_types(read_table(spark, data_dir, "raw_docs"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedkeeper.functions.timestamps import format_wall_clock
-from feedkeeper.operators import replay
+from feedkeeper.operators import replay, tracker
 from feedkeeper.operators.documents import union_snapshot
-from feedkeeper.sources.batches import write_batch
+from feedkeeper.operators.ranking import materialize
+from feedkeeper.sources import schemas
+from feedkeeper.sources.batches import read_batches, write_batch
 from feedkeeper.sources.tables import read_table
 from feedkeeper.workspace import new_run_dir
 
@@ -130,3 +132,39 @@ newest AS (SELECT * FROM (SELECT * FROM log_docs UNION ALL SELECT * FROM doc_fee
 SELECT id, version, file, message, "timeStamp" FROM newest n
 WHERE EXISTS (SELECT 1 FROM wanted w WHERE w.source = n.file AND starts_with(n."timeStamp", w.day))
 """
+
+
+def replay_run(spark: SparkSession, data_dir: str, start="2024-03-01 00:00:00", end="2024-04-01 00:00:00") -> DataFrame:
+    """Replay the unfinished files of a date range into the tracker and return the status table with them done.
+
+    Entries are marked only after their documents are in the tracker. Pending entries without any document are listed
+    in the run folder's ``without_documents``.
+    """
+    run, status = new_run_dir(spark, "replay_run"), _status(spark, data_dir)
+    wanted = materialize(replay.pending_sources(status, start, end))
+    docs = union_snapshot(read_table(spark, data_dir, "log_docs"), read_table(spark, data_dir, "doc_feed"))
+    write_batch(replay.documents_to_resend(docs, wanted), f"{run}/sent", "replay")
+    sent = read_batches(spark, f"{run}/sent", schemas.DOCS)
+    tracker.append(read_table(spark, data_dir, "tracker_log"), f"{run}/tracker", "before")
+    tracker.append(tracker.tracker_rows(sent), f"{run}/tracker", "replay")
+    done = materialize(replay.entries_with_documents(wanted, sent))
+    write_batch(wanted.join(done, "ID", "left_anti"), f"{run}/without_documents", "replay")
+    write_batch(replay.mark_done(status, done), f"{run}/status", "replay")
+    return read_batches(spark, f"{run}/status", schemas.STATUS)
+
+
+REPLAY_RUN_SQL = f"""
+WITH newest AS (SELECT * FROM (SELECT * FROM log_docs UNION ALL SELECT * FROM doc_feed)
+                QUALIFY row_number() OVER (PARTITION BY id
+                  ORDER BY version DESC, file DESC NULLS LAST, message DESC NULLS LAST, "timeStamp" DESC NULLS LAST) = 1),
+days AS (SELECT DISTINCT file, left("timeStamp", 10) AS day FROM newest),
+pending AS (SELECT ID, strftime(Created_DATE, '%Y-%m-%d') AS day,
+              CASE WHEN json_valid(replay) THEN CASE WHEN json_type(replay) = 'OBJECT' AND json_type(replay, '$.source') = 'VARCHAR'
+                THEN replay->>'$.source' END END AS source
+            FROM replay_status WHERE Created_DATE > TIMESTAMP '2024-03-01 00:00:00'
+              AND Created_DATE < TIMESTAMP '2024-04-01 00:00:00' AND {_PENDING}),
+done AS (SELECT ID FROM pending p SEMI JOIN days d ON d.file = p.source AND d.day = p.day)
+SELECT s.ID, replay, Created_DATE, CASE WHEN d.ID IS NULL THEN indexing ELSE '1' END AS indexing,
+  CASE WHEN d.ID IS NULL THEN persistence ELSE '1' END AS persistence
+FROM replay_status s LEFT JOIN done d ON d.ID = s.ID
+"""

@@ -213,3 +213,24 @@ newest AS (SELECT id, version, "timeStamp" FROM doc_feed QUALIFY row_number() OV
 SELECT h."timeStamp", h.id, h.version, n.version AS current_version, n."timeStamp" AS "current_timeStamp"
 FROM held h JOIN newest n ON n.id = h.id WHERE n.version > h.version
 """
+
+
+def tracker_erase(spark: SparkSession, data_dir: str, q: str = "file:gateway/*") -> DataFrame:
+    """Erase the documents that match ``q`` from the tracker; the entries that they had overwritten come back.
+
+    The cleaned tracker is written to a new location, with no trace of the documents in superseded rows either.
+    """
+    target = f"{new_run_dir(spark, 'tracker_erase')}/tracker"
+    write_batch(tracker.without_documents(read_table(spark, data_dir, "tracker_log"), q), target, "cleaned")
+    return tracker.read(spark, target)
+
+
+TRACKER_ERASE_SQL = """
+WITH members AS (SELECT *, CASE WHEN json_type(doc, '$.id') = 'VARCHAR' THEN doc->>'$.id' END AS doc_id,
+                   coalesce(json_type(doc, '$.file') = 'VARCHAR' AND starts_with(doc->>'$.file', 'gateway/'), false) AS erased
+                 FROM (SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS doc
+                       FROM tracker_log))
+SELECT ID, kind, payload, version FROM members m
+WHERE NOT erased AND NOT EXISTS (SELECT 1 FROM members e WHERE e.erased AND e.doc_id = m.doc_id)
+QUALIFY row_number() OVER (PARTITION BY ID ORDER BY version DESC, payload DESC) = 1
+"""

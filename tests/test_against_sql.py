@@ -74,6 +74,13 @@ CASES = {
     "ingest_catch_up": (streams.ingest_catch_up, streams.INGEST_CATCH_UP_SQL),
     "log_volume_hourly": (streams.log_volume_hourly, streams.LOG_VOLUME_HOURLY_SQL),
     "replay_documents": (replay.replay_documents, replay.REPLAY_DOCUMENTS_SQL),
+    "position_ranges": (topics.position_ranges, topics.POSITION_RANGES_SQL),
+    "mirror_reconcile": (topics.mirror_reconcile, topics.MIRROR_RECONCILE_SQL),
+    "topic_dispatch": (topics.topic_dispatch, topics.TOPIC_DISPATCH_SQL),
+    "reject_retry": (streams.reject_retry, streams.REJECT_RETRY_SQL),
+    "tracker_erase": (tracker.tracker_erase, tracker.TRACKER_ERASE_SQL),
+    "replay_run": (replay.replay_run, replay.REPLAY_RUN_SQL),
+    "silent_sources": (collection.silent_sources, collection.SILENT_SOURCES_SQL),
 }
 
 FOLDERS = ("sf0.01", "odd")
