@@ -8,8 +8,10 @@ menus, footers, adverts, comments and the like go wherever they stand, unless th
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Collection, Iterator
 from html import unescape
+from itertools import takewhile
 
 import pyarrow as pa
 import xxhash
@@ -22,13 +24,15 @@ from feedkeeper.llm.storage import saved
 TEMPLATE_PAGES = 5
 TEMPLATE_SHARE = 0.3
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:"[^"]*+"|'[^']*+'|[^>"'])*+)>"""
-    r"|</?[a-z][^>]*+>|<[!?][^>]*+>",
-    re.S | re.I,
+_MARKUP = (
+    r"<!--.*?(?:-->|(?P<open_comment>\Z))"
+    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*+>.*?(?:</(?P=raw)\s*>|(?P<open_raw>\Z))"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>%s)>"
+    r"|(?P<unclosed></?[a-z][^>]*+>)|<[!?][^>]*+>"
 )
+_TOKEN = re.compile(_MARKUP % """(?:"[^"]*+"|'[^']*+'|[^>"'])*+""", re.S | re.I)
+#: For the rest of a page after a quote that is never closed.
+_TOKEN_WITHOUT_QUOTES = re.compile(_MARKUP % "[^>]*+", re.S | re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter output q ruby rp rt s samp small"
@@ -49,6 +53,10 @@ _PLACING_WORDS = frozenset(
     " item box block area section wrapper wrap container inner outer bar panel slot unit form button buttons icons message thread"
     " media text dialog".split()
 )
+#: Inside an article these name a part of the text, such as a restaurant's menu.
+_TEXT_IN_ARTICLES = frozenset("menu notice search".split())
+#: Outside articles, names of what stands around the text.
+_FRAME_NAMES = frozenset("legal imprint colophon copyright site-info siteinfo top-bar topbar".split())
 _HEADER_NAME = re.compile(r"(?:site-?|page-?)?header", re.I)
 _ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?(?=[\s/]|$)""", re.I)
 _CLOSES_PARAGRAPH = frozenset(
@@ -58,11 +66,13 @@ _CLOSES_PARAGRAPH = frozenset(
 _CLOSES_ITSELF = frozenset("li dt dd tr td th option".split())
 
 
-def _names_furniture(names: str) -> bool:
+def _names_furniture(names: str, in_article: bool) -> bool:
     """Whether one of the names in a class or id is made of furniture words, and of words for its place at most."""
     for name in names.lower().split():
         words = {word.rstrip("0123456789") for word in re.split("[-_]+", name)} - {""}
-        if words & _FURNITURE_WORDS and words <= _FURNITURE_WORDS | _PLACING_WORDS:
+        if words & _FURNITURE_WORDS and words <= _FURNITURE_WORDS | _PLACING_WORDS and not (in_article and words <= _TEXT_IN_ARTICLES):
+            return True
+        if not in_article and name in _FRAME_NAMES:
             return True
     return _HEADER_NAME.fullmatch(names) is not None
 
@@ -78,7 +88,7 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
             return True
         if name == "role" and value.lower() in _FURNITURE_ROLES:
             return True
-        if name in {"class", "id"} and _names_furniture(value):
+        if name in {"class", "id"} and _names_furniture(value, in_article):
             return True
     return False
 
@@ -105,6 +115,7 @@ def read_page(html: str, template: Collection[int] = (), spared: frozenset[int]
     text: list[str] = []
     top = _Element("", 0, 0, False, False)
     stack = [top]
+    open_tags: Counter[str] = Counter()
 
     def end_block() -> None:
         if text:
@@ -119,6 +130,7 @@ def read_page(html: str, template: Collection[int] = (), spared: frozenset[int]
         nonlocal top
         end_block()
         done = stack.pop()
+        open_tags[done.tag] -= 1
         top = stack[-1]
         if done.parts:
             value = xxhash.xxh64_intdigest("\0".join([done.tag, *done.parts])) >> 1
@@ -128,8 +140,12 @@ def read_page(html: str, template: Collection[int] = (), spared: frozenset[int]
                 if value in template:
                     del blocks[done.first_block :]
 
-    at = 0
-    for token in _TOKEN.finditer(html):
+    # Each step looks no further than the last ">", and past an unclosed quote only once, so time grows with length.
+    at, end, pattern, tail = 0, html.rfind(">") + 1, _TOKEN, True
+    while token := pattern.search(html, at, end):
+        if token["unclosed"]:
+            pattern = _TOKEN_WITHOUT_QUOTES
+        tail = token["open_comment"] is None and token["open_raw"] is None
         if token.start() > at:
             text.append(html[at : token.start()])
         at = token.end()
@@ -142,7 +158,7 @@ def read_page(html: str, template: Collection[int] = (), spared: frozenset[int]
             elif not token["end"] or all(x.tag != tag for x in stack[-3:]):
                 continue
         if token["end"]:
-            if any(x.tag == tag for x in stack):
+            if open_tags[tag]:
                 while top.tag != tag:
                     close()
                 close()
@@ -160,11 +176,14 @@ def read_page(html: str, template: Collection[int] = (), spared: frozenset[int]
         if tag in held:
             if not gone:
                 article_found = True
-            elif all(x.tag not in _ASIDES for x in stack):
-                held[tag].update(x.start for x in stack)
+            elif not any(open_tags[aside] for aside in _ASIDES):
+                # Where an element is held already, so are all around it.
+                held[tag].update(x.start for x in takewhile(lambda x: x.start not in held[tag], reversed(stack)))
         top = _Element(tag, at, len(blocks), gone, top.article or tag in {"article", "main"})
         stack.append(top)
-    text.append(html[at:])
+        open_tags[tag] += 1
+    if tail:
+        text.append(html[at:].partition("<!--")[0])
     while len(stack) > 1:
         close()
     end_block()

@@ -24,7 +24,7 @@ from feedkeeper.llm.suffixes import repeated_starts
 LENGTH = 400
 KEY_BYTES = 128
 #: Different segments with one key that are compared in one task; larger groups are counted string by string.
-MOST_COMPARED = 2000
+MOST_COMPARED = 500
 #: Bytes of segments that are put into suffix order at a time.
 SORTED_BYTES = 1 << 20
 _PIECE = 1 << 22

@@ -1,3 +1,5 @@
+import time
+
 from feedkeeper.llm import pages
 
 
@@ -57,3 +59,32 @@ def test_text_that_some_pages_of_a_large_host_share_is_kept(spark):
 
 def test_no_pages(spark):
     assert pages.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
+def test_time_grows_with_the_length_of_broken_pages():
+    """Made-up pages that would take hours if every tag were searched for up to the end of the page."""
+    size = 1 << 20
+    broken = [
+        "<a " * (size // 3),
+        '<a ">" ' * (size // 7),
+        "<div>" * (size // 10) + "</b></section>" * (size // 28),
+        "<nav>" + "<article>" * (size // 9),
+        "<div class=ad><article>" * (size // 23),
+        "<!-- " * (size // 5),
+        "<script>" * (size // 8),
+    ]
+    for html in broken:
+        began = time.process_time()
+        text_of(html)
+        assert time.process_time() - began < 20, html[:40]
+
+
+def test_what_is_never_closed():
+    assert text_of("<p>a</p>b <!-- c") == ["a", "b"] and text_of("<p>a</p><script>b") == ["a"]
+    assert text_of('<p>a</p><a href="x>b</a><p>c</p>') == ["a", "b", "c"]
+    assert text_of("<p>a</p><style>b > c") == ["a"] and text_of("a <!-- b > c") == ["a"]
+
+
+def test_names_that_mean_text_inside_an_article():
+    assert text_of('<article><section id="menu"><p>Soup</p></section><div class="ad">buy</div></article>') == ["Soup"]
+    assert text_of('<p>Text</p><div id="menu">a</div><div class="legal">Imprint</div><div class="site-info">b</div><div id="top-bar">c</div>') == ["Text"]
