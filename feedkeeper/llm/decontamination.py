@@ -1,6 +1,6 @@
 """Find training documents that hold passages of benchmark items, edited copies included.
 
-The benchmark's word n-grams are counted over the whole corpus, and each item is looked up by all that occur there,
+The benchmark's word n-grams, which leave a gap for one changed word, are counted over the whole corpus, and each item is looked up by all that occur there,
 save those far too common to mark a copy. Where a document shares one, the item is aligned with the words around it
 (Smith-Waterman), which finds the best matching stretch although words were changed, added or left out.
 """
@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEED_WORDS = 3
+#: Places of an n-gram's words. With the gap, n-grams survive where as much as every third word was changed.
+SEED_PLACES = (0, 1, 3)
+SEED_WORDS = SEED_PLACES[-1] + 1
 #: An n-gram is too common when it alone would have more than so many items looked at per document of the corpus.
 MOST_LOOKS = 1.0
 #: Of so many n-grams in a row, the rarest is kept however common it is, so that every part of an item can be found.
@@ -30,7 +32,7 @@ QUOTED_WORDS = 13
 LONG_ITEM = 100
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Benchmark text that is searched for at once; a larger benchmark is searched for in several passes.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -43,7 +45,7 @@ def split_words(text: bytes | None) -> list[bytes]:
 
 
 def _seeds(words: list[bytes]) -> Iterator[bytes]:
-    return map(b" ".join, zip(*(words[i:] for i in range(SEED_WORDS))))
+    return map(b" ".join, zip(*(words[i:] for i in SEED_PLACES)))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -154,7 +156,8 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SCOR
     """One row per document and benchmark item that it holds a copy of: ``doc_id``, ``item_id``, ``score``, ``end_word``.
 
     ``score`` is the alignment score as a share of the item's own (1: whole and unchanged). Copies score
-    ``least`` or quote at least ``QUOTED_WORDS`` words. Repeated rows come back repeated. Null and empty texts hold nothing; an empty benchmark gives an empty result.
+    ``least`` or quote at least ``QUOTED_WORDS`` words. Items of fewer than ``SEED_WORDS`` words are not searched for.
+    Repeated rows come back repeated. Null and empty texts hold nothing; an empty benchmark gives an empty result.
     """
     out = "doc_id long, item_id long, score double, end_word long"
     found = docs.sparkSession.createDataFrame([], out)

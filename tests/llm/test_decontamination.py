@@ -42,11 +42,11 @@ def test_finds_exact_and_edited_copies_only(spark, documents):
     assert clean.columns == docs.columns and sorted(r["doc_id"] for r in clean.collect()) == [3, 4, 5, 7]
 
 
-def test_finds_copies_with_every_fourth_or_fifth_word_changed(spark, documents):
+def test_finds_copies_with_every_third_to_fifth_word_changed(spark, documents):
     """Made-up items; their only copies are the edited ones, so most n-grams of an item occur nowhere."""
     rng = random.Random(5)
     items = [["".join(rng.choices("abcdefgh", k=6)) for _ in range(42)] for _ in range(20)]
-    edited = [(i, " ".join(w if k % (4 + i % 2) else f"new{k}" for k, w in enumerate(words))) for i, words in enumerate(items)]
+    edited = [(i, " ".join(w if k % (3 + i % 3) else f"new{k}" for k, w in enumerate(words))) for i, words in enumerate(items)]
     benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
     found = decontamination.find_copies(documents(edited), benchmark).collect()
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(20)]
