@@ -15,7 +15,7 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedkeeper.llm.components import connected_components
@@ -203,11 +203,18 @@ def near_duplicates(
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One document of each group of near-duplicates, the one of smallest ``doc_id``, with all its columns.
 
-    Rows that repeat an id are one document. Rows without an id go by a number made from their text, greater than
+    Rows that repeat an id are one document; of different ones, the row of smallest text stays. Rows without an id go by a number made from their text, greater than
     other ids, so that they stay unless a document with an id is close to them.
     """
     by_text = F.xxhash64("text").bitwiseOR(F.lit(1 << 62)).bitwiseAND(F.lit((1 << 63) - 1))
     named = docs.withColumn("_document", F.coalesce(F.col("doc_id").cast("long"), by_text))
     groups = near_duplicates(named, shingle_words, max_distance, id_col="_document")
-    kept = saved(groups.where("doc_id = component_id").select(F.col("doc_id").alias("_document")).distinct(), "kept-documents")
-    return named.join(kept, "_document", "left_semi").dropDuplicates(["_document"]).select(*docs.columns)
+    kept = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_document")).agg((F.count("*") > 1).alias("_repeated"))
+    kept = saved(kept, "kept-documents")
+    rows = named.join(kept, "_document")
+    once = rows.where("NOT _repeated").select(*docs.columns)
+    if kept.where("_repeated").isEmpty():
+        return once
+    # Only rows that share their id have to meet in one place.
+    first = F.row_number().over(Window.partitionBy("_document").orderBy("text", F.xxhash64(*docs.columns)))
+    return once.union(rows.where("_repeated").withColumn("_place", first).where("_place = 1").select(*docs.columns))
