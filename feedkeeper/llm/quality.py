@@ -57,7 +57,7 @@ class ByteNetwork:
         """Byte values and repeat flags in rows of half a chunk, the end filled up with "no byte"."""
         data = np.frombuffer(text, np.uint8)
         rows = max(2, -(-len(data) // HALF))
-        values, flags = np.full(rows * HALF, 256), np.zeros(rows * HALF, np.float32)
+        values, flags = np.full(rows * HALF, 256, np.uint16), np.zeros(rows * HALF, bool)
         values[: len(data)], flags[: len(data)] = data, _repeats(data)
         return values.reshape(rows, HALF), flags.reshape(rows, HALF)
 

@@ -46,15 +46,30 @@ def _words(text: str) -> set[str]:
     return set(_WORD.findall(text.lower()))
 
 
-def _told_apart(texts: list[str], labels: np.ndarray, most: int) -> list[list[int]]:
+def _counted(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a text's features, and how many of its words have each."""
+    return np.unique(np.array([_bucket(x) for word in _words(text) for x in _features(word)], np.int64), return_counts=True)
+
+
+def _table(counts: list[tuple[np.ndarray, np.ndarray]], buckets: list[int]) -> np.ndarray:
+    """Feature values of texts for the chosen buckets."""
+    column = np.full(BUCKETS, -1, np.int32)
+    column[buckets] = np.arange(len(buckets))
+    table = np.zeros((len(counts), len(buckets)), np.float32)
+    for row, (found, n) in zip(table, counts):
+        at = column[found]
+        row[at[at >= 0]] = np.sqrt(n[at >= 0])
+    return table
+
+
+def _told_apart(counts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, most: int) -> list[list[int]]:
     """For each column of labels, the features whose presence goes with one of the labels most strongly.
 
     Counting in fixed arrays keeps the memory independent of how many different words there are.
     """
     everywhere = np.zeros(BUCKETS, np.int32)
     positive = np.zeros((labels.shape[1], BUCKETS), np.int32)
-    for text, marks in zip(texts, labels):
-        found = np.array(list({_bucket(x) for word in _words(text) for x in _features(word)}), np.int64)
+    for (found, _), marks in zip(counts, labels):
         everywhere[found] += 1
         for k in np.flatnonzero(marks):
             positive[k, found] += 1
@@ -122,9 +137,11 @@ class ClassifierChain:
     def fit(self, texts: list[str], labels: np.ndarray, features: int = FEATURES) -> ClassifierChain:
         """``labels`` has a column of 0 and 1 for each category, rows in an order that does not depend on them.
 
-        Each category has features of its own, and its model sees those and the earlier probabilities.
+        Each category has features of its own, and its model sees those and the earlier probabilities. The models
+        behind out-of-fold predictions choose their features without the fold's labels too.
         """
-        chosen = _told_apart(texts, labels, features)
+        counts = [_counted(text) for text in texts]
+        chosen = _told_apart(counts, labels, features)
         self.met.clear()
         column = {bucket: i for i, bucket in enumerate(dict.fromkeys(x for found in chosen for x in found))}
         self.width = len(column)
@@ -132,12 +149,16 @@ class ClassifierChain:
         rows = np.array([self._row(text) for text in texts], np.float32).reshape(len(texts), self.width + 1)
         earlier = np.zeros((len(texts), 0))
         fold = np.arange(len(texts)) % FOLDS
-        for y, found in zip(labels.T, chosen):
+        of_fold = [_told_apart([x for x, f in zip(counts, fold) if f != k], labels[fold != k, :-1], features) for k in range(FOLDS)]
+        for place, (y, found) in enumerate(zip(labels.T, chosen)):
             self.columns.append(np.array([*(column[x] for x in found), self.width]))
             x = np.column_stack([rows[:, self.columns[-1]], earlier])
             self.weights.append(_fit_linear(x, y))
+            if place == labels.shape[1] - 1:
+                break
             unseen = np.zeros(len(texts))
             for k in range(FOLDS):
+                x = np.column_stack([_table(counts, of_fold[k][place]), rows[:, -1], earlier])
                 unseen[fold == k] = _probability(x[fold == k], _fit_linear(x[fold != k], y[fold != k]))
             earlier = np.column_stack([earlier, unseen])
         return self

@@ -106,3 +106,21 @@ def test_models_without_labels_or_texts(documents, labels):
     assert all(r["scores"][0] < 0.01 for r in toxicity.score_toxicity(docs, chain).collect())
     one_label = labels([(i, 1, None) for i in range(9)])
     assert quality.score_quality(docs, quality.train(docs, one_label)).count() == 3
+
+
+def test_training_texts_are_bounded_in_bytes(documents, labels, monkeypatch):
+    docs, marks = documents([(i, "x" * 1000) for i in range(90)]), labels([(i, i % 2, 0) for i in range(90)])
+    whole = samples.labelled_sample(docs, marks, ["quality"], 50)
+    monkeypatch.setattr(samples, "SAMPLED_BYTES", 10_500)
+    part = samples.labelled_sample(docs, marks, ["quality"], 50)
+    assert len(whole) == 50 and len(part) == 10 and set(part["doc_id"]) < set(whole["doc_id"])
+
+
+def test_features_for_unseen_documents_are_chosen_without_their_labels(monkeypatch):
+    """Made-up texts whose words are all their own: nothing can be learned about an unseen one."""
+    seen = []
+    choose = toxicity._told_apart
+    monkeypatch.setattr(toxicity, "_told_apart", lambda counts, marks, most: seen.append(len(counts)) or choose(counts, marks, most))
+    marks = np.array([[i % 2, i % 2] for i in range(50)], float)
+    toxicity.ClassifierChain(["first", "second"]).fit([f"w{'abcdefghij'[i % 10]}{'klmno'[i // 10]}" for i in range(50)], marks)
+    assert seen == [50] + [40] * toxicity.FOLDS
