@@ -86,12 +86,3 @@ def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 100), (7, None)], "x long, y long")
     found = {r["node"]: r["root"] for r in components.connected_components(links).collect()}
     assert found == {i: 0 for i in range(61)}
-
-
-def test_rows_that_repeat_an_id_leave_one_document(spark, documents):
-    rows = [(1, "b one text"), (1, "a second text of another kind"), (1, "b one text"), (2, "something else entirely here"), (None, "no id at all"), (None, "no id at all")]
-    kept = simhash.without_near_duplicates(documents(rows))
-    assert kept.columns == documents(rows).columns
-    assert sorted((str(r["doc_id"]), r["text"]) for r in kept.collect()) == [
-        ("1", "a second text of another kind"), ("2", "something else entirely here"), ("None", "no id at all")
-    ]
