@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedkeeper.llm.storage import saved
+from feedkeeper.llm.storage import saved, temporary_tables
 from feedkeeper.llm.suffixes import repeated_starts
 
 LENGTH = 400
@@ -167,17 +167,18 @@ def _counted(variants: DataFrame, length: int) -> DataFrame:
 
 def repeated_segments(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """(``row``, ``crc``, ``segments``): for each text, its segments that hold repeated strings, with their spans."""
-    found = saved(_all_segments(texts, length), "segments")
-    again = saved(found.groupBy("key").agg(F.sum("n").alias("times")).where("times > 1").select("key"), "repeated-keys")
-    shared = saved(found.join(again, "key"), "shared-segments")
-    variants = saved(shared.groupBy("key", "segment").agg(F.sum("n").alias("n"), F.min(F.struct("row", "crc")).alias("at")), "segment-variants")
-    several = saved(variants.groupBy("key").agg(F.count("*").alias("variants")).where("variants > 1"), "keys-with-variants")
-    different = saved(_segment_texts(texts, variants.join(several, "key"), length), "segment-texts").join(several, "key")
-    compared = _compared(different.where(F.col("variants") <= MOST_COMPARED), length)
-    counted = _counted(different.where(F.col("variants") > MOST_COMPARED), length)
-    copies = variants.where("n > 1").select("key", "segment", F.lit(None).cast(_SPANS).alias("spans"))  # null: all of it
-    partly = compared.union(counted).where(F.size("spans") > 0).join(copies, ["key", "segment"], "left_anti")
-    spans = saved(copies.union(partly), "segment-spans")
+    with temporary_tables(texts.sparkSession):
+        found = saved(_all_segments(texts, length), "segments")
+        again = saved(found.groupBy("key").agg(F.sum("n").alias("times")).where("times > 1").select("key"), "repeated-keys")
+        shared = saved(found.join(again, "key"), "shared-segments", keep=True)
+        variants = saved(shared.groupBy("key", "segment").agg(F.sum("n").alias("n"), F.min(F.struct("row", "crc")).alias("at")), "segment-variants")
+        several = saved(variants.groupBy("key").agg(F.count("*").alias("variants")).where("variants > 1"), "keys-with-variants")
+        different = saved(_segment_texts(texts, variants.join(several, "key"), length), "segment-texts").join(several, "key")
+        compared = _compared(different.where(F.col("variants") <= MOST_COMPARED), length)
+        counted = _counted(different.where(F.col("variants") > MOST_COMPARED), length)
+        copies = variants.where("n > 1").select("key", "segment", F.lit(None).cast(_SPANS).alias("spans"))  # null: all of it
+        partly = compared.union(counted).where(F.size("spans") > 0).join(copies, ["key", "segment"], "left_anti")
+        spans = saved(copies.union(partly), "segment-spans", keep=True)
     return shared.join(spans, ["key", "segment"]).groupBy("row", "crc").agg(F.collect_set(F.struct("key", "segment", "spans")).alias("segments"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedkeeper.llm.components import connected_components
-from feedkeeper.llm.storage import saved
+from feedkeeper.llm.storage import saved, temporary_tables
 
 BITS = 64
 SEED = 42
@@ -190,12 +190,14 @@ def near_duplicates(
     back repeated; other columns of ``docs`` are ignored; an empty table gives an empty result.
     """
     known = saved(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
-    prints = saved(known.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = connected_components(linked_fingerprints(prints, max_distance)).withColumnRenamed("node", "fp")
-    members = saved(prints.join(roots, "fp"), "linked-fingerprints")
-    groups = members.join(members.groupBy("root").agg(F.min("first_id").alias("group_id")), "root").select("fp", "group_id")
-    classes = prints.join(groups, "fp", "left").select("fp", F.coalesce("group_id", "first_id").alias("component_id"))
-    return known.join(saved(classes, "fingerprint-groups"), "fp").select(
+    with temporary_tables(docs.sparkSession):
+        prints = saved(known.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+        roots = connected_components(linked_fingerprints(prints, max_distance)).withColumnRenamed("node", "fp")
+        members = saved(prints.join(roots, "fp"), "linked-fingerprints")
+        groups = members.join(members.groupBy("root").agg(F.min("first_id").alias("group_id")), "root").select("fp", "group_id")
+        classes = prints.join(groups, "fp", "left").select("fp", F.coalesce("group_id", "first_id").alias("component_id"))
+        groups = saved(classes, "fingerprint-groups", keep=True)
+    return known.join(groups, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -208,6 +210,7 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distanc
     """
     by_text = F.xxhash64("text").bitwiseOR(F.lit(1 << 62)).bitwiseAND(F.lit((1 << 63) - 1))
     named = docs.withColumn("_document", F.coalesce(F.col("doc_id").cast("long"), by_text))
-    groups = near_duplicates(named, shingle_words, max_distance, id_col="_document")
-    kept = saved(groups.where("doc_id = component_id").select(F.col("doc_id").alias("_document")).distinct(), "kept-documents")
+    with temporary_tables(docs.sparkSession):
+        groups = near_duplicates(named, shingle_words, max_distance, id_col="_document")
+        kept = saved(groups.where("doc_id = component_id").select(F.col("doc_id").alias("_document")).distinct(), "kept-documents", keep=True)
     return named.join(kept, "_document", "left_semi").dropDuplicates(["_document"]).select(*docs.columns)
