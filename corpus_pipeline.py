@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedkeeper.llm import decontamination, jobs, mixing, sharding, simhash, toxicity
-from feedkeeper.llm.storage import saved
+from feedkeeper.llm.storage import saved, temporary_tables
 from feedkeeper.sources.tables import read_table
 
 
@@ -49,8 +49,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder of tables."""
+    """Apply all stages to the ``documents`` of a folder of tables.
+
+    The documents after each stage stay under ``spark.checkpoint.dir``; what a stage saved on its way is removed.
+    """
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, data_dir), name)
+        with temporary_tables(spark):
+            docs = saved(stage(spark, docs, data_dir), name, keep=True)
     return docs
