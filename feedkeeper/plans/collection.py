@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedkeeper.functions.fields import parse_field_list
 from feedkeeper.functions.payloads import to_payload
 from feedkeeper.functions.query import topic_predicate
-from feedkeeper.operators import history, profiles, topics
+from feedkeeper.operators import history, log_files, profiles, topics
 from feedkeeper.operators.documents import union_snapshot
 from feedkeeper.operators.latest import latest_per_key
 from feedkeeper.operators.silences import silences
@@ -20,6 +20,7 @@ from feedkeeper.sources.collection import preview as show_preview
 from feedkeeper.sources.collection import read_collection
 from feedkeeper.sources.tables import read_table, table_path
 from feedkeeper.streaming.topic import select_topic
+from feedkeeper.workspace import new_run_dir
 
 ALL_FIELDS = tuple(schemas.DOCS.fieldNames())
 
@@ -196,3 +197,21 @@ following AS (SELECT file, happened AS silent_from, lead(happened) OVER (PARTITI
               FROM events WHERE happened IS NOT NULL)
 SELECT * FROM following WHERE coalesce(silent_until, (SELECT max(happened) FROM events)) > silent_from + INTERVAL 24 HOUR
 """
+
+
+def archive_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each source log file together again, day by day, to archive it or hand it to tools that read files."""
+    docs = union_snapshot(read_table(spark, data_dir, "log_docs"), read_table(spark, data_dir, "doc_feed"))
+    return log_files.archive_log_files(docs, new_run_dir(spark, "archive_log_files"))
+
+
+ARCHIVE_LOG_FILES_SQL = f"""
+WITH newest AS (SELECT * FROM (SELECT * FROM log_docs UNION ALL SELECT * FROM doc_feed)
+                QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC,
+                  file DESC NULLS LAST, message DESC NULLS LAST, "timeStamp" DESC NULLS LAST) = 1),
+lines AS (SELECT *, {duck_instant('"timeStamp"')} AS happened FROM newest WHERE file IS NOT NULL AND message IS NOT NULL),
+texts AS (SELECT file, CAST(happened AS DATE) AS day, count(*) AS lines,
+            string_agg(message || chr(10), '' ORDER BY happened, version, id) AS content
+          FROM lines GROUP BY file, day)
+SELECT file, day, lines, strlen(content) AS bytes, sha256(content) AS sha256 FROM texts
+"""

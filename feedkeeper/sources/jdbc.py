@@ -6,7 +6,8 @@ then folded into the tracker by one set-based ``MERGE`` that only lets a
 newer version (or, at equal version, a greater payload) replace a row.
 Running the same batch again therefore leaves the table unchanged, and
 values never enter SQL text: they travel as JDBC parameters of the writer.
-The statement is standard SQL; pass ``merge_sql`` for a dialect without it.
+The statement is standard SQL; pass ``merge_sql`` for a dialect without it, with
+``{table}`` and ``{staging}`` where the names of the two tables belong.
 """
 
 from __future__ import annotations
@@ -44,6 +45,12 @@ def merge_statement(table: str, staging: str) -> str:
     )
 
 
+def _merge(table: str, staging: str, merge_sql: str | None) -> str:
+    if merge_sql is None:
+        return merge_statement(table, staging)
+    return merge_sql.replace("{table}", check_identifier(table)).replace("{staging}", check_identifier(staging))
+
+
 def _execute(spark: SparkSession, url: str, props: Mapping[str, str], statements: list[str]) -> None:
     """Run a few statements in one transaction on the driver (set-based work, not per row).
 
@@ -100,7 +107,7 @@ def upsert_jdbc(
         .jdbc(url, staging, properties=props)
     )
     try:
-        _execute(rows.sparkSession, url, props, [merge_sql or merge_statement(table, staging)])
+        _execute(rows.sparkSession, url, props, [_merge(table, staging, merge_sql)])
     finally:
         _execute(rows.sparkSession, url, props, [f"DROP TABLE {staging}"])
 

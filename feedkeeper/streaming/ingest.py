@@ -23,6 +23,7 @@ from feedkeeper.functions.payloads import to_payload
 from feedkeeper.operators import documents, tracker
 from feedkeeper.sources import schemas
 from feedkeeper.sources.batches import create_table, read_batches, write_batch
+from feedkeeper.sources.jdbc import DEFAULT_COLUMN_TYPES, upsert_jdbc
 from feedkeeper.operators.latest import latest_per_key
 from feedkeeper.streaming.topic import AVAILABLE_NOW, Trigger, read_feed, stream_batch_label, topic_documents
 
@@ -232,53 +233,67 @@ def console(
     return trigger.apply(writer).start()
 
 
-class _JdbcBatchWriter:
-    """foreachBatch body with the tracker in a SQL database; rejects stay on files."""
+class _StoreBatchWriter:
+    """foreachBatch body with the tracker in another store; rejects stay on files."""
 
-    def __init__(self, rejects: str, fields: Sequence[str], key: str, jdbc: dict):
-        self.rejects, self.fields, self.key, self.jdbc = rejects, list(fields), key, jdbc
+    def __init__(self, rejects: str, fields: Sequence[str], key: str, upsert: Callable[[DataFrame], None]):
+        self.rejects, self.fields, self.key, self.upsert = rejects, list(fields), key, upsert
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        from feedkeeper.sources.jdbc import upsert_jdbc
-
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(tracker.missing_key_rows(batch, self.fields, self.key), self.rejects, stream_batch_label(batch, epoch))
-            upsert_jdbc(tracker.tracker_rows(batch, self.fields, self.key), **self.jdbc)
+            self.upsert(tracker.tracker_rows(batch, self.fields, self.key))
         finally:
             batch.unpersist()
 
 
-def ingest_topic_jdbc(
+def ingest_topic_into(
     spark: SparkSession,
     source: str,
     rejects: str,
     checkpoint: str,
     q: str | None,
     fields: Sequence[str],
-    url: str,
-    table: str,
-    driver: str,
-    properties: dict | None = None,
+    upsert: Callable[[DataFrame], None],
     key: str = schemas.DEFAULT_KEY,
     trigger: Trigger = AVAILABLE_NOW,
     file_glob: str | None = None,
-    column_types: str | None = None,
     max_files_per_trigger: int | None = None,
     max_bytes_per_trigger: int | None = None,
     after: int | None = None,
 ) -> StreamingQuery:
-    """Follow topic ``q`` into a tracker table in a SQL database (see ``sources.jdbc``, also for ``column_types``).
+    """Follow topic ``q`` into any store: ``upsert`` gets the tracker rows of each batch, again if the batch is repeated.
 
     ``after`` starts the topic behind a version; the two limits bound what one run takes in.
     """
     require_key(fields, key)
     create_table(spark, rejects, schemas.REJECTS)
-    jdbc = {"url": url, "table": table, "driver": driver, "properties": properties}
-    if column_types:
-        jdbc["column_types"] = column_types
     stream = topic_documents(read_feed(spark, source, schemas.DOCS, file_glob, max_files_per_trigger, max_bytes_per_trigger), q, after)
-    writer = stream.writeStream.foreachBatch(_JdbcBatchWriter(rejects, fields, key, jdbc)).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = stream.writeStream.foreachBatch(_StoreBatchWriter(rejects, fields, key, upsert)).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
+
+
+def ingest_topic_jdbc(
+    spark: SparkSession,
+    source: str,
+    rejects: str,
+    checkpoint: str,
+    q: str | None,
+    fields: Sequence[str],
+    url: str,
+    table: str,
+    driver: str,
+    properties: dict | None = None,
+    column_types: str = DEFAULT_COLUMN_TYPES,
+    merge_sql: str | None = None,
+    **options,
+) -> StreamingQuery:
+    """Follow topic ``q`` into a tracker table in a SQL database.
+
+    See ``sources.jdbc`` for ``column_types`` and ``merge_sql``, and ``ingest_topic_into`` for the other options.
+    """
+    def upsert(rows: DataFrame) -> None:
+        upsert_jdbc(rows, url, table, driver, properties, column_types, merge_sql)
+
+    return ingest_topic_into(spark, source, rejects, checkpoint, q, fields, upsert, **options)

@@ -81,6 +81,7 @@ CASES = {
     "tracker_erase": (tracker.tracker_erase, tracker.TRACKER_ERASE_SQL),
     "replay_run": (replay.replay_run, replay.REPLAY_RUN_SQL),
     "silent_sources": (collection.silent_sources, collection.SILENT_SOURCES_SQL),
+    "archive_log_files": (collection.archive_log_files, collection.ARCHIVE_LOG_FILES_SQL),
 }
 
 FOLDERS = ("sf0.01", "odd")
