@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedkeeper.functions.timestamps import normalize_instant
 from feedkeeper.operators.latest import latest_per_key
@@ -16,11 +17,18 @@ from feedkeeper.operators.latest import latest_per_key
 NAMED_BYTES = 80  # a longer file name, each of its characters escaped, may be too long for a folder
 
 
-def ordered_lines(docs: DataFrame) -> DataFrame:
+CONTENTS = pa.schema(
+    [("file", pa.string()), ("day", pa.date32()), ("lines", pa.int64()), ("bytes", pa.int64()), ("sha256", pa.string()),
+     ("volume", pa.int32()), ("start", pa.int64())]
+)
+
+
+def ordered_lines(docs: DataFrame, *first: str) -> DataFrame:
     """The lines of every log file and day (``name``, ``date``, ``message``), each day in one partition and in event order.
 
-    ``file`` and ``day`` are the names of the folders they belong in. Each document counts with its newest version;
-    those without a file or a message are left out. Lines without a readable event time are a day of their own.
+    ``file`` and ``day`` are names for folders and ``volume`` is the partition's number; partitions are in order of
+    ``first``, then of file and day. Each document counts with its newest version; those without a file or a message are
+    left out. Lines without a readable event time are a day of their own.
     """
     newest = latest_per_key(docs.select("id", "version", "file", "message", "timeStamp"), "id", ["version", "file", "message", "timeStamp"])
     happened = newest.where("file IS NOT NULL AND message IS NOT NULL").withColumn("at", normalize_instant(F.col("timeStamp")))
@@ -30,43 +38,59 @@ def ordered_lines(docs: DataFrame) -> DataFrame:
         F.coalesce(folder, F.lit("")).alias("file"), F.coalesce(F.to_date("at").cast("string"), F.lit("undated")).alias("day"),
         F.col("file").alias("name"), F.to_date("at").alias("date"), "message", "at", "version", "id",
     )
-    return lines.repartition("file", "day").sortWithinPartitions("file", "day", "at", "version", "id")
-
+    placed = lines.repartition("file", "day").withColumn("volume", F.spark_partition_id())
+    return placed.sortWithinPartitions(*first, "file", "day", "at", "version", "id")
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Length and SHA-256 of each text, from its lines in order; only one batch is held at a time."""
 
-    def row() -> pa.RecordBatch:
-        values = [pa.array([of[0]]), pa.array([of[1]], pa.date32()), pa.array([lines]), pa.array([size]), pa.array([digest.hexdigest()])]
-        return pa.RecordBatch.from_arrays(values, names=["file", "day", "lines", "bytes", "sha256"])
-
-    of, lines, size, digest = None, 0, 0, hashlib.sha256()
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Length, SHA-256 and place of each text, from its lines in order; only one batch is held at a time."""
+    text, digest = None, hashlib.sha256()
     for batch in batches:
-        for name, date, message in zip(*(column.to_pylist() for column in batch.columns)):
-            if of != (name, date):
-                if of:
-                    yield row()
-                of, lines, size, digest = (name, date), 0, 0, hashlib.sha256()
+        ended = []
+        for name, date, volume, message in zip(*(column.to_pylist() for column in batch.columns)):
+            if text is None or (text["file"], text["day"], text["volume"]) != (name, date, volume):
+                start = 0
+                if text:
+                    ended.append(text | {"sha256": digest.hexdigest()})
+                    start = text["start"] + text["bytes"] if text["volume"] == volume else 0
+                text = {"file": name, "day": date, "lines": 0, "bytes": 0, "volume": volume, "start": start}
+                digest = hashlib.sha256()
             line = message.encode() + b"\n"
             digest.update(line)
-            lines, size = lines + 1, size + len(line)
-    if of:
-        yield row()
+            text["lines"] += 1
+            text["bytes"] += len(line)
+        yield pa.RecordBatch.from_pylist(ended, CONTENTS)
+    if text:
+        yield pa.RecordBatch.from_pylist([text | {"sha256": digest.hexdigest()}], CONTENTS)
+
+
+def _write_texts(ordered: DataFrame, folders: list[str], target: str) -> None:
+    """Write the messages, each followed by a newline, as one file per folder."""
+    ordered.select(*folders, "message").write.partitionBy(*folders).option("maxRecordsPerFile", 0).option("lineSep", "\n").text(target)
 
 
 def archive_log_files(docs: DataFrame, target: str) -> DataFrame:
     """Write each log file's text of each day to ``target``, and return what was written.
 
-    The texts are ``<target>/texts/file=<name>/day=<date>/*.txt``, one file each, every message followed by a newline.
-    The result (``file, day, lines, bytes, sha256``) is kept as ``<target>/contents``. A text is written and hashed from
-    start to end by one task, which reads it as a stream; a busy file is spread over tasks by its days.
+    Whole texts follow each other in a few large files, ``<target>/texts/volume=<n>/*.txt``, every message followed by a
+    newline. The result (``file, day, lines, bytes, sha256, volume, start``) is kept as ``<target>/contents``: a text is
+    the ``bytes`` bytes of its volume from byte ``start`` on. One task writes and hashes a text from start to end, reading it
+    as a stream; a busy file is spread over tasks by its days.
     """
-    ordered = ordered_lines(docs).persist(StorageLevel.DISK_ONLY)
+    schema = from_arrow_schema(CONTENTS)
+    ordered = ordered_lines(docs, "volume").persist(StorageLevel.DISK_ONLY)
     try:
-        texts = ordered.select("file", "day", "message").write.partitionBy("file", "day")
-        texts.option("maxRecordsPerFile", 0).option("lineSep", "\n").text(f"{target}/texts")
-        found = ordered.select("name", "date", "message").mapInArrow(_digests, "file string, day date, lines long, bytes long, sha256 string")
-        found.write.parquet(f"{target}/contents")
+        _write_texts(ordered, ["volume"], f"{target}/texts")
+        ordered.select("name", "date", "volume", "message").mapInArrow(_contents, schema).write.parquet(f"{target}/contents")
     finally:
         ordered.unpersist()
-    return docs.sparkSession.read.schema(found.schema).parquet(f"{target}/contents")
+    return docs.sparkSession.read.schema(schema).parquet(f"{target}/contents")
+
+
+def write_log_files(docs: DataFrame, target: str) -> None:
+    """Write each text as a file of its own, ``<target>/file=<name>/day=<date>/*.txt``, for tools that read files.
+
+    Meant for chosen log files: storage is slow with very many small files. Names that are empty or too long for a folder
+    are written as their SHA-256.
+    """
+    _write_texts(ordered_lines(docs), ["file", "day"], target)

@@ -202,7 +202,8 @@ SELECT * FROM following WHERE coalesce(silent_until, (SELECT max(happened) FROM
 def archive_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each source log file together again, day by day, to archive it or hand it to tools that read files."""
     docs = union_snapshot(read_table(spark, data_dir, "log_docs"), read_table(spark, data_dir, "doc_feed"))
-    return log_files.archive_log_files(docs, new_run_dir(spark, "archive_log_files"))
+    written = log_files.archive_log_files(docs, new_run_dir(spark, "archive_log_files"))
+    return written.select("file", "day", "lines", "bytes", "sha256")
 
 
 ARCHIVE_LOG_FILES_SQL = f"""
