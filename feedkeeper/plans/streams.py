@@ -21,7 +21,7 @@ from feedkeeper.plans.sql import DOC_PAYLOAD, duck_instant, duck_match
 from feedkeeper.sources import schemas
 from feedkeeper.sources.batches import read_batches
 from feedkeeper.sources.tables import read_table, stream_path
-from feedkeeper.streaming import followups, ingest, positions, volumes
+from feedkeeper.streaming import followups, ingest, live_counts, positions, volumes
 from feedkeeper.streaming.topic import (
     Trigger,
     checkpoint_location,
@@ -284,6 +284,17 @@ GROUP BY ALL
 """
 
 
+def live_document_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents per file and hour, kept current from the stream's own state: no run reads what earlier ones counted."""
+    tables = volumes.tables_under(new_run_dir(spark, "live_document_counts"))
+    sources = [stream_path(data_dir, "log_docs"), stream_path(data_dir, FEED)]
+    finish(live_counts.follow_documents(spark, sources, tables, max_bytes_per_trigger=INTAKE_BYTES))
+    return volumes.read_counts(spark, tables)
+
+
+LIVE_DOCUMENT_COUNTS_SQL = LOG_VOLUME_HOURLY_SQL
+
+
 def reject_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents once rejected for a missing key, with the newer version that settled them, if any."""
     run = new_run_dir(spark, "reject_retry")

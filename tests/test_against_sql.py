@@ -73,6 +73,7 @@ CASES = {
     "topic_lag": (topics.topic_lag, topics.TOPIC_LAG_SQL),
     "ingest_catch_up": (streams.ingest_catch_up, streams.INGEST_CATCH_UP_SQL),
     "log_volume_hourly": (streams.log_volume_hourly, streams.LOG_VOLUME_HOURLY_SQL),
+    "live_document_counts": (streams.live_document_counts, streams.LIVE_DOCUMENT_COUNTS_SQL),
     "replay_documents": (replay.replay_documents, replay.REPLAY_DOCUMENTS_SQL),
     "position_ranges": (topics.position_ranges, topics.POSITION_RANGES_SQL),
     "mirror_reconcile": (topics.mirror_reconcile, topics.MIRROR_RECONCILE_SQL),
