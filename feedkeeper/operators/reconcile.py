@@ -71,6 +71,9 @@ def due_documents(feed: DataFrame, topics: Sequence[Topic], positions: Mapping[s
 
 
 def held_documents(arrivals: DataFrame, positions: DataFrame) -> DataFrame:
-    """What each consumer holds at the topic's saved ``position``: ``topic_id, id, held_version``, the newest of each."""
-    passed = arrivals.join(positions, "topic_id").where(F.col("version") <= F.col("position"))
+    """What each consumer holds at the topic's saved ``position``: ``topic_id, id, held_version``, the newest of each.
+
+    Positions are broadcast, one row per topic, so that a topic's arrivals are spread over tasks by document.
+    """
+    passed = arrivals.join(F.broadcast(positions), "topic_id").where(F.col("version") <= F.col("position"))
     return passed.groupBy("topic_id", "id").agg(F.max("version").alias("held_version"))
