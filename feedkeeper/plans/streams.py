@@ -23,6 +23,7 @@ from feedkeeper.sources.batches import read_batches
 from feedkeeper.sources.tables import read_table, stream_path
 from feedkeeper.streaming import followups, ingest, live_counts, positions, volumes
 from feedkeeper.streaming.topic import (
+    AVAILABLE_NOW,
     Trigger,
     checkpoint_location,
     deliver,
@@ -72,10 +73,14 @@ TOPIC_CHECKPOINT_SQL = "SELECT id, version FROM doc_feed WHERE file LIKE '%/erro
 
 
 def topic_poll(spark: SparkSession, data_dir: str, interval_ms: int = 10_000, max_files_per_trigger: int = 1) -> DataFrame:
-    """Rerun the topic every ``interval_ms`` taking at most ``max_files_per_trigger`` files a run, until stopped."""
+    """Rerun the topic every ``interval_ms`` taking at most ``max_files_per_trigger`` files a run, until stopped.
+
+    What waits at the start is worked off first, in runs of the same size that follow each other at once.
+    """
     run = new_run_dir(spark, "topic_poll")
     stream = _feed_stream(spark, data_dir, fields=("id",), max_files_per_trigger=max_files_per_trigger)
-    finish(deliver(stream, f"{run}/sink", f"{run}/checkpoint", Trigger(interval_ms)))
+    for trigger in (AVAILABLE_NOW, Trigger(interval_ms)):
+        finish(deliver(stream, f"{run}/sink", f"{run}/checkpoint", trigger))
     return read_sink(spark, f"{run}/sink", _schema_of(("id", "version")))
 
 

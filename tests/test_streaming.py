@@ -1,11 +1,13 @@
 """Streams over a landing folder that the test fills file by file: restarts, splits, replays."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import types as T
 
 from feedkeeper.operators import tracker
+from feedkeeper.plans import streams
 from feedkeeper.sources import schemas
 from feedkeeper.sources.batches import read_batches, write_batch
 from feedkeeper.streaming import ingest, positions, volumes
@@ -102,6 +104,14 @@ def test_poll_bounds_intake_per_run(spark, scratch):
     assert spark.read.parquet(f"{scratch}/o").count() == 12
 
 
+def test_poll_does_not_wait_between_runs_while_files_are_waiting(spark, scratch):
+    for k in range(4):
+        land(spark, f"{scratch}/doc_feed.parquet", [doc(10 * k + i) for i in range(3)])
+    began = time.monotonic()
+    assert streams.topic_poll(spark, scratch, interval_ms=30_000).count() == 12
+    assert time.monotonic() - began < 30
+
+
 def test_mirror_ignores_older_and_equal_versions(spark, scratch):
     landing, mirror = f"{scratch}/in", f"{scratch}/mirror"
     snapshot = spark.createDataFrame([("a", 5, "snap", "m", "t"), ("b", 1, "snap", "m", "t")], schemas.DOCS)
